@@ -32,28 +32,39 @@ def entity_keys(df: DataFrame, prefix: str, id_col: str = "id") -> DataFrame:
     return df.select(k).where(F.col("key").isNotNull()).distinct()
 
 
-def number_keys(keys: DataFrame, base: int = 0) -> DataFrame:
-    """``(key, id)`` with ids base+1, base+2, ... in ascending key order."""
-    lo_hi = keys.agg(F.min("key").alias("lo"), F.max("key").alias("hi")).first()
-    if lo_hi is None or lo_hi["lo"] is None:
+def _range_width(lo: int, hi: int) -> int:
+    return max(MIN_RANGE_WIDTH, math.ceil((hi - lo + 1) / MAX_RANGES))
+
+
+def key_span(keys: DataFrame) -> tuple[int, int] | None:
+    """Smallest and largest key (one aggregate; ``None`` when there are no keys)."""
+    row = keys.agg(F.min("key").alias("lo"), F.max("key").alias("hi")).first()
+    return None if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+
+
+def number_keys(keys: DataFrame, base: int = 0, span: tuple[int, int] | None = None) -> DataFrame:
+    """``(key, id)`` with ids base+1, base+2, ... in ascending order of the distinct keys.
+
+    ``span`` (smallest and largest key) may be passed when already known.
+    """
+    span = span or key_span(keys)
+    if span is None:
         return keys.select("key", F.lit(None).cast("bigint").alias("id")).limit(0)
-    lo, hi = int(lo_hi["lo"]), int(lo_hi["hi"])
-    width = max(MIN_RANGE_WIDTH, math.ceil((hi - lo + 1) / MAX_RANGES))
-    ranged = keys.withColumn("_r", F.floor((F.col("key") - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    counts = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
+    lo, hi = span
+    width = _range_width(lo, hi)
+    ranged = keys.select("key").distinct().withColumn("_r", F.floor((F.col("key") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    in_range = Window.partitionBy("_r")
+    numbered = ranged.withColumn("_i", F.row_number().over(in_range.orderBy("key"))).withColumn("_n", F.count(F.lit(1)).over(in_range))
     before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_r").orderBy("key")
-    return (
-        ranged.withColumn("_i", F.row_number().over(within))
-        .join(offsets, "_r")
-        .select("key", (F.lit(base) + F.col("_off") + F.col("_i")).cast("bigint").alias("id"))
-    )
+    offsets = numbered.where(F.col("_i") == 1).select("_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return numbered.join(offsets, "_r").select("key", (F.lit(base) + F.col("_off") + F.col("_i")).cast("bigint").alias("id"))
 
 
 def dense_id_map(records: DataFrame, prefix: str, id_col: str = "id") -> DataFrame:
     """The map a fresh run builds from ``records``."""
-    return number_keys(entity_keys(records, prefix, id_col))
+    k = entity_key(F.col(id_col), prefix).alias("key")
+    raw = records.select(k).where(F.col("key").isNotNull())
+    return number_keys(raw, span=key_span(raw))
 
 
 def map_ids(df: DataFrame, column: str, id_map: DataFrame, prefix: str, out: str | None = None) -> DataFrame:
