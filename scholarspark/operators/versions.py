@@ -23,16 +23,18 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Rows that tie on ``order`` must be repeats of each other; which one is
-    kept is then immaterial. Runs as a hash aggregation with map-side
-    partial aggregation, so a key with many versions never gathers its rows
-    in one task before reduction.
+    Rows that tie on ``order`` should be repeats of each other; if they
+    are not, the tie is broken by a hash of the row, so the choice is the
+    same on every run. Runs as an aggregation with map-side partial
+    aggregation, so a key with many versions never gathers its rows in one
+    task before reduction.
     """
     keys = list(keys)
     rest = [c for c in (columns if columns is not None else df.columns) if c not in keys]
     if order not in rest:
         rest.append(order)
-    picked = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_r")
+    row = F.struct(*[F.col(c) for c in rest])
+    picked = F.max_by(row, F.struct(F.col(order), F.xxhash64(*[F.col(c) for c in rest]))).alias("_r")
     return df.select(*keys, *rest).groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
