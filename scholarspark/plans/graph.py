@@ -357,8 +357,8 @@ GRAPH_TABLES = [
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table with the writer's column order and types (partition columns included)."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+    df = spark.read.schema(like.schema).parquet(path)
+    return df.select(*[F.col(f.name) for f in like.schema.fields])
 
 
 def write_layout(spark: SparkSession, df: DataFrame, path: str, layout) -> DataFrame:
