@@ -13,17 +13,18 @@ range (bounded by the range width) finishes the id.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions.ids import entity_key, has_prefix
 
-# At most this many key ranges are counted; each range holds keys of one
-# contiguous key interval, so the offset table stays small.
-MAX_RANGES = 1 << 16
-MIN_RANGE_WIDTH = 1 << 12
+# Keys are numbered inside fixed-width key ranges; a range never holds more
+# distinct keys than its width, so every per-range task is bounded. Range
+# counts are summed in two levels (ranges of ranges), so even a sparse key
+# space with very many ranges needs no single task over all of them.
+RANGE_WIDTH = 1 << 20
+RANGES_PER_GROUP = 1 << 12
 
 
 def entity_keys(df: DataFrame, prefix: str, id_col: str = "id") -> DataFrame:
@@ -32,39 +33,23 @@ def entity_keys(df: DataFrame, prefix: str, id_col: str = "id") -> DataFrame:
     return df.select(k).where(F.col("key").isNotNull()).distinct()
 
 
-def _range_width(lo: int, hi: int) -> int:
-    return max(MIN_RANGE_WIDTH, math.ceil((hi - lo + 1) / MAX_RANGES))
-
-
-def key_span(keys: DataFrame) -> tuple[int, int] | None:
-    """Smallest and largest key (one aggregate; ``None`` when there are no keys)."""
-    row = keys.agg(F.min("key").alias("lo"), F.max("key").alias("hi")).first()
-    return None if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
-
-
-def number_keys(keys: DataFrame, base: int = 0, span: tuple[int, int] | None = None) -> DataFrame:
-    """``(key, id)`` with ids base+1, base+2, ... in ascending order of the distinct keys.
-
-    ``span`` (smallest and largest key) may be passed when already known.
-    """
-    span = span or key_span(keys)
-    if span is None:
-        return keys.select("key", F.lit(None).cast("bigint").alias("id")).limit(0)
-    lo, hi = span
-    width = _range_width(lo, hi)
-    ranged = keys.select("key").distinct().withColumn("_r", F.floor((F.col("key") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+def number_keys(keys: DataFrame, base: int = 0) -> DataFrame:
+    """``(key, id)`` with ids base+1, base+2, ... in ascending order of the distinct keys."""
+    ranged = keys.select("key").distinct().withColumn("_r", F.floor(F.col("key") / F.lit(RANGE_WIDTH)).cast("bigint"))
     in_range = Window.partitionBy("_r")
     numbered = ranged.withColumn("_i", F.row_number().over(in_range.orderBy("key"))).withColumn("_n", F.count(F.lit(1)).over(in_range))
-    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = numbered.where(F.col("_i") == 1).select("_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    counts = numbered.where(F.col("_i") == 1).select("_r", "_n", F.floor(F.col("_r") / F.lit(RANGES_PER_GROUP)).cast("bigint").alias("_g"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_group = counts.withColumn("_in", F.coalesce(F.sum("_n").over(before.partitionBy("_g").orderBy("_r")), F.lit(0)))
+    groups = counts.groupBy("_g").agg(F.sum("_n").alias("_gn"))
+    group_off = groups.select("_g", F.coalesce(F.sum("_gn").over(before.orderBy("_g")), F.lit(0)).alias("_go"))
+    offsets = in_group.join(group_off, "_g").select("_r", (F.col("_go") + F.col("_in")).alias("_off"))
     return numbered.join(offsets, "_r").select("key", (F.lit(base) + F.col("_off") + F.col("_i")).cast("bigint").alias("id"))
 
 
 def dense_id_map(records: DataFrame, prefix: str, id_col: str = "id") -> DataFrame:
     """The map a fresh run builds from ``records``."""
-    k = entity_key(F.col(id_col), prefix).alias("key")
-    raw = records.select(k).where(F.col("key").isNotNull())
-    return number_keys(raw, span=key_span(raw))
+    return number_keys(entity_keys(records, prefix, id_col))
 
 
 def map_ids(df: DataFrame, column: str, id_map: DataFrame, prefix: str, out: str | None = None) -> DataFrame:
