@@ -41,24 +41,41 @@ I = settings.INSTITUTION_BUCKET
 class Graph:
     """Inputs and id maps of one snapshot, shared by the jobs of one run.
 
-    Maps are built lazily from the records; a run that persisted its maps
+    Maps are built lazily from the records, once per kind: a built map is
+    written under the checkpoint root and read back, so the numbering runs
+    once however many joins use the map. A run that persisted its maps
     passes them in ``maps`` so that every job uses the stored ids.
+
+    With ``numbered=False`` a map sends each key to itself. Results that
+    only count or test membership are the same under any one-to-one
+    numbering, so they skip the numbering job.
     """
 
-    def __init__(self, spark: SparkSession, root: str, maps: dict[str, DataFrame] | None = None, end_year: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, maps: dict[str, DataFrame] | None = None, end_year: int | None = None,
+                 numbered: bool = True):
         self.spark = spark
         self.root = root
         self.prefix = settings.id_prefix(spark)
         self.end_year = settings.end_year(spark) if end_year is None else end_year
+        self.numbered = numbered
         self._maps = dict(maps or {})
         self._memo: dict[str, DataFrame] = {}
+        self._map_root: str | None = None
 
     def records(self, kind: str) -> DataFrame:
         return tables.records(self.spark, self.root, kind)
 
     def map(self, kind: str) -> DataFrame:
         if kind not in self._maps:
-            self._maps[kind] = idmap.dense_id_map(self.records(kind), self.prefix)
+            keys = idmap.entity_keys(self.records(kind), self.prefix)
+            if self.numbered:
+                if self._map_root is None:
+                    self._map_root = settings.fresh_root(self.spark, "id_maps")
+                path = f"{self._map_root}/{kind}"
+                sinks.write_table(idmap.number_keys(keys), path)
+                self._maps[kind] = self.spark.read.parquet(path)
+            else:
+                self._maps[kind] = keys.select("key", F.col("key").alias("id"))
         return self._maps[kind]
 
     def to_dense(self, df: DataFrame, column: str, kind: str, out: str | None = None) -> DataFrame:
@@ -417,7 +434,7 @@ def entity_id_maps(spark: SparkSession, root: str, map_root: str | None = None)
 
 
 def id_map_audit(spark: SparkSession, root: str) -> DataFrame:
-    return Graph(spark, root).id_map_audit()
+    return Graph(spark, root, numbered=False).id_map_audit()
 
 
 def _written(spark: SparkSession, job: str, df: DataFrame, layout, name: str) -> DataFrame:
@@ -514,7 +531,7 @@ def citations_incoming(spark: SparkSession, root: str) -> DataFrame:
 
 def quartile_year_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid works per publication year in each quartile and unranked."""
-    b = Graph(spark, root).work_basics()
+    b = Graph(spark, root, numbered=False).work_basics()
     q = [F.col(f"Q{n}") for n in range(1, 5)]
     unranked = ~(q[0] | q[1] | q[2] | q[3])
     return b.groupBy("publication_year").agg(
