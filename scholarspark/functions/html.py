@@ -14,10 +14,15 @@ jobs stay inside whole-stage code generation and tolerate malformed markup:
 
 Nested elements of the same name inside an extracted element are not
 supported.
+
+Common subexpressions are not shared inside lambda functions, so a value
+used more than once there is bound once with :func:`let`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +34,11 @@ _CHAR_REF = r"&#([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
 _NAMED = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def clean(html: Column) -> Column:
     """The page without comments and script elements."""
     return F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
@@ -90,14 +100,17 @@ def text(markup: Column) -> Column:
 
 def decode_entities(c: Column) -> Column:
     """Decode character references and the five XML entities in one pass."""
-    refs = F.array_distinct(F.regexp_extract_all(c, F.lit(_CHAR_REF), 1))
 
     def step(acc: Column, ref: Column) -> Column:
         code = F.when(F.lower(ref).startswith("x"), F.conv(F.substring(ref, 2, 8), 16, 10)).otherwise(ref)
         char = F.decode(F.unhex(F.lpad(F.hex(code.cast("bigint")), 8, "0")), "UTF-32")
         return F.replace(acc, F.concat(F.lit("&#"), ref, F.lit(";")), char)
 
-    out = F.aggregate(refs, c, step)
-    for entity, char in _NAMED:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    def decoded(v: Column) -> Column:
+        refs = F.array_distinct(F.regexp_extract_all(v, F.lit(_CHAR_REF), 1))
+        out = F.aggregate(refs, v, step)
+        for entity, char in _NAMED:
+            out = F.replace(out, F.lit(entity), F.lit(char))
+        return F.replace(out, F.lit("&amp;"), F.lit("&"))
+
+    return let(c, decoded)

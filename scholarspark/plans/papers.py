@@ -109,8 +109,10 @@ def next_pages(listing_pages: DataFrame) -> DataFrame:
     anchors = F.slice(F.split(F.col("page"), _ANCHOR_SPLIT), 2, 1 << 30)
 
     def probe(piece: Column) -> Column:
-        img = H.attributes(F.regexp_extract(piece, _DIRECT_IMG, 1))
-        is_arrow = _has_class(img, "rightarrow") & (F.coalesce(H.attr_of(img, "src"), F.lit("")) == F.lit("/right.png"))
+        def arrow(img: Column) -> Column:
+            return _has_class(img, "rightarrow") & (F.coalesce(H.attr_of(img, "src"), F.lit("")) == F.lit("/right.png"))
+
+        is_arrow = H.let(H.attributes(F.regexp_extract(piece, _DIRECT_IMG, 1)), arrow)
         open_tag = F.concat(F.lit("<a "), F.regexp_extract(piece, _ANCHOR_OPEN, 1), F.lit(">"))
         return F.struct(is_arrow.alias("hit"), H.decode_entities(H.attr_of(H.attributes(open_tag), "href")).alias("href"))
 
@@ -159,13 +161,19 @@ def page_meta(paper_pages: DataFrame, stats_base: str) -> DataFrame:
     """Named meta tags (later duplicates win, no content gives NULL) and the statistics link."""
     tags = F.transform(
         H.tags(F.col("page"), "meta"),
-        lambda t: F.struct(
-            H.decode_entities(H.attr_of(H.attributes(t), "name")).alias("name"),
-            H.decode_entities(H.attr_of(H.attributes(t), "content")).alias("content"),
+        lambda t: H.let(
+            H.attributes(t),
+            lambda a: F.struct(
+                H.decode_entities(H.attr_of(a, "name")).alias("name"),
+                H.decode_entities(H.attr_of(a, "content")).alias("content"),
+            ),
         ),
     )
     named = F.filter(tags, lambda x: x["name"].isNotNull())
-    last_wins = F.filter(named, lambda e, i: ~F.exists(F.slice(named, i + 2, F.size(named) + 1), lambda x: x["name"] == e["name"]))
+    last_wins = H.let(
+        named,
+        lambda n: F.filter(n, lambda e, i: ~F.exists(F.slice(n, i + 2, F.size(n) + 1), lambda x: x["name"] == e["name"])),
+    )
     stats_prefix = f"{stats_base}/scripts/paperstat.pf"
     stats = F.get(F.filter(H.hrefs(F.col("page")), lambda h: h.startswith(stats_prefix)), 0)
     return paper_pages.select("url", "fetched_at", F.map_from_entries(last_wins).alias("meta"), stats.alias("stats_url"))
@@ -190,9 +198,9 @@ def _field(entries: Column, name: str) -> Column:
 
 def paper_rows(meta_rows: DataFrame) -> DataFrame:
     """One record per pid (latest fetch wins), with the author list kept for the author tables."""
-    entries = _renamed(F.col("meta"))
+    entries = F.col("_entries")
     pid = F.nullif(F.regexp_extract(F.col("url"), r"/paper/(.*)\.htm", 1), F.lit(""))
-    rows = meta_rows.select(
+    rows = meta_rows.withColumn("_entries", _renamed(F.col("meta"))).select(
         pid.alias("pid"), F.col("url").alias("link"),
         _field(entries, "year").try_cast("double").alias("year"),
         _field(entries, "abstract").alias("abstract"),
