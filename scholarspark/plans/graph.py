@@ -81,6 +81,11 @@ class Graph:
     def to_dense(self, df: DataFrame, column: str, kind: str, out: str | None = None) -> DataFrame:
         return idmap.map_ids(df, column, self.map(kind), self.prefix, out)
 
+    def reuse(self, name: str, stored: DataFrame) -> None:
+        """Serve ``name`` from ``stored`` (a written copy) from now on."""
+        if name in self._memo:
+            self._memo[name] = stored
+
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._memo:
             self._memo[name] = build()
@@ -136,9 +141,12 @@ class Graph:
         return self._once("source_issns", build)
 
     def source_quartiles(self) -> DataFrame:
-        q = rankings.issn_year_quartiles_of(self.rankings_rows(), self.end_year)
-        joined = q.join(self.source_issns(), "issn")
-        return joined.select("id", "year", F.substring(F.col("best_q"), 2, 1).cast("int").alias("best_q"))
+        def build():
+            q = rankings.issn_year_quartiles_of(self.rankings_rows(), self.end_year)
+            joined = q.join(self.source_issns(), "issn")
+            return joined.select("id", "year", F.substring(F.col("best_q"), 2, 1).cast("int").alias("best_q"))
+
+        return self._once("source_quartiles", build)
 
     def source_areas(self) -> DataFrame:
         def build():
@@ -359,16 +367,16 @@ GRAPH_TABLES = [
     ("concept-root-mapper", "concept_hierarchy", None),
     ("concepts", "concept_dim", None),
     ("institutions", "institution_dim", None),
-    ("work-basics", "work_basics", ("id_group", "id")),
     ("work-sources", "work_sources", ("id_group", "work_id")),
+    ("work-basics", "work_basics", ("id_group", "id")),
     ("work-dois", "work_dois", ("id_group", "id")),
     ("work-unstacked-concepts", "work_concept_rollup", ("id_group", "id")),
     ("work-areas", "work_area_flags", ("id_group", "id")),
+    ("authorship-by-work", "authorship_by_work", ("id_group", "work_id")),
     ("authorship-by-institution", "institution_works", ("id_group", "institution_id")),
     ("authorship-w-inst-by-work", "institution_works", ("work_id_group", "work_id")),
-    ("authorship-by-work", "authorship_by_work", ("id_group", "work_id")),
-    ("work-impact", "citations_incoming", ("id_group", "work_id")),
     ("work-impacted", "citations_outgoing", ("id_group", "work_id")),
+    ("work-impact", "citations_incoming", ("id_group", "work_id")),
 ]
 
 
@@ -402,6 +410,10 @@ def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None
     The five id maps are persisted first under ``out/id_maps``, so every
     work has its id before the citation tables are written. Dimensions are
     written whole; work facts are appended in id-range buckets, sorted by id.
+    Tables are written in dependency order and each written table replaces
+    its lazy plan, so a later table (institution pairs from authorships,
+    incoming from outgoing citations, area flags from work sources) reads
+    the stored rows instead of recomputing them from the snapshot.
     """
     maps = persist_id_maps(spark, root, f"{out}/id_maps")
     g = Graph(spark, root, maps, end_year)
@@ -409,6 +421,7 @@ def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None
     counts = []
     for name, builder, layout in GRAPH_TABLES:
         written = write_layout(spark, getattr(g, builder)(), f"{out}/{name}", layout)
+        g.reuse(builder, written)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     result = counts[0]
     for c in counts[1:]:

@@ -249,13 +249,19 @@ def prolific(authorship: DataFrame, min_papers: int = 3) -> DataFrame:
 
 
 class Pages:
-    """The extractors of one page table, sharing their intermediate results."""
+    """The extractors of one page table, sharing their intermediate results.
 
-    def __init__(self, spark: SparkSession, pages: DataFrame):
+    With ``stage_root`` the parsed paper pages and listing rows, each read
+    by several tables, are written there once and read back, so every page
+    is parsed once per run rather than once per table.
+    """
+
+    def __init__(self, spark: SparkSession, pages: DataFrame, stage_root: str | None = None):
         self.spark = spark
         self.pages = pages
         self.base = settings.site_base(spark)
         self.stats = settings.stats_base(spark)
+        self.stage_root = stage_root
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, name, build):
@@ -263,6 +269,17 @@ class Pages:
             self._memo[name] = build()
         return self._memo[name]
 
+    def _staged(self, name, build):
+        def stored():
+            df = build()
+            if self.stage_root is None:
+                return df
+            path = f"{self.stage_root}/{name}"
+            df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+            return self.spark.read.parquet(path)
+
+        return self._once(name, stored)
+
     def kind(self, kind: str) -> DataFrame:
         return self._once(f"kind:{kind}", lambda: pages_of_kind(self.pages, kind))
 
@@ -273,13 +290,13 @@ class Pages:
         return self._once("links", lambda: paper_links(self.kind("listing")))
 
     def issue_rows(self) -> DataFrame:
-        return self._once("issue_rows", lambda: issue_rows(self.links()))
+        return self._staged("issue_rows", lambda: issue_rows(self.links()))
 
     def meta(self) -> DataFrame:
         return self._once("meta", lambda: page_meta(self.kind("paper"), self.stats))
 
     def papers(self) -> DataFrame:
-        return self._once("papers", lambda: paper_rows(self.meta()))
+        return self._staged("papers", lambda: paper_rows(self.meta()))
 
     def names(self) -> DataFrame:
         return self._once("names", lambda: author_names(self.papers()))
@@ -298,7 +315,7 @@ class Pages:
 def load_pages(spark: SparkSession, pages: DataFrame, store: TableStore, version: int | None = None) -> dict[str, DataFrame]:
     """Extract all six tables from ``pages`` and upsert them into ``store`` by key."""
     out = {}
-    for name, df in Pages(spark, pages).tables().items():
+    for name, df in Pages(spark, pages, settings.fresh_root(spark, "page_parse")).tables().items():
         out[name] = store.upsert(name, df, TABLE_KEYS[name], version=version)
     return out
 

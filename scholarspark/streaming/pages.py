@@ -51,7 +51,7 @@ PUBLIC_COLUMNS = {
 
 def batch_tables(spark: SparkSession, pages: DataFrame) -> dict[str, DataFrame]:
     """The six tables of ``pages``, with the ordering columns their merge rules need."""
-    x = P.Pages(spark, pages)
+    x = P.Pages(spark, pages, settings.fresh_root(spark, "page_parse"))
     rows = x.issue_rows().where(F.col("pid").isNotNull())
     inclusion = rows.groupBy("neid", "ind").agg(F.min(F.struct("page", "position", "pid")).alias("_rank"))
     names = x.names().withColumn("aid", P.author_key(F.col("name")))
