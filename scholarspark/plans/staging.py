@@ -43,17 +43,19 @@ def staged_works(works: DataFrame) -> DataFrame:
 
 
 def locations_of(works: DataFrame) -> DataFrame:
-    """All locations (tag NULL) plus the primary and best open-access ones, tagged."""
+    """All locations (tag NULL) plus the primary and best open-access ones, tagged.
+
+    The listed and the tagged locations are two generators over disjoint
+    columns, unioned, so both stay in generated code and the scan still
+    reads each column once.
+    """
     w = with_id(works)
-    untagged = F.transform(
-        _empty_if_null(w, "locations"),
-        lambda loc: F.struct(loc.alias("loc"), F.lit(None).cast("string").alias("tag")),
-    )
+    listed = w.select(F.col("id").alias("work_id"), F.explode("locations").alias("loc"), F.lit(None).cast("string").alias("tag"))
     tagged = F.array(
         F.struct(F.col("primary_location").alias("loc"), F.lit("primary_location").alias("tag")),
         F.struct(F.col("best_oa_location").alias("loc"), F.lit("best_oa_location").alias("tag")),
     )
-    rows = w.select(F.col("id").alias("work_id"), F.inline(F.concat(untagged, tagged)))
+    rows = listed.unionByName(w.select(F.col("id").alias("work_id"), F.inline(tagged)))
     return rows.where(has_id(F.col("loc.source.id"))).select(
         "work_id",
         F.col("loc.source.id").alias("source_id"),
