@@ -262,17 +262,20 @@ class Graph:
         """Authorship facts with per-author institution and per-work author counts.
 
         Counts are taken over all versions before institutions and authors
-        are mapped, so rows that drop out still count. Both windows cluster
-        on the work id, so one exchange serves both.
+        are mapped, so rows that drop out still count. They are aggregations
+        joined back, not windows: institutions are counted per (work, author)
+        and authors per work from those distinct pairs, both with map-side
+        partial aggregation, so a work with a huge author list never has its
+        rows gathered and sorted in one task.
         """
 
         def build():
             a = self.authorships()
-            per_work = Window.partitionBy("work_id")
-            per_author = Window.partitionBy("work_id", "author_id")
-            counted = a.withColumn("author_count", F.size(F.collect_set("author_id").over(per_work))).withColumn(
-                "inst_count", F.size(F.collect_set(F.struct("institution_id")).over(per_author))
+            per_author = a.groupBy("work_id", "author_id").agg(
+                F.count_distinct(F.struct("institution_id")).alias("inst_count")
             )
+            per_work = per_author.groupBy("work_id").agg(F.count(F.lit(1)).alias("author_count"))
+            counted = a.join(per_author, ["work_id", "author_id"]).join(per_work, "work_id")
             rows = counted.select(
                 "work_id", "institution_id", "author_id",
                 F.col("inst_count").cast("int").alias("inst_count"), F.col("author_count").cast("int").alias("author_count"),
