@@ -15,6 +15,8 @@ pre-aggregated to one row per key before the join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -360,27 +362,38 @@ def check_required_ids(g: Graph, strict: bool = True) -> None:
 
 # ---------------------------------------------------------------- writes
 
-GRAPH_TABLES = [
-    # name, builder, layout: "whole" or bucketed by (bucket column, sort column)
-    ("authors", "author_dim", ("id_group", "id")),
-    ("country", "country_dim", None),
-    ("sources", "source_dim", None),
-    ("journal-qs", "source_quartiles", None),
-    ("journal-areas", "source_areas", None),
-    ("concept-root-mapper", "concept_hierarchy", None),
-    ("concepts", "concept_dim", None),
-    ("institutions", "institution_dim", None),
-    ("work-sources", "work_sources", ("id_group", "work_id")),
-    ("work-basics", "work_basics", ("id_group", "id")),
-    ("work-dois", "work_dois", ("id_group", "id")),
-    ("work-unstacked-concepts", "work_concept_rollup", ("id_group", "id")),
-    ("work-areas", "work_area_flags", ("id_group", "id")),
-    ("authorship-by-work", "authorship_by_work", ("id_group", "work_id")),
-    ("authorship-by-institution", "institution_works", ("id_group", "institution_id")),
-    ("authorship-w-inst-by-work", "institution_works", ("work_id_group", "work_id")),
-    ("work-impacted", "citations_outgoing", ("id_group", "work_id")),
-    ("work-impact", "citations_incoming", ("id_group", "work_id")),
+# Tables in dependency waves: a table reads only tables of earlier waves,
+# so the writes of one wave are independent and run concurrently.
+# name, builder, layout: None (whole) or bucketed by (bucket column, sort column)
+GRAPH_WAVES = [
+    [
+        ("authors", "author_dim", ("id_group", "id")),
+        ("country", "country_dim", None),
+        ("sources", "source_dim", None),
+        ("journal-qs", "source_quartiles", None),
+        ("journal-areas", "source_areas", None),
+        ("concept-root-mapper", "concept_hierarchy", None),
+        ("institutions", "institution_dim", None),
+        ("work-sources", "work_sources", ("id_group", "work_id")),
+        ("work-dois", "work_dois", ("id_group", "id")),
+        ("authorship-by-work", "authorship_by_work", ("id_group", "work_id")),
+        ("work-impacted", "citations_outgoing", ("id_group", "work_id")),
+    ],
+    [
+        ("concepts", "concept_dim", None),
+        ("work-basics", "work_basics", ("id_group", "id")),
+        ("work-unstacked-concepts", "work_concept_rollup", ("id_group", "id")),
+        ("work-areas", "work_area_flags", ("id_group", "id")),
+        ("authorship-by-institution", "institution_works", ("id_group", "institution_id")),
+        ("work-impact", "citations_incoming", ("id_group", "work_id")),
+    ],
+    [
+        ("authorship-w-inst-by-work", "institution_works", ("work_id_group", "work_id")),
+    ],
 ]
+GRAPH_TABLES = [t for wave in GRAPH_WAVES for t in wave]
+# Concurrent table writes of one run.
+WRITERS = 4
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -397,35 +410,41 @@ def write_layout(spark: SparkSession, df: DataFrame, path: str, layout) -> DataF
     return read_back(spark, path, df)
 
 
-def persist_id_maps(spark: SparkSession, root: str, map_root: str) -> dict[str, DataFrame]:
-    """Extend the persisted map of every kind with the keys of this snapshot."""
+def persist_id_maps(spark: SparkSession, root: str, map_root: str, writers: int = WRITERS) -> dict[str, DataFrame]:
+    """Extend the persisted map of every kind with the keys of this snapshot (kinds concurrently)."""
     prefix = settings.id_prefix(spark)
-    maps = {}
-    for kind in MAP_KINDS:
-        keys = idmap.entity_keys(tables.records(spark, root, kind), prefix)
-        maps[kind] = idmap.extend_id_map(spark, f"{map_root}/{kind}", keys)
-    return maps
+    keys = {kind: idmap.entity_keys(tables.records(spark, root, kind), prefix) for kind in MAP_KINDS}
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        jobs = {kind: pool.submit(idmap.extend_id_map, spark, f"{map_root}/{kind}", k) for kind, k in keys.items()}
+        return {kind: job.result() for kind, job in jobs.items()}
 
 
-def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None, strict: bool = True) -> DataFrame:
+def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None, strict: bool = True,
+           writers: int = WRITERS) -> DataFrame:
     """Build the 18 curated tables under ``out`` and return their row counts.
 
     The five id maps are persisted first under ``out/id_maps``, so every
     work has its id before the citation tables are written. Dimensions are
     written whole; work facts are appended in id-range buckets, sorted by id.
-    Tables are written in dependency order and each written table replaces
-    its lazy plan, so a later table (institution pairs from authorships,
+    Tables are written wave by wave and each written table replaces its
+    lazy plan, so a later table (institution pairs from authorships,
     incoming from outgoing citations, area flags from work sources) reads
-    the stored rows instead of recomputing them from the snapshot.
+    the stored rows instead of recomputing them from the snapshot. Plans
+    are built on the calling thread; only the writes of a wave run
+    concurrently, as independent Spark jobs.
     """
-    maps = persist_id_maps(spark, root, f"{out}/id_maps")
+    maps = persist_id_maps(spark, root, f"{out}/id_maps", writers)
     g = Graph(spark, root, maps, end_year)
     check_required_ids(g, strict)
     counts = []
-    for name, builder, layout in GRAPH_TABLES:
-        written = write_layout(spark, getattr(g, builder)(), f"{out}/{name}", layout)
-        g.reuse(builder, written)
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        for wave in GRAPH_WAVES:
+            jobs = [(name, builder, pool.submit(write_layout, spark, getattr(g, builder)(), f"{out}/{name}", layout))
+                    for name, builder, layout in wave]
+            for name, builder, job in jobs:
+                written = job.result()
+                g.reuse(builder, written)
+                counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
