@@ -18,6 +18,8 @@ Tables, with their keys:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -313,11 +315,14 @@ class Pages:
 
 
 def load_pages(spark: SparkSession, pages: DataFrame, store: TableStore, version: int | None = None) -> dict[str, DataFrame]:
-    """Extract all six tables from ``pages`` and upsert them into ``store`` by key."""
-    out = {}
-    for name, df in Pages(spark, pages, settings.fresh_root(spark, "page_parse")).tables().items():
-        out[name] = store.upsert(name, df, TABLE_KEYS[name], version=version)
-    return out
+    """Extract all six tables from ``pages`` and upsert them into ``store`` by key.
+
+    The six upserts touch different tables, so they run concurrently.
+    """
+    extracted = Pages(spark, pages, settings.fresh_root(spark, "page_parse")).tables()
+    with ThreadPoolExecutor(max_workers=len(extracted)) as pool:
+        jobs = {name: pool.submit(store.upsert, name, df, TABLE_KEYS[name], version=version) for name, df in extracted.items()}
+        return {name: job.result() for name, job in jobs.items()}
 
 
 def table_sizes(stored: dict[str, DataFrame]) -> DataFrame:

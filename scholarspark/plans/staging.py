@@ -9,6 +9,8 @@ Parquet snapshot is scanned column by column rather than re-read whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -343,14 +345,17 @@ def write_staging(
     out: str,
     csv_out: str | None = None,
     groups: int = settings.STAGING_GROUPS,
+    writers: int = 4,
 ) -> DataFrame:
     """Write staging tables under ``out``; work and author tables by parent hash group.
 
     Returns ``(table_name, rows)`` counted from the written files. With
     ``csv_out`` each table is also exported as gzip CSV with lists as JSON.
+    The tables are independent, so up to ``writers`` of them are written
+    concurrently as separate Spark jobs.
     """
-    counts = []
-    for name, df in staged.items():
+
+    def write(name: str, df: DataFrame) -> str:
         path = f"{out}/{name}"
         if name in PARENT_COLUMN:
             sinks.write_table(cluster_by_group(df, PARENT_COLUMN[name], groups), path, ["part"])
@@ -358,7 +363,14 @@ def write_staging(
             sinks.write_table(df, path)
         if csv_out is not None:
             sinks.export_csv(df, f"{csv_out}/{name}")
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+        return path
+
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        paths = [(name, pool.submit(write, name, df)) for name, df in staged.items()]
+        counts = [
+            spark.read.parquet(job.result()).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+            for name, job in paths
+        ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
