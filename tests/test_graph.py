@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from scholarspark.plans import graph, staging
 from tests.snapshot import ent, write_snapshot
 
-LOC = lambda s: {"source": {"id": s}, "is_oa": True}
+def loc(source_id):
+    return {"source": {"id": source_id}, "is_oa": True}
 
 
 @pytest.fixture()
 def snap(spark, data_dir, scratch):
     schema_root = str(data_dir / "sf0.001")
-    w = lambda n, **kw: {"id": ent("W", n), "snapshot_path": "data/works/updated_date=2023-01-01/part_000.gz", **kw}
+    def w(n, **kw):
+        return {"id": ent("W", n), "snapshot_path": "data/works/updated_date=2023-01-01/part_000.gz", **kw}
+
     works = [
         w(1, publication_year=2000, is_retracted=False, type="journal-article", cited_by_count=12,
-          locations=[LOC(ent("S", 1)), {"source": None}], primary_location=LOC(ent("S", 1)),
+          locations=[loc(ent("S", 1)), {"source": None}], primary_location=loc(ent("S", 1)),
           authorships=[
               {"author_position": "first", "author": {"id": ent("A", 1)}, "institutions": [{"id": ent("I", 1)}, {"id": ent("I", 2)}]},
               {"author_position": "last", "author": {"id": ent("A", 2)}, "institutions": []},
@@ -24,7 +29,7 @@ def snap(spark, data_dir, scratch):
           ],
           concepts=[{"id": ent("C", 3), "score": 0.65}, {"id": ent("C", 1), "score": 0.64}, {"id": ent("C", 9), "score": 0.9}],
           referenced_works=[ent("W", 2), ent("W", 2), ent("W", 1), ent("W", 99)]),
-        w(2, publication_year=2000, is_retracted=False, type="nonsense", locations=[LOC(ent("S", 2)), LOC(ent("S", 3))]),
+        w(2, publication_year=2000, is_retracted=False, type="nonsense", locations=[loc(ent("S", 2)), loc(ent("S", 3))]),
         w(3, publication_year=2000, is_retracted=True),
         w(4, publication_year=2000, is_retracted=None),
         w(5, publication_year=None, is_retracted=False),
@@ -42,7 +47,9 @@ def snap(spark, data_dir, scratch):
         {"id": ent("C", 3), "level": 2, "ancestors": [{"id": ent("C", 2)}, {"id": None}], "snapshot_path": sp},
         {"id": ent("C", 9), "level": 1, "snapshot_path": sp},
     ]
-    rank = lambda sid, year, q, issn: {"sourceid": sid, "year": year, "sjr_best_quartile": q, "issn": issn, "areas": "Medicine"}
+    def rank(sid, year, q, issn):
+        return {"sourceid": sid, "year": year, "sjr_best_quartile": q, "issn": issn, "areas": "Medicine"}
+
     rankings = [rank(10, 2000, "Q3", "00010001"), rank(20, 2000, "Q2", "00020002"), rank(30, 2000, "Q4", "00030003")]
     authors = [{"id": ent("A", n), "snapshot_path": sp} for n in (1, 2)]
     institutions = [
@@ -79,7 +86,7 @@ def test_authorships_and_their_counts(snap):
 def test_valid_works_and_versions(snap):
     g, _ = snap
     got = {r["id"]: r for r in g.work_basics().collect()}
-    w = lambda n: dense(g, "works", n)
+    w = partial(dense, g, "works")
     assert set(got) == {w(1), w(2), w(6), w(7)}
     assert got[w(6)]["title"] == "old"
     assert got[w(2)]["type"] == 0 and got[w(1)]["type"] == 1
@@ -88,7 +95,7 @@ def test_valid_works_and_versions(snap):
 def test_best_quartile_flags(snap):
     g, _ = snap
     got = {r["id"]: (r["Q1"], r["Q2"], r["Q3"], r["Q4"]) for r in g.work_basics().collect()}
-    w = lambda n: dense(g, "works", n)
+    w = partial(dense, g, "works")
     assert got[w(1)] == (False, False, True, False)
     assert got[w(2)] == (False, True, False, False)
     assert got[w(7)] == (False, False, False, False)
@@ -96,7 +103,7 @@ def test_best_quartile_flags(snap):
 
 def test_hierarchy_has_no_closure_and_rollup_uses_it(snap):
     g, _ = snap
-    c = lambda n: dense(g, "concepts", n)
+    c = partial(dense, g, "concepts")
     h = {(r["concept_id"], r["ancestor_id"]) for r in g.concept_hierarchy().collect()}
     assert h == {(c(3), c(2)), (c(2), c(1)), (c(1), c(1)), (c(2), c(2)), (c(3), c(3))}
     roll = {(r["id"], r["concept_id"]) for r in g.work_concept_rollup().collect()}
@@ -106,7 +113,7 @@ def test_hierarchy_has_no_closure_and_rollup_uses_it(snap):
 
 def test_citations_both_directions(snap):
     g, _ = snap
-    w = lambda n: dense(g, "works", n)
+    w = partial(dense, g, "works")
     out = {(r["work_id"], r["referenced_work_id"]) for r in g.citations_outgoing().collect()}
     assert out == {(w(1), w(2)), (w(1), w(1))}
     inc = {(r["work_id"], r["citing_work_id"]) for r in g.citations_incoming().collect()}
