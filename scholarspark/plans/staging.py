@@ -326,17 +326,15 @@ def with_staging_group(df: DataFrame, parent: str, groups: int = settings.STAGIN
 
 
 def cluster_by_group(df: DataFrame, parent: str, groups: int = settings.STAGING_GROUPS) -> DataFrame:
-    """Shuffle rows so that each group is written by a few tasks, not by all of them.
+    """Shuffle rows so that each group's rows are written by few tasks.
 
-    Each group is split into ``salts`` sub-groups by a second hash of the
-    parent id, sized from the session's shuffle partitions, so a large
-    snapshot spreads every group over many tasks while a small one writes
-    about one file per group.
+    A rebalance on the group lets adaptive execution split an oversized
+    group (a parent with a huge child list, or many copies of one row) into
+    advisory-size tasks and merge small groups into one, so files come out
+    near the advisory size whatever the skew. Every row keeps its parent's
+    group folder.
     """
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    salts = max(1, shuffle // groups)
-    salted = with_staging_group(df, parent, groups).withColumn("_salt", F.pmod(F.xxhash64(F.col(parent), F.lit(17)), F.lit(salts)))
-    return salted.repartition(F.col("part"), F.col("_salt")).drop("_salt")
+    return with_staging_group(df, parent, groups).hint("rebalance", "part")
 
 
 def write_staging(
