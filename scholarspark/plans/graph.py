@@ -15,6 +15,7 @@ pre-aggregated to one row per key before the join.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,13 +49,15 @@ class Graph:
     once however many joins use the map. A run that persisted its maps
     passes them in ``maps`` so that every job uses the stored ids.
 
-    With ``numbered=False`` a map sends each key to itself. Results that
-    only count or test membership are the same under any one-to-one
-    numbering, so they skip the numbering job.
+    ``numbered`` names the kinds whose dense ids the caller needs (all by
+    default); the map of any other kind sends each key to itself. Joins,
+    counts and membership tests come out the same under any one-to-one
+    numbering, so a result that shows no ids of a kind skips its numbering
+    job.
     """
 
     def __init__(self, spark: SparkSession, root: str, maps: dict[str, DataFrame] | None = None, end_year: int | None = None,
-                 numbered: bool = True):
+                 numbered: bool | Collection[str] = True):
         self.spark = spark
         self.root = root
         self.prefix = settings.id_prefix(spark)
@@ -70,7 +73,7 @@ class Graph:
     def map(self, kind: str) -> DataFrame:
         if kind not in self._maps:
             keys = idmap.entity_keys(self.records(kind), self.prefix)
-            if self.numbered:
+            if self.numbered is True or (self.numbered is not False and kind in self.numbered):
                 if self._map_root is None:
                     self._map_root = settings.fresh_root(self.spark, "id_maps")
                 path = f"{self._map_root}/{kind}"
@@ -521,11 +524,11 @@ def work_dois(spark: SparkSession, root: str) -> DataFrame:
 
 
 def work_best_quartile(spark: SparkSession, root: str) -> DataFrame:
-    return Graph(spark, root).work_best_quartile()
+    return Graph(spark, root, numbered={"works"}).work_best_quartile()
 
 
 def work_basics(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, "work_basics", Graph(spark, root).work_basics(), ("id_group", "id"), "work-basics")
+    return _written(spark, "work_basics", Graph(spark, root, numbered={"works"}).work_basics(), ("id_group", "id"), "work-basics")
 
 
 def work_concept_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -533,7 +536,7 @@ def work_concept_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def work_area_flags(spark: SparkSession, root: str) -> DataFrame:
-    return Graph(spark, root).work_area_flags()
+    return Graph(spark, root, numbered={"works"}).work_area_flags()
 
 
 def authorship_by_work(spark: SparkSession, root: str) -> DataFrame:
@@ -577,40 +580,40 @@ def quartile_year_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def citation_tiers(spark: SparkSession, root: str) -> DataFrame:
-    b = Graph(spark, root).work_basics()
+    b = Graph(spark, root, numbered={"works"}).work_basics()
     return b.select("id", "cited_by_count", citation_tier(F.col("cited_by_count")).alias("tier"))
 
 
 def citation_count_check(spark: SparkSession, root: str) -> DataFrame:
     """Stated citation count of each valid work next to the citing edges found."""
-    g = Graph(spark, root)
+    g = Graph(spark, root, numbered={"works"})
     found = g.citations_incoming().groupBy(F.col("work_id").alias("id")).agg(F.count(F.lit(1)).alias("found"))
     b = g.work_basics().select("id", "cited_by_count")
     return b.join(found, "id", "left").select("id", "cited_by_count", F.coalesce("found", F.lit(0)).cast("bigint").alias("found"))
 
 
 def institution_yearly_output(spark: SparkSession, root: str) -> DataFrame:
-    g = Graph(spark, root)
+    g = Graph(spark, root, numbered={"institutions"})
     pairs = g.institution_works().select("institution_id", "work_id")
     b = g.work_basics().select(F.col("id").alias("work_id"), "publication_year")
     return pairs.join(b, "work_id").groupBy("institution_id", "publication_year").agg(F.count_distinct("work_id").alias("works"))
 
 
 def concept_yearly_works(spark: SparkSession, root: str) -> DataFrame:
-    g = Graph(spark, root)
+    g = Graph(spark, root, numbered={"concepts"})
     r = g.work_concept_rollup().select("id", "concept_id")
     b = g.work_basics().select("id", "publication_year")
     return r.join(b, "id").groupBy("concept_id", "publication_year").agg(F.count_distinct("id").alias("works"))
 
 
 def author_work_counts(spark: SparkSession, root: str) -> DataFrame:
-    pairs = Graph(spark, root).authorship_by_author()
+    pairs = Graph(spark, root, numbered={"authors"}).authorship_by_author()
     return pairs.groupBy("author_id").agg(F.count_distinct("work_id").alias("works"))
 
 
 def institution_paper_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per institution: its pair count and the pairs of smaller ids in its id bucket."""
-    g = Graph(spark, root)
+    g = Graph(spark, root, numbered={"institutions"})
     counts = g.institution_works().groupBy("institution_id").agg(F.count(F.lit(1)).alias("paper_count"))
     dim = g.institution_dim().select(F.col("id").alias("institution_id"), "id_group")
     j = dim.join(counts, "institution_id", "left").withColumn("paper_count", F.coalesce("paper_count", F.lit(0)).cast("bigint"))

@@ -147,3 +147,17 @@ def test_staged_csv_round_trip_keeps_quotes_newlines_and_unicode(spark, data_dir
     import json
     assert json.loads(a1["display_name_alternatives"]) == ["Ñandú", 'a"b'] and "Ñandú" in a1["display_name_alternatives"]
     assert a2["display_name_alternatives"] == "null" and a2["display_name"] == " padded "
+
+
+@pytest.mark.parametrize("job", ["work_area_flags", "concept_yearly_works", "institution_paper_counts", "author_work_counts"])
+def test_numbering_only_shown_kinds_changes_nothing(spark, data_dir, monkeypatch, job):
+    root = str(data_dir / "sf0.001")
+    partial_rows = sorted(map(tuple, getattr(graph, job)(spark, root).collect()))
+
+    class AllNumbered(graph.Graph):
+        def __init__(self, *args, **kwargs):
+            kwargs["numbered"] = True
+            super().__init__(*args, **kwargs)
+
+    monkeypatch.setattr(graph, "Graph", AllNumbered)
+    assert sorted(map(tuple, getattr(graph, job)(spark, root).collect())) == partial_rows
