@@ -70,15 +70,19 @@ class Graph:
     def records(self, kind: str) -> DataFrame:
         return tables.records(self.spark, self.root, kind)
 
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once under this run's folder and read back (lineage cut)."""
+        if self._map_root is None:
+            self._map_root = settings.fresh_root(self.spark, "graph_run")
+        path = f"{self._map_root}/{name}"
+        sinks.write_table(df, path)
+        return self.spark.read.parquet(path)
+
     def map(self, kind: str) -> DataFrame:
         if kind not in self._maps:
             keys = idmap.entity_keys(self.records(kind), self.prefix)
             if self.numbered is True or (self.numbered is not False and kind in self.numbered):
-                if self._map_root is None:
-                    self._map_root = settings.fresh_root(self.spark, "id_maps")
-                path = f"{self._map_root}/{kind}"
-                sinks.write_table(idmap.number_keys(keys), path)
-                self._maps[kind] = self.spark.read.parquet(path)
+                self._maps[kind] = self._stored(f"id_maps/{kind}", idmap.number_keys(keys))
             else:
                 self._maps[kind] = keys.select("key", F.col("key").alias("id"))
         return self._maps[kind]
@@ -275,7 +279,11 @@ class Graph:
         """
 
         def build():
-            a = self.authorships()
+            # Both counts are distinct counts, so repeated rows change neither:
+            # rows are made distinct first (copies collapse map-side) and
+            # written once, so the nested snapshot column is read once and
+            # the counts and the rows read the flat copy.
+            a = self._stored("authorship_rows", self.authorships().distinct())
             per_author = a.groupBy("work_id", "author_id").agg(
                 F.count_distinct(F.struct("institution_id")).alias("inst_count")
             )
