@@ -52,3 +52,22 @@ def test_child_rows_share_their_parents_group(spark, data_dir, scratch):
     for child in ["locations", "authorships", "concepts", "referenced_works"]:
         rows = spark.read.parquet(f"{out}/works/{child}").join(parents, "work_id")
         assert rows.where(F.col("part") != F.col("parent_part")).count() == 0, child
+
+
+def test_a_hot_group_is_split_over_several_files(spark, scratch):
+    # Made-up rows: one parent owns every child row, read by eight map tasks.
+    rows = spark.range(0, 200_000, numPartitions=8).select(
+        F.lit("https://scholar.test/W1").alias("work_id"), F.col("id").cast("string").alias("referenced_work_id")
+    )
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        out = f"{scratch}/hot"
+        staging.cluster_by_group(rows, "work_id").write.partitionBy("part").parquet(out)
+    finally:
+        spark.conf.set(key, before)
+    written = spark.read.parquet(out)
+    assert written.count() == 200_000
+    assert written.select("part").distinct().count() == 1
+    assert written.select(F.input_file_name()).distinct().count() > 1
