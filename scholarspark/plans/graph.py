@@ -198,13 +198,18 @@ class Graph:
     # ------------------------------------------------ work facts
 
     def valid_works(self) -> DataFrame:
-        """One valid record per dense work id: not retracted, year present, latest such version."""
+        """One valid record per dense work id: not retracted, year present, latest such version.
+
+        Written once and read back: the work facts and the best-quartile
+        join both read it, and each would otherwise shuffle every work
+        record to pick the versions.
+        """
 
         def build():
             w = with_id(self.records("works")).where((F.col("is_retracted") == F.lit(False)) & F.col("publication_year").isNotNull())
             cols = ["id", "doi", "title", "publication_year", "cited_by_count", "type", "snapshot_path"]
             latest = latest_per_key(w.select(*cols), ["id"], "snapshot_path").drop("snapshot_path")
-            return self.to_dense(latest, "id", "works")
+            return self._stored("valid_works", self.to_dense(latest, "id", "works"))
 
         return self._once("valid_works", build)
 
