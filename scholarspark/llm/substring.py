@@ -145,27 +145,34 @@ def _compare(packed: DataFrame, buckets: int, width: int, choose) -> DataFrame:
     return packed.repartitionById(buckets, F.pmod("bucket", F.lit(buckets)).cast("int")).mapInArrow(run, _MARKS)
 
 
-def _gathered(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("key").agg(F.collect_list("places").alias("places"))
+def _with_marks(docs: DataFrame, key: str, marks: DataFrame) -> DataFrame:
+    """``docs`` with a document's marks in the last column, ``__places``.
+
+    Both rounds join the same table in the same way, so Spark shuffles the texts once for both.
+    """
+    gathered = marks.groupBy(F.col("key").alias("__key")).agg(F.collect_list("places").alias("__places"))
+    return docs.join(gathered, F.col(key).cast("long") == F.col("__key"), "left").drop("__key")
 
 
 def _places(packed: list[bytes] | None) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join(packed or []), "<u4")).astype(np.int64)
 
 
-def _sorted_batch(part: pa.RecordBatch) -> pa.RecordBatch:
-    keys = part.column("key").to_numpy()
-    return part if (keys[1:] >= keys[:-1]).all() else part.take(pa.array(np.argsort(keys, kind="stable")))
+def _by_key(part: pa.RecordBatch, key: str) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows in the order of their keys, and the keys."""
+    keys = part.column(key).cast(pa.int64()).to_numpy()
+    order = np.argsort(keys, kind="stable")
+    return (part if (order[1:] > order[:-1]).all() else part.take(pa.array(order))), keys[order]
 
 
 def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
     """Words at which a run of ``block`` words begins that is a fixed block of some document and occurs again."""
-    width = 5  # bytes of a hash beside its bucket: a false hit costs a comparison, not a wrong result
+    width = 4  # bytes of a hash beside its bucket: a false hit costs a comparison, not a wrong result
 
     def probe(batches):
         for part in slices(batches):
-            part = _sorted_batch(part)
-            runs = _Runs(part.column("key").to_numpy(), part.column("text"), block)
+            part, keys = _by_key(part, "key")
+            runs = _Runs(keys, part.column("text"), block)
             at = runs.at
             if not len(at):
                 continue
@@ -188,16 +195,16 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
     return _compare(docs.select("key", "text").mapInArrow(probe, _PACKED), buckets, width, choose)
 
 
-def _later_windows(docs: DataFrame, window: int, block: int, buckets: int) -> DataFrame:
+def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int, buckets: int) -> DataFrame:
     """First words of the windows whose words also start at an earlier place; ``docs`` carries the block hits."""
     width = 8
 
     def probe(batches):
-        for part in slices(batches):
-            part = _sorted_batch(part)
-            runs = _Runs(part.column("key").to_numpy(), part.column("text"), window)
+        for part in slices((b.filter(pc.is_valid(b.column("__places"))) for b in batches), text):
+            part, keys = _by_key(part, key)
+            runs = _Runs(keys, part.column(text), window)
             near = np.zeros(len(runs.words.starts) + 1, np.int64)
-            for first, packed in zip(runs.first, part.column("places").to_pylist()):
+            for first, packed in zip(runs.first, part.column("__places").to_pylist()):
                 if packed:
                     hits = _places(packed) + first
                     np.add.at(near, np.maximum(first, hits - (window - block)), 1)
@@ -207,15 +214,15 @@ def _later_windows(docs: DataFrame, window: int, block: int, buckets: int) -> Da
                 continue
             first = _firsts(runs.hashes[at], np.argsort(runs.hashes[at], kind="stable"))
             doc = np.searchsorted(runs.first, at, side="right") - 1
-            key, word = runs.keys[doc], at - runs.first[doc]
-            yield _settled(runs.marks(at[(key != key[first]) | (word != word[first])]))
+            place = np.stack([runs.keys[doc], at - runs.first[doc]])
+            yield _settled(runs.marks(at[(place != place[:, first]).any(axis=0)]))
             yield runs.packed(at[first == np.arange(len(at))], buckets, width)
 
     def choose(h, key, word):
         first = _firsts(h, np.lexsort((word, key, h)))
         return np.flatnonzero((key != key[first]) | (word != word[first]))
 
-    return _compare(docs.where("places is not null").mapInArrow(probe, _PACKED), buckets, width, choose)
+    return _compare(docs.mapInArrow(probe, _PACKED), buckets, width, choose)
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", window: int = 20) -> DataFrame:
@@ -233,9 +240,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = docs.drop("n_words", "n_removed")
     narrow = kept.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    hits = _gathered(_block_hits(narrow, block, buckets))
-    later = _gathered(_later_windows(narrow.join(hits, "key", "left"), window, block, buckets))
-    joined = kept.join(later.select(F.col("key").alias("__key"), F.col("places").alias("__places")), F.col(key).cast("long") == F.col("__key"), "left").drop("__key")
+    hits = _with_marks(kept, key, _block_hits(narrow, block, buckets))
+    joined = _with_marks(kept, key, _later_windows(hits, key, text, window, block, buckets))
     at_text = kept.columns.index(text)
 
     def cut(batches):
