@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from scholarspark.llm.arrow_text import Words, sequence_hashes, slices
 
 _PACKED = "bucket int, docs binary, sizes binary, places binary, hashes binary"
-_MARKS = "key long, places binary"
+_MARKS = "bucket int, keys binary, words binary"
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
@@ -70,11 +70,10 @@ class _Runs:
         room = np.repeat(self.first[1:] - length, sizes)[: len(self.hashes)]
         self.at = np.flatnonzero(np.arange(len(self.hashes)) <= room)
 
-    def marks(self, at: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """(key, packed word numbers) of the words ``at``, which ascend."""
+    def places(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Document key and word number of the words ``at``."""
         doc = np.searchsorted(self.first, at, side="right") - 1
-        for a, b in _groups(doc):
-            yield int(self.keys[doc[a]]), (at[a:b] - self.first[doc[a]]).astype("<u4").tobytes()
+        return self.keys[doc], at - self.first[doc]
 
     def packed(self, at: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
         """One row for each bucket of hashes, with the places of its entries."""
@@ -99,63 +98,83 @@ def _groups(values: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip([0, *edges.tolist()], [*edges.tolist(), len(values)])
 
 
-def _settled(marks: Iterator[tuple[int, bytes]]) -> pa.RecordBatch:
-    """Marks that a task has settled alone travel as rows of their document, without hashes."""
-    rows = list(marks)
-    keys = np.array([k for k, _ in rows], np.int64)
+def _settled(key: np.ndarray, word: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Marks that a task has settled alone travel in one row without hashes."""
+    n = int(len(key) > 0)
     return pa.RecordBatch.from_pydict({
-        "bucket": pa.array(np.arange(len(rows)), pa.int32()),
-        "docs": pa.array([k.tobytes() for k in keys], pa.binary()),
-        "sizes": pa.array([None] * len(rows), pa.binary()),
-        "places": pa.array([p for _, p in rows], pa.binary()),
-        "hashes": pa.array([None] * len(rows), pa.binary()),
+        "bucket": pa.array([int(key[0]) % buckets] if n else [], pa.int32()),
+        "docs": pa.array([_pack(_steps(key.view(np.uint64)), 8)] * n, pa.binary()),
+        "sizes": pa.array([None] * n, pa.binary()),
+        "places": pa.array([_pack(word, 4)] * n, pa.binary()),
+        "hashes": pa.array([None] * n, pa.binary()),
     })
 
 
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, 8)).view(np.int64)
+
+
 def _compare(packed: DataFrame, buckets: int, width: int, choose) -> DataFrame:
     """Bring equal hashes together; ``choose(hash, key, word)`` says which entries to mark in their documents."""
 
     def run(batches):
-        keys, words, hashes = [], [], []
+        keys, words, hashes, marks = [], [], [], [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for batch in batches:
-            settled = batch.filter(pc.is_null(batch.column("hashes")))
-            if settled.num_rows:
-                key = np.frombuffer(b"".join(settled.column("docs").to_pylist()), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(key), settled.column("places")], names=["key", "places"])
-            for row in batch.filter(pc.is_valid(batch.column("hashes"))).to_pylist():
-                docs = np.cumsum(_unpack(row["docs"], 8)).view(np.int64)
+            for row in batch.to_pylist():
+                docs = _keys(row["docs"])
+                if row["hashes"] is None:
+                    marks.append((docs, _unpack(row["places"], 4).astype(np.uint32)))
+                    continue
                 first = np.concatenate([[0], np.cumsum(_unpack(row["sizes"], 4).astype(np.int64))])
                 at = np.cumsum(_unpack(row["places"], 4).astype(np.int64))
                 doc = np.searchsorted(first, at, side="right") - 1
                 keys.append(docs[doc])
                 words.append((at - first[doc]).astype(np.uint32))
                 hashes.append(_unpack(row["hashes"], width))
-        if not keys:
-            return
-        key, word = np.concatenate(keys), np.concatenate(words)
-        marked = choose(np.concatenate(hashes), key, word)
-        key, word = key[marked], word[marked]
-        order = np.lexsort((word, key))
-        key, word = key[order], word[order]
-        groups = list(_groups(key))
-        for at in range(0, len(groups), 10_000):
-            part = groups[at : at + 10_000]
-            yield pa.RecordBatch.from_pydict({"key": pa.array([int(key[a]) for a, _ in part], pa.int64()), "places": pa.array([word[a:b].astype("<u4").tobytes() for a, b in part], pa.binary())})
+        if keys:
+            key, word = np.concatenate(keys), np.concatenate(words)
+            marked = choose(np.concatenate(hashes), key, word)
+            marks.append((key[marked], word[marked]))
+        key, word = (np.concatenate(x) for x in zip(*marks))
+        bucket = key % buckets
+        order = np.lexsort((word, key, bucket))
+        key, word, groups = key[order], word[order], list(_groups(bucket[order]))
+        yield pa.RecordBatch.from_pydict({
+            "bucket": pa.array([int(key[a]) % buckets for a, _ in groups], pa.int32()),
+            "keys": pa.array([_pack(_steps(key[a:b].view(np.uint64)), 8) for a, b in groups], pa.binary()),
+            "words": pa.array([_pack(word[a:b], 4) for a, b in groups], pa.binary()),
+        })
 
     return packed.repartitionById(buckets, F.pmod("bucket", F.lit(buckets)).cast("int")).mapInArrow(run, _MARKS)
 
 
-def _with_marks(docs: DataFrame, key: str, marks: DataFrame) -> DataFrame:
-    """``docs`` with a document's marks in the last column, ``__places``.
+def _with_marks(docs: DataFrame, key: str, marks: DataFrame, buckets: int) -> DataFrame:
+    """``docs`` with the runs of marked words of each document in the last column, ``__runs``.
 
     Both rounds join the same table in the same way, so Spark shuffles the texts once for both.
     """
-    gathered = marks.groupBy(F.col("key").alias("__key")).agg(F.collect_list("places").alias("__places"))
+
+    def run(batches):
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if not rows:
+            return
+        key, word = np.concatenate([_keys(r["keys"]) for r in rows]), np.concatenate([_unpack(r["words"], 4) for r in rows]).astype(np.int64)
+        order = np.lexsort((word, key))
+        key, word = key[order], word[order]
+        begins = np.ones(len(key), bool)
+        begins[1:] = (key[1:] != key[:-1]) | (word[1:] > word[:-1] + 1)
+        first = np.flatnonzero(begins)
+        bounds = np.stack([word[first], word[np.append(first[1:], len(key)) - 1]], axis=1).astype("<u4")
+        groups = list(_groups(key[first]))
+        yield pa.RecordBatch.from_pydict({"__key": pa.array([int(key[first[a]]) for a, _ in groups], pa.int64()), "__runs": pa.array([bounds[a:b].tobytes() for a, b in groups], pa.binary())})
+
+    gathered = marks.repartitionById(buckets, "bucket").mapInArrow(run, "__key long, __runs binary")
     return docs.join(gathered, F.col(key).cast("long") == F.col("__key"), "left").drop("__key")
 
 
-def _places(packed: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(packed or []), "<u4")).astype(np.int64)
+def _runs(packed: bytes) -> np.ndarray:
+    """First and last word of each run."""
+    return np.frombuffer(packed, "<u4").reshape(-1, 2).T.astype(np.int64)
 
 
 def _by_key(part: pa.RecordBatch, key: str) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -181,7 +200,7 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
             first = _firsts(runs.hashes[at], np.lexsort((loose, runs.hashes[at])))
             chosen, copies = np.unique(first, return_counts=True)
             again = np.isin(first, chosen[copies > 1])
-            yield _settled(runs.marks(at[again]))
+            yield _settled(*runs.places(at[again]), buckets)
             yield runs.packed(at[chosen], buckets, width)
 
     def choose(h, key, word):
@@ -200,22 +219,21 @@ def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int
     width = 8
 
     def probe(batches):
-        for part in slices((b.filter(pc.is_valid(b.column("__places"))) for b in batches), text):
+        for part in slices((b.filter(pc.is_valid(b.column("__runs"))) for b in batches), text):
             part, keys = _by_key(part, key)
             runs = _Runs(keys, part.column(text), window)
             near = np.zeros(len(runs.words.starts) + 1, np.int64)
-            for first, packed in zip(runs.first, part.column("__places").to_pylist()):
-                if packed:
-                    hits = _places(packed) + first
-                    np.add.at(near, np.maximum(first, hits - (window - block)), 1)
-                    np.add.at(near, hits + 1, -1)
+            for first, packed in zip(runs.first, part.column("__runs").to_pylist()):
+                a, b = _runs(packed) + first
+                np.add.at(near, np.maximum(first, a - (window - block)), 1)
+                np.add.at(near, b + 1, -1)
             at = runs.at[np.cumsum(near)[runs.at] > 0]
             if not len(at):
                 continue
             first = _firsts(runs.hashes[at], np.argsort(runs.hashes[at], kind="stable"))
-            doc = np.searchsorted(runs.first, at, side="right") - 1
-            place = np.stack([runs.keys[doc], at - runs.first[doc]])
-            yield _settled(runs.marks(at[(place != place[:, first]).any(axis=0)]))
+            key_at, word_at = runs.places(at)
+            later = (key_at != key_at[first]) | (word_at != word_at[first])
+            yield _settled(key_at[later], word_at[later], buckets)
             yield runs.packed(at[first == np.arange(len(at))], buckets, width)
 
     def choose(h, key, word):
@@ -240,8 +258,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = docs.drop("n_words", "n_removed")
     narrow = kept.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    hits = _with_marks(kept, key, _block_hits(narrow, block, buckets))
-    joined = _with_marks(kept, key, _later_windows(hits, key, text, window, block, buckets))
+    hits = _with_marks(kept, key, _block_hits(narrow, block, buckets), buckets)
+    joined = _with_marks(kept, key, _later_windows(hits, key, text, window, block, buckets), buckets)
     at_text = kept.columns.index(text)
 
     def cut(batches):
@@ -250,13 +268,13 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             counts = np.diff(words.first)
             removed = np.zeros(part.num_rows, np.int64)
             texts = None
-            for r, packed in enumerate(part.column("__places").to_pylist()):
+            for r, packed in enumerate(part.column("__runs").to_pylist()):
                 if packed:
                     texts = part.column(text).to_pylist() if texts is None else texts
                     cover = np.zeros(counts[r] + window + 1, np.int64)
-                    places = _places(packed)
-                    cover[places] += 1
-                    cover[places + window] -= 1
+                    a, b = _runs(packed)
+                    np.add.at(cover, a, 1)
+                    np.add.at(cover, b + window, -1)
                     gone = np.cumsum(cover)[: counts[r]] > 0
                     removed[r] = gone.sum()
                     starts = np.append(words.starts[words.first[r] : words.first[r + 1]], words.rows[r + 1])
