@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm import byte_bpe, decontaminate, language, simhash, substring
+from scholarspark.llm import byte_bpe, decontaminate, language, nearest, quality, shards, simhash, substring, token_files, url_filter
+from scholarspark.settings import fresh_root
 from scholarspark.tables import load
 
 
@@ -48,3 +49,40 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     # Words are runs of anything but ASCII white space; joined by one space for the digest.
     joined = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(joined.cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best partners of every fiftieth vector among all others."""
+    vectors = load(spark, root, "embeddings")
+    return nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a model that saw the labels of two thirds of them."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    model = quality.train(docs, load(spark, root, "labels").where(~held_out(3, 1)))
+    return quality.score(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size."""
+    placed = shards.assign_shards(load(spark, root, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    weights = url_filter.train(url_filter.labelled_urls(spark))
+    return url_filter.judge(load(spark, root, "pages").select("page_id", "url"), weights, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in compressed token files written from all documents."""
+    folder = fresh_root(spark, "token_files")
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    token_files.write(load(spark, root, "documents"), folder, vocabulary, end_id=1)
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
