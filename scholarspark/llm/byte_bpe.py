@@ -58,21 +58,22 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         end = after[at] = after[gone]
         if end < n:
             before[end] = at
-        changed = [(gone, _NONE)]
-        for start in (before[at], at):
-            if start >= 0:
-                stop = after[after[start]] if after[start] < n else 0
-                rank = get(piece[start:stop]) if stop else None
-                changed.append((start, _NONE if rank is None else rank * n + start))
-        for leaf, value in changed:
+        rank = get(piece[at : after[end]]) if end < n else None
+        changes = [(gone, _NONE), (at, _NONE if rank is None else rank * n + at)]
+        if at:
+            start = before[at]
+            rank = get(piece[start:end])
+            changes.append((start, _NONE if rank is None else rank * n + start))
+        for leaf, value in changes:
             node = leaves + leaf
-            if node >= 2 * leaves:  # the last byte begins no pair
+            if leaf == n - 1 or tree[node] == value:  # the last byte begins no pair
                 continue
             tree[node] = value
             while node > 1:
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
                 node >>= 1
-                left, right = tree[2 * node], tree[2 * node + 1]
-                value = left if left < right else right
                 if tree[node] == value:
                     break
                 tree[node] = value
