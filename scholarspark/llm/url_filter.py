@@ -37,13 +37,14 @@ blog.travel.test/es/54/ mathematics.test/en/4.html nature.test/en/913 www.health
 m.music.test/en/505 art.test/es/12 www.theatre.test/en/31 another.test/en/128 thoughts.test/en/64
 blog.letters.test/fr/8 stories.test/de/442 www.there.test/en/95 others.test/en/1024 m.station.test/en/256
 nation.test/en/73 blog.inner.test/de/19 engineering.test/en/340 www.reading.test/en/11 teaching.test/fr/620
+a.test b.test/ c.test/en/ bad-weather.test/de/ examples.test/de/1 www.a-to-z.test/fr/ x.test/index.html
 m.shore.test/en/42 the-daily.test/en/33 forest.test/en/500 www.table.test/es/86 open-data.test/datasets
 """.split()
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in examples as (``url``, ``label``)."""
-    rows = [(f"https://{u}", 1.0) for u in BLOCKED] + [(f"https://{u}", 0.0) for u in ALLOWED]
+    rows = [(f"https://{u}", 1.0) for u in BLOCKED] + [(f"https://{u}", 0.0) for u in ALLOWED] + [("", 0.0)]
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -77,17 +78,18 @@ def train(labelled: DataFrame) -> list[float]:
     grams = saved(known.select("label", _grams("url").alias("grams")))  # else they are made anew for every bucket
     buckets = F.sequence(F.lit(0), F.lit(BUCKETS - 1))
     rows = grams.select("label", array_to_vector(F.transform(buckets, lambda b: F.array_contains("grams", b).cast("double"))).alias("features"))
-    model = LogisticRegression(regParam=0.002, maxIter=50, standardization=False).fit(rows.coalesce(1))
+    model = LogisticRegression(regParam=0.001, maxIter=50, standardization=False).fit(rows.coalesce(1))
     return [float(model.intercept), *map(float, model.coefficients)]
 
 
-def judge(pages: DataFrame, weights: list[float], rules: list[tuple[str, str]], *, url: str = "url") -> DataFrame:
+def judge(pages: DataFrame, weights: list[float], rules: list[tuple[str, str]], *, url: str = "url", block_above: float = 0.1) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` (``allow`` or ``block``) to every row.
 
     A rule is a verdict and a host with a path, such as ``("block", "net/")``.
     It fits the host and its subdomains if the path begins with the rule's; the
     longest fitting rule decides. Without one, ``rule`` is null and the
-    classifier decides. A null URL or one without ``://`` has an empty host and
+    classifier decides, at a ``block_score`` above ``block_above``: low, as a host
+    shares only a few characters with any example. A null URL or one without ``://`` has an empty host and
     path and is judged by these. Existing columns of these names are replaced.
     """
     parsed = pages.withColumns({"host": host(url), "path": path(url)})
@@ -100,5 +102,5 @@ def judge(pages: DataFrame, weights: list[float], rules: list[tuple[str, str]],
     rule = F.coalesce(*[F.when(fits(r), F.lit(r)) for _, r in longest], F.lit(None).cast("string"))
     bias, table = weights[0], F.array(*map(F.lit, weights[1:]))
     total = F.aggregate(_grams(url), F.lit(bias), lambda sum_, bucket: sum_ + F.element_at(table, bucket + 1))
-    verdict = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for v, r in longest], F.when(F.col("block_score") > 0.5, "block").otherwise("allow"))
+    verdict = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for v, r in longest], F.when(F.col("block_score") > block_above, "block").otherwise("allow"))
     return parsed.withColumn("rule", rule).withColumn("block_score", 1 / (1 + F.exp(-total))).withColumn("verdict", verdict)
