@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 
 _COMMENT = r"(?s)<!--.*?(?:-->|$)"
 _SCRIPT = r"(?is)<script\b.*?(?:</script\s*>|$)"
-_TAG_BODY = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Runs of characters are taken whole and never given back, so a long value needs no deeper stack.
+TAG_BODY = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# What ends a tag's name; a longer name such as ``a-x`` is another tag.
+NAME_END = r"(?=[\s/>])"
 _ATTRIBUTE = r"""[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?"""
-_CHAR_REF = r"&#([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
-_NAMED = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")]
+_REFERENCE = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|lt|gt|quot|apos|amp);"
+_NAMED = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,7 +49,7 @@ def clean(html: Column) -> Column:
 
 def tags(html: Column, name: str) -> Column:
     """All opening (or self-closing) tags ``<name ...>`` in document order."""
-    return F.regexp_extract_all(html, F.lit(rf"(?is)<{name}\b{_TAG_BODY}>"), 0)
+    return F.regexp_extract_all(html, F.lit(rf"(?is)<{name}{NAME_END}{TAG_BODY}>"), 0)
 
 
 def _attr_value(a: Column) -> Column:
@@ -78,10 +81,6 @@ def attr_of(attrs: Column, name: str) -> Column:
     return F.get(F.filter(attrs, lambda x: x["name"] == F.lit(name)), 0)["value"]
 
 
-def has_attr(attrs: Column, name: str) -> Column:
-    return F.exists(attrs, lambda x: x["name"] == F.lit(name))
-
-
 def hrefs(html: Column) -> Column:
     """Decoded ``href`` of every anchor, in document order (NULL when absent)."""
     return F.transform(tags(html, "a"), lambda t: decode_entities(attr_of(attributes(t), "href")))
@@ -89,7 +88,7 @@ def hrefs(html: Column) -> Column:
 
 def element_texts(html: Column, name: str) -> Column:
     """Inner markup of every ``<name>`` element in order; self-closing ones give ''."""
-    pattern = rf"(?is)<{name}\b(?:{_TAG_BODY}?/>|{_TAG_BODY}>(.*?)</{name}\s*>)"
+    pattern = rf"(?is)<{name}{NAME_END}{TAG_BODY}(?:(?<=/)>|>(.*?)</{name}\s*>)"
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
@@ -98,19 +97,26 @@ def text(markup: Column) -> Column:
     return decode_entities(F.regexp_replace(markup, r"<[^>]*>", ""))
 
 
+def _referenced(ref: Column) -> Column:
+    """Character that a reference stands for; the reference itself if there is no such character."""
+    digits = F.regexp_extract(ref, "^&#[xX]?0*([0-9a-fA-F]*);$", 1)
+    short = F.when(F.length(digits) <= 7, digits)
+    number = F.when(F.lower(ref).startswith("&#x"), F.conv(short, 16, 10)).otherwise(short).try_cast("bigint")
+    valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number)), 8, "0")), "UTF-32")
+    named = F.create_map(*[F.lit(x) for pair in _NAMED.items() for x in pair])
+    return F.coalesce(F.try_element_at(named, ref), char, ref)
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode character references and the five XML entities in one pass."""
+    """Decode character references and the five XML entities, each once: ``&#38;lt;`` becomes ``&lt;``.
 
-    def step(acc: Column, ref: Column) -> Column:
-        code = F.when(F.lower(ref).startswith("x"), F.conv(F.substring(ref, 2, 8), 16, 10)).otherwise(ref)
-        char = F.decode(F.unhex(F.lpad(F.hex(code.cast("bigint")), 8, "0")), "UTF-32")
-        return F.replace(acc, F.concat(F.lit("&#"), ref, F.lit(";")), char)
+    References to no valid character stay as they are.
+    """
 
     def decoded(v: Column) -> Column:
-        refs = F.array_distinct(F.regexp_extract_all(v, F.lit(_CHAR_REF), 1))
-        out = F.aggregate(refs, v, step)
-        for entity, char in _NAMED:
-            out = F.replace(out, F.lit(entity), F.lit(char))
-        return F.replace(out, F.lit("&amp;"), F.lit("&"))
+        between = F.split(v, _REFERENCE, -1)
+        refs = F.regexp_extract_all(v, F.lit(_REFERENCE), 0)
+        return F.array_join(F.zip_with(between, refs, lambda text_, ref: F.concat(text_, F.coalesce(_referenced(ref), F.lit("")))), "")
 
-    return let(c, decoded)
+    return let(c, lambda v: F.when(v.contains("&"), decoded(v)).otherwise(v))

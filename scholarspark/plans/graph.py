@@ -30,7 +30,7 @@ from scholarspark.functions.codes import (
     institution_type_code,
     work_type_code,
 )
-from scholarspark.functions.ids import has_id, hash_group, range_bucket
+from scholarspark.functions.ids import entity_key, has_id, hash_group, range_bucket
 from scholarspark.operators import idmap
 from scholarspark.operators.versions import latest_per_key, latest_records, with_id
 from scholarspark.plans import rankings, staging
@@ -370,9 +370,13 @@ def add_self_links(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def check_required_ids(g: Graph, strict: bool = True) -> None:
-    """Fail when a record with an id has no dense id (every record id must map)."""
-    for kind in ["works", "authors"]:
-        row = idmap.audit_mapping(with_id(g.records(kind)).select("id"), "id", g.map(kind), g.prefix).first()
+    """Fail when a record of any kind has an id that gives no key, and so no dense id.
+
+    The maps hold every key of these records, so no join is needed.
+    """
+    for kind in MAP_KINDS:
+        ids = with_id(g.records(kind))
+        row = ids.agg(F.count("id").alias("rows"), F.count(entity_key(F.col("id"), g.prefix)).alias("mapped")).first()
         idmap.check_audit(row, f"{kind}.id", strict)
 
 
@@ -484,8 +488,57 @@ def entity_id_maps(spark: SparkSession, root: str, map_root: str | None = None)
     return out
 
 
-def id_map_audit(spark: SparkSession, root: str) -> DataFrame:
-    return Graph(spark, root, numbered=False).id_map_audit()
+def id_map_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """References of work records that map to an id, by column.
+
+    Author references that don't map raise a warning. With ``strict``, any other that doesn't map fails the job.
+    """
+    audit = saved_table(spark, "id_map_audit", Graph(spark, root, numbered=False).id_map_audit())
+    for row in audit.collect():
+        author = row["column_name"] == "authorship_author"
+        idmap.check_audit(row, row["column_name"], strict and not author, warn=author)
+    return audit
+
+
+def saved_table(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """``df`` written under a fresh folder and read back."""
+    return _written(spark, job, df, None, job)
+
+
+def area_yearly_works(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works per subject area and year; comma-joined area names count under each area they join."""
+    g = Graph(spark, root, numbered=False)
+    rows = g.rankings_rows()
+    names = F.explode(F.split("area", ", "))
+    areas = rankings.journal_areas(rows).select("sourceid", names.alias("area")).select("sourceid", F.trim("area").alias("area")).where(F.col("area").isin(JOURNAL_AREAS))
+    by_issn = areas.join(rankings.journal_issns(rankings.journal_dim(rows)), "sourceid").select("issn", "area").distinct()
+    by_source = by_issn.join(g.source_issns(), "issn").select(F.col("id").alias("source_id"), "area").distinct()
+    by_work = g.work_sources().select("work_id", "source_id").join(by_source, "source_id").select(F.col("work_id").alias("id"), "area").distinct()
+    years = g.valid_works().select("id", F.col("publication_year").cast("int").alias("publication_year"))
+    return by_work.join(years, "id").groupBy("area", "publication_year").agg(F.count("*").alias("works"))
+
+
+def author_h_index(spark: SparkSession, root: str) -> DataFrame:
+    """Works, citations and h-index of every author over their valid works."""
+    g = Graph(spark, root, numbered={"authors"})
+    pairs = g.to_dense(g.to_dense(g.authorships().select("work_id", "author_id").distinct(), "work_id", "works"), "author_id", "authors").distinct()
+    cited = g.valid_works().select(F.col("id").alias("work_id"), F.coalesce(F.col("cited_by_count").cast("int"), F.lit(0)).cast("long").alias("cited"))
+    # Works are counted by author and citation count first, so the window sees one row per count.
+    counts = pairs.join(cited, "work_id").groupBy("author_id", "cited").agg(F.count("*").alias("works"))
+    reached = F.sum("works").over(Window.partitionBy("author_id").orderBy(F.desc("cited")))
+    h = F.max(F.least("cited", "reached"))
+    return counts.withColumn("reached", reached).groupBy("author_id").agg(F.sum("works").alias("works"), F.sum(F.col("works") * F.col("cited")).alias("citations"), F.greatest(h, F.lit(0)).alias("h_index"))
+
+
+def retracted_work_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Retracted works, how many works that aren't retracted cite them, and whether the curated tables hold them."""
+    g = Graph(spark, root, numbered={"works"})
+    state = with_id(g.records("works")).groupBy("id").agg(F.max(F.struct("snapshot_path", F.coalesce("is_retracted", F.lit(False)).alias("retracted"))).alias("last"))
+    gone = saved_table(spark, "retracted_works", g.to_dense(state.where("last.retracted").select("id"), "id", "works").select(F.col("id").alias("work_id")).distinct())
+    edges = g.citations_outgoing().select("work_id", "referenced_work_id").join(gone, "work_id", "left_anti")
+    citing = edges.groupBy(F.col("referenced_work_id").alias("work_id")).agg(F.count_distinct("work_id").alias("citing_works"))
+    valid = g.valid_works().select(F.col("id").alias("work_id"), F.lit(True).alias("valid"))
+    return gone.join(citing, "work_id", "left").join(valid, "work_id", "left").select("work_id", F.coalesce("citing_works", F.lit(0)).alias("citing_works"), F.coalesce("valid", F.lit(False)).alias("still_valid"))
 
 
 def _written(spark: SparkSession, job: str, df: DataFrame, layout, name: str) -> DataFrame:

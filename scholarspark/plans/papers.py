@@ -54,8 +54,8 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- index, archive and listing pages
 
-_DIV = r"""(?is)<div\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?</div\s*>"""
-_OPEN_TAG = r"""(?is)^<\w+(?:[^>"']|"[^"]*"|'[^']*')*>"""
+_DIV_START = r"(?i)(?=<div[\s/>])"
+_OPEN_TAG = rf"(?is)^<\w+{H.TAG_BODY}>"
 
 
 def _has_class(attrs: Column, cls: str) -> Column:
@@ -64,8 +64,12 @@ def _has_class(attrs: Column, cls: str) -> Column:
 
 
 def series_entries(index_pages: DataFrame) -> DataFrame:
-    """(nid, title, info) of every ``div.nitpo_antem`` entry; later entries win per nid."""
-    divs = index_pages.select("url", "fetched_at", F.posexplode(F.regexp_extract_all(F.col("page"), F.lit(_DIV), 0)).alias("pos", "div"))
+    """(nid, title, info) of every ``div.nitpo_antem`` entry; later entries win per nid.
+
+    An entry runs from its opening tag to the next ``div`` tag, so it may stand inside other ``div`` elements.
+    """
+    pieces = F.transform(F.split(F.col("page"), _DIV_START), lambda p: F.regexp_extract(p, r"(?is)^(.*?)(?:</div\s*>|$)", 1))
+    divs = index_pages.select("url", "fetched_at", F.posexplode(pieces).alias("pos", "div"))
     open_tag = F.regexp_extract(F.col("div"), _OPEN_TAG, 0)
     entries = divs.where(_has_class(H.attributes(open_tag), "nitpo_antem"))
     spans = H.element_texts(F.col("div"), "span")
@@ -101,26 +105,33 @@ def paper_links(listing_pages: DataFrame) -> DataFrame:
     )
 
 
-_ANCHOR_SPLIT = r"(?i)<a(?=[\s>/])"
-_ANCHOR_OPEN = r"""^((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-_DIRECT_IMG = r"""(?is)^(?:[^>"']|"[^"]*"|'[^']*')*>[^<]*(<img\b(?:[^>"']|"[^"]*"|'[^']*')*>)"""
+_IMAGE = rf"(?is)<img{H.NAME_END}{H.TAG_BODY}>"
+_LAST_ANCHOR = rf"(?is)^.*(<a{H.NAME_END}{H.TAG_BODY}>)(.*)$"
+_CLOSED = rf"(?is)<(\w++){H.NAME_END}{H.TAG_BODY}>[^<]*+</\1\s*>"
+_VOID = rf"(?is)<(?:br|hr|img|input|wbr){H.NAME_END}{H.TAG_BODY}>"
+_NESTING = 8
 
 
 def next_pages(listing_pages: DataFrame) -> DataFrame:
-    """Href of the anchor directly holding the first right-arrow image of each listing page."""
-    anchors = F.slice(F.split(F.col("page"), _ANCHOR_SPLIT), 2, 1 << 30)
+    """Href of the anchor directly holding the first right-arrow image of each listing page.
 
-    def probe(piece: Column) -> Column:
-        def arrow(img: Column) -> Column:
-            return _has_class(img, "rightarrow") & (F.coalesce(H.attr_of(img, "src"), F.lit("")) == F.lit("/right.png"))
-
-        is_arrow = H.let(H.attributes(F.regexp_extract(piece, _DIRECT_IMG, 1)), arrow)
-        open_tag = F.concat(F.lit("<a "), F.regexp_extract(piece, _ANCHOR_OPEN, 1), F.lit(">"))
-        return F.struct(is_arrow.alias("hit"), H.decode_entities(H.attr_of(H.attributes(open_tag), "href")).alias("href"))
+    "Directly": between the anchor's tag and the image, every element that opens also closes (up to ``_NESTING`` deep).
+    """
 
-    hits = F.filter(F.transform(anchors, probe), lambda x: x["hit"])
-    found = listing_pages.select(F.col("url").alias("page_url"), F.get(hits, 0).alias("h"))
-    return found.where(F.col("h").isNotNull()).select("page_url", F.col("h.href").alias("next_href"))
+    def arrow(img: Column) -> Column:
+        return _has_class(img, "rightarrow") & (F.coalesce(H.attr_of(img, "src"), F.lit("")) == F.lit("/right.png"))
+
+    images = F.regexp_extract_all(F.col("page"), F.lit(_IMAGE), 0)
+    first = F.array_position(F.transform(images, lambda i: H.let(H.attributes(i), arrow)), True)
+    found = listing_pages.select(F.col("url").alias("page_url"), "page", first.cast("int").alias("first")).where("first > 0")
+    before = F.array_join(F.slice(F.split(F.col("page"), _IMAGE, -1), F.lit(1), F.col("first")), "")
+    inside = F.regexp_replace(F.regexp_extract("before", _LAST_ANCHOR, 2), _VOID, "")
+    for _ in range(_NESTING):
+        inside = F.regexp_replace(inside, _CLOSED, "")
+    anchor = F.regexp_extract("before", _LAST_ANCHOR, 1)
+    rows = found.select("page_url", before.alias("before")).select("page_url", anchor.alias("anchor"), inside.alias("inside"))
+    held = rows.where((F.col("anchor") != "") & ~F.col("inside").contains("<"))
+    return held.select("page_url", H.decode_entities(H.attr_of(H.attributes(F.col("anchor")), "href")).alias("next_href"))
 
 
 _NEPLIST = r"neplist=(.*)([0-9]{4}-[0-9]{2}-[0-9]{2})"

@@ -28,10 +28,6 @@ def _col_or_null(df: DataFrame, name: str, like: str | None = None) -> Column:
     return F.lit(None)
 
 
-def _empty_if_null(df: DataFrame, name: str) -> Column:
-    return F.coalesce(F.col(name), F.array().cast(df.schema[name].dataType))
-
-
 # ---------------------------------------------------------------- works
 
 WORK_SCALARS = [

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
@@ -81,7 +82,9 @@ class TableStore:
         if old is None:
             merged = incoming if prefer is None else pick_per_key(incoming, keys, prefer, lowest)
         elif prefer is None:
-            merged = old.join(incoming.select(*keys).distinct(), list(keys), "left_anti").unionByName(incoming)
+            new = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])  # NULL keys are keys, too
+            merged = old.join(new, same, "left_anti").unionByName(incoming)
         else:
             merged = pick_per_key(old.unionByName(incoming), keys, prefer, lowest)
         return self.replace(name, merged, version)

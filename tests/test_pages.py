@@ -7,7 +7,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from scholarspark.functions import html as H
 from scholarspark.plans import papers as P
 from tests.pages import BASE, pages_df, parse
 
@@ -133,3 +135,31 @@ def test_extraction_matches_brute_force_parser(spark, data_dir, sample):
     assert {r["nid"]: (r["title"], r["info"]) for r in crawl.series().collect()} == series
     got_meta = {r["url"]: dict(r["meta"]) for r in crawl.meta().collect()}
     assert {u: got_meta[u] for u in meta} == meta
+
+
+@pytest.mark.parametrize("markup, text", [("&#38;lt;", "&lt;"), ("&#1114112; &#xD800; &#0;", "&#1114112; &#xD800; &#0;"), ("&#00000233;&#x00000000E9;&amp;#233;", "éé&#233;"), ("a & b", "a & b"), ("", "")])
+def test_references_are_decoded_once(spark, markup, text):
+    df = spark.createDataFrame([(markup,)], "m string")
+    assert df.select(H.decode_entities(df.m)).first()[0] == text
+
+
+def test_long_unquoted_value_and_similar_tag_names(spark):
+    page = "<meta name=x content=" + "v" * 1_000_000 + "><a-x href='/no'>n</a-x><a\nhref=/yes>y</a>"
+    row = spark.createDataFrame([(page,)], "p string").select(F.length(H.attr_of(H.attributes(H.tags(F.col("p"), "meta")[0]), "content")), H.hrefs(F.col("p"))).first()
+    assert tuple(row) == (1_000_000, ["/yes"])
+
+
+def test_entries_inside_a_wrapper(spark):
+    page = '<div id="main">' + INDEX + "</div>"
+    pages = spark.createDataFrame([("u", 1, page)], "url string, fetched_at int, page string").select("url", "fetched_at", H.clean(F.col("page")).alias("page"))
+    assert {r.nid for r in P.series_entries(pages).collect()} == {"nep-abc", "nep-xyz"}
+
+
+@pytest.mark.parametrize("body, href", [
+    ("<a href='/1'><b>next</b><img class='rightarrow' src='/right.png'></a>", "/1"),
+    ("<a href='/1'><b><img class='rightarrow' src='/right.png'></b></a>", None),
+    ("<a href='/0'>x</a><img class='rightarrow' src='/right.png'><a href='/2'><img class='rightarrow' src='/right.png'></a>", None),
+])
+def test_next_page_is_the_anchor_that_holds_the_first_arrow(spark, body, href):
+    pages = spark.createDataFrame([("u", body)], "url string, page string")
+    assert [r.next_href for r in P.next_pages(pages).collect()] == ([href] if href else [])

@@ -37,3 +37,10 @@ def test_preferred_row_wins_whatever_the_order(spark, scratch):
     b.upsert("t", new, ["k"], prefer="t")
     b.upsert("t", old, ["k"], prefer="t")
     assert rows(a.read("t")) == rows(b.read("t")) == [(1, 9, "new")]
+
+
+def test_rows_with_a_null_key_are_replaced_too(spark, scratch):
+    store = TableStore(spark, scratch)
+    new = spark.createDataFrame([(None, 1, "a"), (2, None, "b")], "k INT, j INT, v STRING")
+    store.replace("t", new)
+    assert sorted(map(str, store.upsert("t", new, ["k", "j"]).collect())) == sorted(map(str, new.collect()))
