@@ -13,7 +13,9 @@ range (bounded by the range width) finishes the id.
 
 from __future__ import annotations
 
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +56,13 @@ def dense_id_map(records: DataFrame, prefix: str, id_col: str = "id") -> DataFra
 
 def map_ids(df: DataFrame, column: str, id_map: DataFrame, prefix: str, out: str | None = None) -> DataFrame:
     """Replace a URL id column by its dense id; NULL, foreign and unknown keys drop out."""
-    out = out or column
-    m = id_map.select(F.col("key").alias("_key"), F.col("id").alias("_dense"))
-    keyed = df.withColumn("_key", entity_key(F.col(column), prefix))
-    joined = keyed.join(m, "_key")
-    return joined.drop("_key", column).withColumnRenamed("_dense", out)
+    return map_keys(df.withColumn(column, entity_key(F.col(column), prefix)), column, id_map, out)
+
+
+def map_keys(df: DataFrame, column: str, id_map: DataFrame, out: str | None = None) -> DataFrame:
+    """Replace a column of integer keys by dense ids; NULL and unknown keys drop out."""
+    m = id_map.select(F.col("key").alias(column), F.col("id").alias("_dense"))
+    return df.join(m, column).drop(column).withColumnRenamed("_dense", out or column)
 
 
 def audit_mapping(df: DataFrame, column: str, id_map: DataFrame, prefix: str) -> DataFrame:
@@ -92,42 +96,51 @@ def check_audit(audit_row, column: str, strict: bool, warn: bool = False) -> Non
         warnings.warn(f"{misses} of {audit_row['rows']} values of {column} did not map", stacklevel=2)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _steps(spark: SparkSession, map_path: str) -> int:
+    """How many extensions the map at ``map_path`` has had."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(map_path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(s.getPath().getName().startswith("step=") for s in fs.listStatus(folder)) if fs.exists(folder) else 0
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def _publish(spark: SparkSession, written: str, final: str) -> None:
+    """Give a written folder its final name in one move, unless that name is taken."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    plain = spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
+    target = fs.Path(final)
+    context = fs.FileContext.getFileContext(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.Path(written), target, plain)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in str(error.java_exception):
+            raise MapWriterBusy(f"{final} was written by another run in the meantime") from error
+        raise
 
 
 class MapWriterBusy(RuntimeError):
-    """Another writer holds the map."""
+    """Another run extended the map at the same time."""
+
+
+def read_map(spark: SparkSession, map_path: str) -> DataFrame:
+    """A persisted map as (``key``, ``id``)."""
+    return spark.read.parquet(map_path).select("key", "id")
 
 
 def extend_id_map(spark: SparkSession, map_path: str, keys: DataFrame) -> DataFrame:
     """Add unseen ``keys`` to the persisted map at ``map_path`` and return the whole map.
 
     Existing ids never change. New keys are numbered ascending after the
-    map's largest id. A lock file admits one writer per map; it is created
-    atomically and removed by the run that made it.
+    map's largest id. Each extension is written aside and then moved into the
+    map as its next step, so a run that breaks off leaves the map as it was,
+    and of two runs that extend it at once, one fails and can be repeated.
     """
-    fs, lock = _fs(spark, f"{map_path}.lock")
-    if not fs.createNewFile(lock):
-        raise MapWriterBusy(f"map {map_path} is being extended by another writer")
-    try:
-        exists = path_exists(spark, f"{map_path}/_SUCCESS") or path_exists(spark, map_path)
-        if exists:
-            current = spark.read.parquet(map_path)
-            top = current.agg(F.max("id")).first()[0] or 0
-            unseen = keys.select("key").distinct().join(current.select("key"), "key", "left_anti")
-        else:
-            top = 0
-            unseen = keys.select("key").distinct()
-        fresh = number_keys(unseen, base=int(top))
-        fresh.write.mode("append").option("compression", "zstd").parquet(map_path)
-    finally:
-        fs.delete(lock, False)
-    return spark.read.parquet(map_path)
+    steps, top = _steps(spark, map_path), 0
+    unseen = keys.select("key").distinct()
+    if steps:
+        current = read_map(spark, map_path)
+        top = current.agg(F.max("id")).first()[0] or 0
+        unseen = unseen.join(current.select("key"), "key", "left_anti")
+    aside = f"{map_path}/_new-{uuid.uuid4().hex}"
+    number_keys(unseen, base=int(top)).write.option("compression", "zstd").parquet(aside)
+    _publish(spark, aside, f"{map_path}/step={steps:06d}")
+    return read_map(spark, map_path)

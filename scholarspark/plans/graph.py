@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,22 +54,29 @@ class Graph:
     default); the map of any other kind sends each key to itself. Joins,
     counts and membership tests come out the same under any one-to-one
     numbering, so a result that shows no ids of a kind skips its numbering
-    job.
+    job. Numbered kinds use the persisted map of the folder in the setting
+    ``scholarspark.idMaps``, if there is one, so their ids agree with the
+    tables that were curated with it.
+
+    ``before`` leaves out snapshot files of that date (yyyy-mm-dd) and later.
     """
 
     def __init__(self, spark: SparkSession, root: str, maps: dict[str, DataFrame] | None = None, end_year: int | None = None,
-                 numbered: bool | Collection[str] = True):
+                 numbered: bool | Collection[str] = True, before: str | None = None):
         self.spark = spark
         self.root = root
         self.prefix = settings.id_prefix(spark)
         self.end_year = settings.end_year(spark) if end_year is None else end_year
-        self.numbered = numbered
-        self._maps = dict(maps or {})
+        self.before = before
+        persisted = settings.setting(spark, "id_maps")
+        wanted = [k for k in MAP_KINDS if numbered is True or (numbered is not False and k in numbered)]
+        self._maps = {k: idmap.read_map(spark, f"{persisted}/{k}") for k in wanted} if persisted and maps is None else dict(maps or {})
+        self._numbered = {*wanted, *self._maps}
         self._memo: dict[str, DataFrame] = {}
         self._map_root: str | None = None
 
     def records(self, kind: str) -> DataFrame:
-        return tables.records(self.spark, self.root, kind)
+        return tables.records(self.spark, self.root, kind, self.before)
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` written once under this run's folder and read back (lineage cut)."""
@@ -81,7 +89,7 @@ class Graph:
     def map(self, kind: str) -> DataFrame:
         if kind not in self._maps:
             keys = idmap.entity_keys(self.records(kind), self.prefix)
-            if self.numbered is True or (self.numbered is not False and kind in self.numbered):
+            if kind in self._numbered:
                 self._maps[kind] = self._stored(f"id_maps/{kind}", idmap.number_keys(keys))
             else:
                 self._maps[kind] = keys.select("key", F.col("key").alias("id"))
@@ -90,6 +98,25 @@ class Graph:
     def to_dense(self, df: DataFrame, column: str, kind: str, out: str | None = None) -> DataFrame:
         return idmap.map_ids(df, column, self.map(kind), self.prefix, out)
 
+    def own_ids(self, df: DataFrame, column: str, kind: str, out: str | None = None) -> DataFrame:
+        """``to_dense`` for the ids of the kind's own records: all have a key, so only numbered kinds need a join."""
+        if kind in self._numbered:
+            return self.to_dense(df, column, kind, out)
+        keyed = df.withColumn("_key", entity_key(F.col(column), self.prefix)).where("_key is not null")
+        return keyed.drop(column).withColumnRenamed("_key", out or column)
+
+    def links(self, rows: DataFrame, **others: str) -> DataFrame:
+        """Distinct (``work_id``, ...) on dense ids, from rows of work records; ``others`` names the kind of each further column.
+
+        Integer keys are made distinct before the joins, so these move few and narrow rows.
+        """
+        keys = rows.select(*[entity_key(F.col(c), self.prefix).alias(c) for c in ["work_id", *others]]).dropna().distinct()
+        if "works" in self._numbered:
+            keys = idmap.map_keys(keys, "work_id", self.map("works"))
+        for column, kind in others.items():
+            keys = idmap.map_keys(keys, column, self.map(kind))
+        return keys
+
     def reuse(self, name: str, stored: DataFrame) -> None:
         """Serve ``name`` from ``stored`` (a written copy) from now on."""
         if name in self._memo:
@@ -130,14 +157,14 @@ class Graph:
 
     def author_dim(self) -> DataFrame:
         a = with_id(self.records("authors")).select("id", "orcid", "display_name")
-        d = self.to_dense(a, "id", "authors")
+        d = self.own_ids(a, "id", "authors")
         return d.select("id", "orcid", "display_name", range_bucket(F.col("id"), W).alias("id_group"))
 
     def country_dim(self) -> DataFrame:
         return country_dim_of(tables.load(self.spark, self.root, tables.COUNTRIES))
 
     def source_dim(self) -> DataFrame:
-        s = self.to_dense(self.latest_sources(), "id", "sources")
+        s = self.own_ids(self.latest_sources(), "id", "sources")
         return s.select("id", "display_name", "publisher", "is_oa", "homepage_url")
 
     def source_issns(self) -> DataFrame:
@@ -145,7 +172,7 @@ class Graph:
             s = self.latest_sources()
             listed = F.concat(F.coalesce(F.col("issn"), F.array().cast("array<string>")), F.array(F.col("issn_l")))
             pairs = s.select("id", F.explode(listed).alias("issn")).where(F.col("issn").isNotNull())
-            return self.to_dense(pairs, "id", "sources").select("id", "issn").distinct()
+            return self.own_ids(pairs, "id", "sources").select("id", "issn").distinct()
 
         return self._once("source_issns", build)
 
@@ -168,7 +195,7 @@ class Graph:
     def concept_hierarchy(self) -> DataFrame:
         def build():
             links = staging.ancestors_of(self.latest_concepts().select("id", "ancestors"))
-            edges = self.to_dense(self.to_dense(links, "concept_id", "concepts"), "ancestor_id", "concepts")
+            edges = self.to_dense(self.own_ids(links, "concept_id", "concepts"), "ancestor_id", "concepts")
             edges = edges.select("concept_id", "ancestor_id")
             return add_self_links(edges, "concept_id", "ancestor_id").distinct()
 
@@ -176,13 +203,13 @@ class Graph:
 
     def concept_dim(self) -> DataFrame:
         c = self.latest_concepts().where(F.col("level").isNotNull() & (F.col("level") <= 1))
-        c = self.to_dense(c.select("id", "level", "display_name", "description", "image_url"), "id", "concepts")
+        c = self.own_ids(c.select("id", "level", "display_name", "description", "image_url"), "id", "concepts")
         h = self.concept_hierarchy().withColumnRenamed("concept_id", "id")
         return c.join(h, "id", "left").select("id", "level", "display_name", "description", "image_url", "ancestor_id")
 
     def institution_dim(self) -> DataFrame:
         def build():
-            inst = self.to_dense(self.latest_institutions(), "id", "institutions")
+            inst = self.own_ids(self.latest_institutions(), "id", "institutions")
             countries = self.country_dim().select(F.col("code").alias("_code"), F.col("id").alias("country_id"))
             j = inst.join(countries, F.col("geo.country_code") == F.col("_code"), "left")
             return j.select(
@@ -209,14 +236,13 @@ class Graph:
             w = with_id(self.records("works")).where((F.col("is_retracted") == F.lit(False)) & F.col("publication_year").isNotNull())
             cols = ["id", "doi", "title", "publication_year", "cited_by_count", "type", "snapshot_path"]
             latest = latest_per_key(w.select(*cols), ["id"], "snapshot_path").drop("snapshot_path")
-            return self._stored("valid_works", self.to_dense(latest, "id", "works"))
+            return self._stored("valid_works", self.own_ids(latest, "id", "works"))
 
         return self._once("valid_works", build)
 
     def work_sources(self) -> DataFrame:
         def build():
-            loc = self.locations().select("work_id", "source_id")
-            d = self.to_dense(self.to_dense(loc, "work_id", "works"), "source_id", "sources").distinct()
+            d = self.links(self.locations(), source_id="sources")
             return d.select("work_id", "source_id", range_bucket(F.col("work_id"), W).alias("id_group"))
 
         return self._once("work_sources", build)
@@ -248,13 +274,13 @@ class Graph:
 
     def work_dois(self) -> DataFrame:
         ids = staging.work_ids_of(self.records("works").select("id", "ids")).where(F.col("doi").isNotNull())
-        d = self.to_dense(ids.select("work_id", "doi"), "work_id", "works", "id")
+        d = self.own_ids(ids.select("work_id", "doi"), "work_id", "works", "id")
         return d.select("id", "doi", range_bucket(F.col("id"), W).alias("id_group"))
 
     def work_concept_rollup(self) -> DataFrame:
         def build():
             links = self.concept_links().where(F.col("score") >= F.lit(settings.CONCEPT_SCORE_MIN)).select("work_id", "concept_id")
-            d = self.to_dense(self.to_dense(links, "work_id", "works", "id"), "concept_id", "concepts")
+            d = self.links(links, concept_id="concepts").withColumnRenamed("work_id", "id")
             up = d.join(self.concept_hierarchy(), "concept_id").select("id", F.col("ancestor_id").alias("concept_id")).distinct()
             return up.select("id", "concept_id", range_bucket(F.col("id"), W).alias("id_group"))
 
@@ -299,7 +325,7 @@ class Graph:
                 F.col("inst_count").cast("int").alias("inst_count"), F.col("author_count").cast("int").alias("author_count"),
                 author_position_code(F.col("author_position")).alias("author_position"), "raw_affiliation_string",
             )
-            dense = self.to_dense(rows, "work_id", "works").distinct()
+            dense = self.own_ids(rows, "work_id", "works").distinct()
             dense = self.to_dense(self.to_dense(dense, "institution_id", "institutions"), "author_id", "authors")
             return dense.select(
                 "work_id", "institution_id", "author_id", "inst_count", "author_count", "author_position",
@@ -308,9 +334,15 @@ class Graph:
 
         return self._once("authorship_by_work", build)
 
+    def authorship_ids(self) -> DataFrame:
+        """Work, author and institution of the authorship facts; without their counts unless this run has these anyway."""
+        if "authorship_by_work" in self._memo:
+            return self.authorship_by_work().select("work_id", "author_id", "institution_id")
+        return self._once("authorship_ids", lambda: self.links(self.authorships(), author_id="authors", institution_id="institutions"))
+
     def institution_works(self) -> DataFrame:
         def build():
-            pairs = self.authorship_by_work().select("institution_id", "work_id").distinct()
+            pairs = self.authorship_ids().select("institution_id", "work_id").distinct()
             return pairs.select(
                 "institution_id", "work_id",
                 range_bucket(F.col("institution_id"), I).alias("id_group"),
@@ -320,15 +352,14 @@ class Graph:
         return self._once("institution_works", build)
 
     def authorship_by_author(self) -> DataFrame:
-        pairs = self.authorship_by_work().select("author_id", "work_id").distinct()
+        pairs = self.authorship_ids().select("author_id", "work_id").distinct()
         return pairs.select("author_id", "work_id", hash_group(F.col("author_id"), settings.STAGING_GROUPS).alias("id_group"))
 
     # ------------------------------------------------ citations
 
     def citations_outgoing(self) -> DataFrame:
         def build():
-            edges = self.references().distinct()
-            d = self.to_dense(self.to_dense(edges, "work_id", "works"), "referenced_work_id", "works")
+            d = self.links(self.references(), referenced_work_id="works")
             return d.select("work_id", "referenced_work_id", range_bucket(F.col("work_id"), W).alias("id_group"))
 
         return self._once("citations_outgoing", build)
@@ -340,6 +371,18 @@ class Graph:
             range_bucket(F.col("referenced_work_id"), W).alias("id_group"),
         )
 
+    def edges(self) -> DataFrame:
+        """All links of works as (``edge``, ``work_id``, ``other_id``); ``edge`` says what the other id is."""
+        kinds = [
+            ("author", self.authorships(), "author_id", "authors"),
+            ("institution", self.authorships(), "institution_id", "institutions"),
+            ("source", self.locations(), "source_id", "sources"),
+            ("concept", self.concept_links(), "concept_id", "concepts"),
+            ("reference", self.references(), "referenced_work_id", "works"),
+        ]
+        parts = [self.links(rows, **{column: kind}).select(F.lit(edge).alias("edge"), "work_id", F.col(column).alias("other_id")) for edge, rows, column, kind in kinds]
+        return reduce(DataFrame.unionByName, parts)
+
     # ------------------------------------------------ audits
 
     def id_map_audit(self) -> DataFrame:
@@ -426,14 +469,14 @@ def write_layout(spark: SparkSession, df: DataFrame, path: str, layout) -> DataF
     if layout is None:
         sinks.write_table(df, path)
     else:
-        sinks.append_bucketed(df, path, *layout)
+        sinks.write_bucketed(df, path, *layout)
     return read_back(spark, path, df)
 
 
-def persist_id_maps(spark: SparkSession, root: str, map_root: str, writers: int = WRITERS) -> dict[str, DataFrame]:
+def persist_id_maps(spark: SparkSession, root: str, map_root: str, writers: int = WRITERS, before: str | None = None) -> dict[str, DataFrame]:
     """Extend the persisted map of every kind with the keys of this snapshot (kinds concurrently)."""
     prefix = settings.id_prefix(spark)
-    keys = {kind: idmap.entity_keys(tables.records(spark, root, kind), prefix) for kind in MAP_KINDS}
+    keys = {kind: idmap.entity_keys(tables.records(spark, root, kind, before), prefix) for kind in MAP_KINDS}
     with ThreadPoolExecutor(max_workers=writers) as pool:
         jobs = {kind: pool.submit(idmap.extend_id_map, spark, f"{map_root}/{kind}", k) for kind, k in keys.items()}
         return {kind: job.result() for kind, job in jobs.items()}
@@ -445,7 +488,8 @@ def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None
 
     The five id maps are persisted first under ``out/id_maps``, so every
     work has its id before the citation tables are written. Dimensions are
-    written whole; work facts are appended in id-range buckets, sorted by id.
+    written whole; work facts are written in id-range buckets, sorted by id.
+    A run that is repeated with the same ``out`` replaces the tables and keeps all ids.
     Tables are written wave by wave and each written table replaces its
     lazy plan, so a later table (institution pairs from authorships,
     incoming from outgoing citations, area flags from work sources) reads
@@ -478,6 +522,28 @@ def graph_curate(spark: SparkSession, root: str, out: str | None = None) -> Data
     return curate(spark, root, out or settings.fresh_root(spark, "graph"))
 
 
+def load_edges(spark: SparkSession, root: str, out: str, load: int, before: str | None = None) -> DataFrame:
+    """Add the edges of a snapshot to those of earlier loads under ``out``, on id maps that all loads share.
+
+    Only edges that no earlier load has are stored, and a load that is
+    repeated replaces its own, so nothing is ever held twice.
+    """
+    g = Graph(spark, root, persist_id_maps(spark, root, f"{out}/id_maps", before=before), before=before)
+    edges, path = g.edges(), f"{out}/edges"
+    if load > 1:
+        stored = spark.read.parquet(path).where(F.col("load") < load)
+        edges = edges.join(stored, ["edge", "work_id", "other_id"], "left_anti")
+    sinks.write_bucketed(edges.withColumn("id_group", range_bucket(F.col("work_id"), W)), path, sort_col="work_id", load=load)
+    return spark.read.parquet(path).where(F.col("load") <= load).select("edge", "work_id", "other_id")
+
+
+def graph_refresh(spark: SparkSession, root: str, out: str | None = None, cut_off: str = "2024-01-01") -> DataFrame:
+    """Load the snapshot files older than ``cut_off``, then the whole snapshot; ids of the first load stay."""
+    out = out or settings.fresh_root(spark, "graph_refresh")
+    load_edges(spark, root, out, 1, before=cut_off)
+    return load_edges(spark, root, out, 2)
+
+
 def entity_id_maps(spark: SparkSession, root: str, map_root: str | None = None) -> DataFrame:
     """Persist (or extend) the five id maps and return them as (kind, key, id)."""
     maps = persist_id_maps(spark, root, map_root or settings.fresh_root(spark, "id_maps"))
@@ -521,7 +587,7 @@ def area_yearly_works(spark: SparkSession, root: str) -> DataFrame:
 def author_h_index(spark: SparkSession, root: str) -> DataFrame:
     """Works, citations and h-index of every author over their valid works."""
     g = Graph(spark, root, numbered={"authors"})
-    pairs = g.to_dense(g.to_dense(g.authorships().select("work_id", "author_id").distinct(), "work_id", "works"), "author_id", "authors").distinct()
+    pairs = g.links(g.authorships(), author_id="authors")
     cited = g.valid_works().select(F.col("id").alias("work_id"), F.coalesce(F.col("cited_by_count").cast("int"), F.lit(0)).cast("long").alias("cited"))
     # Works are counted by author and citation count first, so the window sees one row per count.
     counts = pairs.join(cited, "work_id").groupBy("author_id", "cited").agg(F.count("*").alias("works"))

@@ -403,6 +403,20 @@ def issue_paper_rows(spark: SparkSession, root: str) -> DataFrame:
     return _pages(spark, root).issue_rows()
 
 
+def series_yearly_papers(spark: SparkSession, root: str) -> DataFrame:
+    """Per series and year: issues, distinct papers, and papers that no series announced on an earlier date.
+
+    Works on the listing rows themselves, so papers that share an inclusion index all count.
+    """
+    rows = Pages(spark, tables.load(spark, root, tables.PAGES), settings.fresh_root(spark, "page_parse")).issue_rows()
+    rows = rows.select("nid", "neid", "pid", "published", F.year("published").alias("year")).dropna()
+    first = rows.groupBy("pid").agg(F.min("published").alias("first"))
+    announced = rows.groupBy("nid", "year", "pid").agg(F.min("published").alias("published")).join(first, "pid")
+    papers = announced.groupBy("nid", "year").agg(F.count("*").alias("papers"), F.count_if(F.col("published") == F.col("first")).alias("first_announced"))
+    issues_ = rows.select("nid", "year", "neid").distinct().groupBy("nid", "year").agg(F.count("*").alias("issues"))
+    return issues_.join(papers, ["nid", "year"]).select("nid", "year", "issues", "papers", "first_announced")
+
+
 def newsletter_issues(spark: SparkSession, root: str) -> DataFrame:
     return issues(_pages(spark, root).issue_rows())
 

@@ -519,9 +519,19 @@ def staged_csv_export(spark: SparkSession, root: str, out: str | None = None) ->
     return sinks.read_csv_text(spark, out, staged.columns)
 
 
+def staged_csv_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the author staging table as gzip CSV and read the files back with the table's own types."""
+    out = out or settings.fresh_root(spark, "staged_csv_load")
+    staged = staged_authors(tables.records(spark, root, "authors"))
+    sinks.export_csv(staged, out)
+    return sinks.read_csv(spark, out, staged.schema)
+
+
 def record_audit(records: DataFrame, kind: str) -> DataFrame:
     """Counts of one entity table: records, missing ids, distinct and versioned ids, repeated rows."""
-    exact = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Equal rows have equal digests, so the nested columns needn't be shuffled.
+    content = F.sha2(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}), 256)
+    exact = records.groupBy("id", "snapshot_path", content.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_id = exact.groupBy(F.when(has_id(F.col("id")), F.col("id")).alias("_k")).agg(
         F.sum("_n").alias("_n"),
         F.sum(F.col("_n") - 1).alias("_rep"),

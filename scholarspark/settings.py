@@ -20,6 +20,8 @@ PAPER_STATS_BASE = "https://stats.example.org"
 # Ranking panels run from this year to END_YEAR, gaps filled.
 PANEL_START_YEAR = 1950
 END_YEAR = 2024
+# Folder of persisted id maps, one for each kind; without one, every job numbers its snapshot anew.
+ID_MAPS = ""
 # Dense ids are bucketed in ranges of 2^21 (works, authors) or 2^14 (institutions).
 WORK_BUCKET = 2**21
 INSTITUTION_BUCKET = 2**14
@@ -33,6 +35,7 @@ _CONF = {
     "site_base": ("scholarspark.paperSiteBase", PAPER_SITE_BASE),
     "stats_base": ("scholarspark.paperStatsBase", PAPER_STATS_BASE),
     "end_year": ("scholarspark.endYear", str(END_YEAR)),
+    "id_maps": ("scholarspark.idMaps", ID_MAPS),
 }
 
 

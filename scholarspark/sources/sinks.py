@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -25,9 +25,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort
     w.parquet(path)
 
 
-def append_bucketed(df: DataFrame, path: str, bucket_col: str = "id_group", sort_col: str = "id") -> None:
-    """Append rows to a table split into ``id_group`` folders, sorted by id inside each."""
-    write_table(df, path, [bucket_col], [sort_col], mode="append")
+def write_bucketed(df: DataFrame, path: str, bucket_col: str = "id_group", sort_col: str = "id", load: int | None = None) -> None:
+    """Write a table split into ``bucket_col`` folders, sorted by ``sort_col``.
+
+    Each task writes one range of ids, so a bucket holds few files and their
+    ranges don't overlap; rows of a very frequent id are spread over tasks.
+    With ``load``, the rows are added to those of other loads; a load that is
+    repeated replaces its own rows.
+    """
+    spread = df.repartitionByRange(F.col(bucket_col), F.col(sort_col), F.xxhash64(*df.columns))
+    write_table(spread, path if load is None else f"{path}/load={load}", [bucket_col], [sort_col])
 
 
 def json_lists(df: DataFrame) -> DataFrame:
@@ -56,6 +63,24 @@ def export_csv(df: DataFrame, path: str) -> None:
     json_lists(df).write.mode("overwrite").options(**CSV_OPTIONS).option("compression", "gzip").csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an exported CSV back with declared types; a value that doesn't fit fails the job.
+
+    Lists, maps and objects are parsed from JSON text. Empty text comes back as NULL.
+    """
+    nested = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))}
+    flat = StructType([StructField(f.name, StringType() if f.name in nested else f.dataType) for f in schema.fields])
+    # A fixed line separator keeps carriage returns inside values.
+    rows = spark.read.schema(flat).options(**CSV_OPTIONS, multiLine="true", lineSep="\n", mode="FAILFAST").csv(path)
+
+    def value(f: StructField) -> Column:
+        if f.name in nested:
+            return F.when(F.col(f.name) != "null", F.from_json(f.name, f.dataType, {"mode": "FAILFAST"})).alias(f.name)
+        return F.nullif(f.name, F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+
+    return rows.select(*[value(f) for f in schema.fields])
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read an exported CSV back with every column as text."""
     schema = ", ".join(f"`{c}` STRING" for c in columns)

@@ -1,9 +1,9 @@
 """Reading landed snapshot files: JSON lines per entity kind and the country list.
 
 Snapshot files live at ``<root>/data/<kind>/<folder>/<file>.gz``, one JSON
-record per line. Each kind is read with a declared nested schema, so column
-pruning reaches nested fields and a malformed line fails the job instead of
-silently becoming NULLs. Blank lines are skipped. The file path is kept as
+record per line. Each kind is read with a declared nested schema; a line that
+is not one JSON object, or holds a value of another type, fails the job instead
+of silently becoming NULLs. Blank lines are skipped. The file path is kept as
 ``snapshot_path``; a later folder holds a newer version of a record.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarspark.operators.versions import with_id
+
 _LOCATION = "STRUCT<source: STRUCT<id: STRING>, landing_page_url: STRING, pdf_url: STRING, is_oa: BOOLEAN, version: STRING, license: STRING>"
 _COUNTS = "counts_by_year ARRAY<STRUCT<year: INT, works_count: BIGINT, cited_by_count: BIGINT>>"
 _COMMON = f"works_count BIGINT, cited_by_count BIGINT, {_COUNTS}, updated_date STRING"
@@ -74,9 +76,20 @@ COUNTRY_DOCUMENT = "data STRUCT<countries: ARRAY<STRUCT<name: STRING, code: STRI
 
 def read_snapshot_json(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Records of one kind from ``<root>/data/<kind>/*/*.gz`` with ``snapshot_path``."""
-    df = spark.read.schema(SCHEMAS[kind]).option("mode", "FAILFAST").json(f"{root.rstrip('/')}/data/{kind}/*/*.gz")
-    path = F.regexp_extract(F.col("_metadata.file_path"), r"(data/[^/]+/[^/]+/[^/]+)$", 1)
-    return df.withColumn("snapshot_path", F.coalesce(F.nullif(path, F.lit("")), F.col("_metadata.file_path")))
+    lines = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/data/{kind}/*/*.gz")
+    path = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"(data/[^/]+/[^/]+/[^/]+)$", 1))
+    # As the only element of an array, a line can hold neither two objects nor anything behind its object.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"ARRAY<STRUCT<{SCHEMAS[kind]}>>", {"mode": "FAILFAST"})
+    objects = lines.select(parsed.alias("objects"), path.alias("snapshot_path"))
+    wrong = F.raise_error(F.concat(F.lit("not one JSON object in a line of "), F.col("snapshot_path")))
+    # A blank line gives an empty array and so no row.
+    checked = F.when((F.size("objects") == 0) | (F.size("objects") == 1) & F.get("objects", 0).isNotNull(), F.col("objects")).otherwise(wrong)
+    return objects.select(F.inline(checked), "snapshot_path")
+
+
+def identified_works(spark: SparkSession, root: str) -> DataFrame:
+    """Work records of landed files that have an id, older versions and repeats included."""
+    return with_id(read_snapshot_json(spark, root, "works"))
 
 
 def read_countries(spark: SparkSession, path: str) -> DataFrame:

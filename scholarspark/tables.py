@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ENTITY_TABLES = {
     "works": "work_records",
@@ -25,6 +26,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def records(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Snapshot records of one entity kind (``works``, ``authors``, ...)."""
-    return load(spark, root, ENTITY_TABLES[kind])
+def records(spark: SparkSession, root: str, kind: str, before: str | None = None) -> DataFrame:
+    """Snapshot records of one entity kind (``works``, ``authors``, ...).
+
+    With ``before`` (yyyy-mm-dd), only those of snapshot files that are dated and older.
+    """
+    df = load(spark, root, ENTITY_TABLES[kind])
+    if before is None:
+        return df
+    date = F.regexp_extract("snapshot_path", r"updated_date=(\d{4}-\d{2}-\d{2})", 1)
+    return df.where((date != "") & (date < before))

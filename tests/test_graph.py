@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from scholarspark.plans import graph, staging
+from scholarspark.plans import graph, impact, staging
+from scholarspark.sources import sinks
 from tests.snapshot import ent, write_snapshot
 
 def loc(source_id):
@@ -149,6 +151,82 @@ def test_staged_csv_round_trip_keeps_quotes_newlines_and_unicode(spark, data_dir
     assert a2["display_name_alternatives"] == "null" and a2["display_name"] == " padded "
 
 
+def test_staged_csv_comes_back_typed(spark, data_dir, scratch):
+    # Made-up authors with awkward text: quotes, backslashes, carriage returns, padding, empty and missing lists.
+    odd = ' a\\"b, c\r\nd\re \t'
+    authors = [
+        {"id": ent("A", 1), "display_name": odd, "display_name_alternatives": [odd, "", None], "works_count": 3, "snapshot_path": "p"},
+        {"id": ent("A", 2), "display_name": "", "display_name_alternatives": [], "snapshot_path": "p"},
+        {"id": ent("A", 3), "display_name": "null", "display_name_alternatives": None, "cited_by_count": 2**40, "snapshot_path": "p"},
+    ]
+    root = write_snapshot(spark, str(data_dir / "sf0.001"), f"{scratch}/typed", {"author_records": authors})
+    got = {r.id: r for r in staging.staged_csv_load(spark, root, f"{scratch}/files").collect()}
+    assert [(got[a["id"]].display_name, got[a["id"]].display_name_alternatives, got[a["id"]].works_count, got[a["id"]].cited_by_count) for a in authors] == [
+        (odd, [odd, "", None], 3, None), (None, [], None, None), ("null", None, None, 2**40)]
+
+
+def test_bucketed_files_hold_separate_id_ranges_and_a_repeated_load_replaces_itself(spark, scratch):
+    rows = spark.range(4000).select("id", (F.col("id") / 1000).cast("long").alias("id_group")).repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for load in (1, 2, 2):
+            sinks.write_bucketed(rows, f"{scratch}/t", load=load)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    table = spark.read.parquet(f"{scratch}/t")
+    assert table.count() == 8000
+    files = table.where("load = 2").groupBy("id_group", F.input_file_name().alias("file")).agg(F.min("id").alias("a"), F.max("id").alias("b")).orderBy("a").collect()
+    assert len(files) <= 4 + 8 and all(x.b < y.a for x, y in zip(files, files[1:]))
+
+
+def test_citation_flows_count_every_pair_of_sources(snap):
+    g, _ = snap
+    s = partial(dense, g, "sources")
+    assert {tuple(r) for r in impact.citation_flows(g).collect()} == {(s(1), s(1), 1), (s(1), s(2), 1), (s(1), s(3), 1)}
+
+
+def test_prestige_solves_its_equation(spark, scratch):
+    # Source 4 cites nobody else, source 5 is cited by nobody.
+    weights = {(1, 2): 3, (2, 1): 1, (2, 3): 1, (3, 1): 2, (1, 4): 1, (4, 4): 9, (5, 1): 1}
+    flows = spark.createDataFrame([(a, b, n) for (a, b), n in weights.items()], "citing_source long, cited_source long, citations long")
+    p = {r.source_id: r.prestige for r in impact.prestige(flows, f"{scratch}/p").collect()}
+    given = {a: sum(n for (i, j), n in weights.items() if i == a != j) for a in p}
+    for j in p:
+        got = sum(p[a] * n / given[a] for (a, b), n in weights.items() if b == j != a)
+        assert p[j] == pytest.approx(0.15 / 5 + 0.85 * (got + p[4] / 5), rel=1e-3)
+    assert impact.prestige(flows.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_countries_of_joint_works(spark, data_dir, scratch):
+    sp = "data/x/updated_date=2023-01-01/part_000.gz"
+    by = lambda author, *institutions: {"author": {"id": ent("A", author)}, "institutions": [{"id": ent("I", i)} for i in institutions]}
+    work = lambda n, *authorships: {"id": ent("W", n), "publication_year": 2000, "is_retracted": False, "authorships": list(authorships), "snapshot_path": sp}
+    root = write_snapshot(spark, str(data_dir / "sf0.001"), f"{scratch}/joint", {
+        "work_records": [work(1, by(1, 1, 2), by(2, 3)), work(2, by(1, 1), by(2, 2, 2)), work(3, by(1, 1)), {**work(4, by(1, 1, 2)), "is_retracted": True}],
+        "author_records": [{"id": ent("A", n), "snapshot_path": sp} for n in (1, 2)],
+        "institution_records": [{"id": ent("I", n), "geo": {"country_code": c}, "snapshot_path": sp} for n, c in [(1, "US"), (2, "DE"), (3, "FR"), (4, None)]],
+        "country_list": [{"code": c, "name": c} for c in ("US", "DE", "FR")],
+    })
+    assert {tuple(r) for r in impact.country_collaboration(spark, root).collect()} == {(2000, "DE", "US", 2), (2000, "DE", "FR", 1), (2000, "FR", "US", 1)}
+
+
+def test_refresh_keeps_ids_and_holds_nothing_twice(spark, data_dir, scratch):
+    old, new = "data/works/updated_date=2023-05-01/part_000.gz", "data/works/updated_date=2024-05-01/part_000.gz"
+    work = lambda n, path, *cited: {"id": ent("W", n), "referenced_works": [ent("W", c) for c in cited], "snapshot_path": path, "publication_year": 2000, "is_retracted": False}
+    root = write_snapshot(spark, str(data_dir / "sf0.001"), f"{scratch}/two", {"work_records": [work(20, old, 30, 10), work(30, old, 30), work(10, new, 20), work(20, new, 10), work(5, "undated", 5)]})
+    out = f"{scratch}/graph"
+    # 20 and 30 come first; the second load numbers 5 and 10 behind them.
+    expected = [("reference", 1, 2), ("reference", 1, 4), ("reference", 2, 2), ("reference", 3, 3), ("reference", 4, 1)]
+    assert sorted(map(tuple, graph.graph_refresh(spark, root, out).collect())) == expected
+    assert sorted(map(tuple, graph.load_edges(spark, root, out, 2).collect())) == expected
+    spark.conf.set("scholarspark.idMaps", f"{out}/id_maps")
+    try:
+        assert sorted(r.id for r in graph.work_basics(spark, root).collect()) == [1, 2, 3, 4]
+        assert {tuple(r)[:2] for r in graph.citations_outgoing(spark, root).collect()} == {e[1:] for e in expected}
+    finally:
+        spark.conf.unset("scholarspark.idMaps")
+
+
 @pytest.mark.parametrize("job", ["work_area_flags", "concept_yearly_works", "institution_paper_counts", "author_work_counts"])
 def test_numbering_only_shown_kinds_changes_nothing(spark, data_dir, monkeypatch, job):
     root = str(data_dir / "sf0.001")

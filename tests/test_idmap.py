@@ -30,13 +30,23 @@ def test_extend_keeps_old_ids_and_numbers_new_keys_ascending(spark, scratch):
     assert again == second
 
 
-def test_one_writer_per_map(spark, scratch):
+def test_of_two_runs_that_extend_a_map_at_once_one_fails(spark, scratch, monkeypatch):
     path = f"{scratch}/map"
-    fs, lock = idmap._fs(spark, f"{path}.lock")
-    fs.createNewFile(lock)
+    idmap.extend_id_map(spark, path, keys_df(spark, [1]))
+    monkeypatch.setattr(idmap, "_steps", lambda *_: 0)  # as a run sees it that began before the first step was there
     with pytest.raises(idmap.MapWriterBusy):
-        idmap.extend_id_map(spark, path, keys_df(spark, [1]))
-    fs.delete(lock, False)
+        idmap.extend_id_map(spark, path, keys_df(spark, [2]))
+    assert as_dict(idmap.read_map(spark, path)) == {1: 1}
+
+
+def test_a_run_that_breaks_off_leaves_the_map_usable(spark, scratch, monkeypatch):
+    path = f"{scratch}/map"
+    idmap.extend_id_map(spark, path, keys_df(spark, [5]))
+    with monkeypatch.context() as broken:
+        broken.setattr(idmap, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            idmap.extend_id_map(spark, path, keys_df(spark, [3]))
+    assert as_dict(idmap.extend_id_map(spark, path, keys_df(spark, [4]))) == {5: 1, 4: 2}
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])

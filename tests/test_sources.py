@@ -38,6 +38,13 @@ def test_malformed_json_fails(spark, scratch):
         snapshot.read_snapshot_json(spark, scratch, "works").collect()
 
 
+@pytest.mark.parametrize("line", ['[{"id": "x"}]', '{"id": "x"} {"id": "y"}', '{"id": "x"}, {"id": "y"}', "null", '{"id": "x"} end', '{"id": "x", "cited_by_count": "many"}'])
+def test_a_line_that_is_not_one_fitting_object_fails(spark, scratch, line):
+    write_lines(f"{scratch}/data/works/updated_date=2023-01/part_000.gz", [json.dumps({"id": "y"}), line])
+    with pytest.raises(Exception):
+        snapshot.read_snapshot_json(spark, scratch, "works").collect()
+
+
 def test_countries_document(spark, scratch):
     doc = {"data": {"countries": [{"name": "Germany", "code": "DE", "continent": {"name": "Europe"}},
                                   {"name": "Nowhere", "code": "XX", "continent": None}]}}
