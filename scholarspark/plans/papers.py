@@ -63,8 +63,8 @@ def _has_class(attrs: Column, cls: str) -> Column:
     return F.array_contains(F.split(strip(value), r"\s+"), F.lit(cls))
 
 
-def series_entries(index_pages: DataFrame) -> DataFrame:
-    """(nid, title, info) of every ``div.nitpo_antem`` entry; later entries win per nid.
+def series_rows(index_pages: DataFrame) -> DataFrame:
+    """Every ``div.nitpo_antem`` entry of each index page, in page order.
 
     An entry runs from its opening tag to the next ``div`` tag, so it may stand inside other ``div`` elements.
     """
@@ -76,12 +76,16 @@ def series_entries(index_pages: DataFrame) -> DataFrame:
     third = H.text(F.get(spans, 2))
     cut = F.instr(third, ", ")
     rows = entries.select(
-        "fetched_at", "pos",
+        "url", "fetched_at", "pos",
         strip(H.text(F.get(spans, 1))).alias("nid"),
         strip(F.substring_index(third, ",", 1)).alias("title"),
         F.when(cut > 0, strip(F.substr(third, cut + 2))).otherwise(F.lit("")).alias("info"),
     )
-    rows = rows.where(F.col("nid").isNotNull() & (F.col("nid") != F.lit("")))
+    return rows.where(F.col("nid").isNotNull() & (F.col("nid") != F.lit("")))
+
+
+def series_entries(rows: DataFrame) -> DataFrame:
+    """(nid, title, info) of every series; later entries win per nid."""
     ordered = rows.withColumn("_order", F.struct("fetched_at", "pos"))
     return latest_per_key(ordered, ["nid"], "_order", ["title", "info"]).select("nid", "title", "info")
 
@@ -210,10 +214,10 @@ def _field(entries: Column, name: str) -> Column:
 
 
 def paper_rows(meta_rows: DataFrame) -> DataFrame:
-    """One record per pid (latest fetch wins), with the author list kept for the author tables."""
+    """The record on each paper page, with its author list; pages without a pid drop out."""
     entries = F.col("_entries")
     pid = F.nullif(F.regexp_extract(F.col("url"), r"/paper/(.*)\.htm", 1), F.lit(""))
-    rows = meta_rows.withColumn("_entries", _renamed(F.col("meta"))).select(
+    return meta_rows.withColumn("_entries", _renamed(F.col("meta"))).select(
         pid.alias("pid"), F.col("url").alias("link"),
         _field(entries, "year").try_cast("double").alias("year"),
         _field(entries, "abstract").alias("abstract"),
@@ -223,6 +227,10 @@ def paper_rows(meta_rows: DataFrame) -> DataFrame:
         _field(entries, "authors").alias("authors"),
         "fetched_at",
     ).where(F.col("pid").isNotNull())
+
+
+def latest_papers(rows: DataFrame) -> DataFrame:
+    """One record per pid: the latest fetch wins."""
     return latest_per_key(rows, ["pid"], "fetched_at")
 
 
@@ -297,7 +305,7 @@ class Pages:
         return self._once(f"kind:{kind}", lambda: pages_of_kind(self.pages, kind))
 
     def series(self) -> DataFrame:
-        return self._once("series", lambda: series_entries(self.kind("index")))
+        return self._once("series", lambda: series_entries(series_rows(self.kind("index"))))
 
     def links(self) -> DataFrame:
         return self._once("links", lambda: paper_links(self.kind("listing")))
@@ -309,20 +317,26 @@ class Pages:
         return self._once("meta", lambda: page_meta(self.kind("paper"), self.stats))
 
     def papers(self) -> DataFrame:
-        return self._staged("papers", lambda: paper_rows(self.meta()))
+        return self._staged("papers", lambda: latest_papers(paper_rows(self.meta())))
 
     def names(self) -> DataFrame:
         return self._once("names", lambda: author_names(self.papers()))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "nep": self.series(),
-            "nep_issue": issues(self.issue_rows()),
-            "nep_inclusion": inclusions(self.issue_rows()),
-            "paper": self.papers().select(*PAPER_COLUMNS),
-            "author": authors(self.names()),
-            "authorship": authorships(self.names()),
-        }
+        return paper_tables(self.series(), self.issue_rows(), self.papers())
+
+
+def paper_tables(series: DataFrame, listed: DataFrame, papers: DataFrame) -> dict[str, DataFrame]:
+    """The six tables from series entries, listing rows and paper records."""
+    names = author_names(papers)
+    return {
+        "nep": series,
+        "nep_issue": issues(listed),
+        "nep_inclusion": inclusions(listed),
+        "paper": papers.select(*PAPER_COLUMNS),
+        "author": authors(names),
+        "authorship": authorships(names),
+    }
 
 
 def load_pages(spark: SparkSession, pages: DataFrame, store: TableStore, version: int | None = None) -> dict[str, DataFrame]:

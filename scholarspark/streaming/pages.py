@@ -1,21 +1,20 @@
 """Incremental page loading with Structured Streaming.
 
 Crawled pages are read as a file stream and processed in micro-batches of
-any size and order. Each batch is merged into the store with rules that do
-not depend on arrival order, so the stored paper table always equals the
-batch job run over all pages seen so far:
-
-* ``pages`` keeps, per (kind, url), the fetch with the greatest time (pages
-  without HTML are skipped, as in the batch page rule);
-* only pages of the batch that won their URL are extracted;
-* ``paper`` keeps, per pid, the row of the latest fetch; ``author`` keeps the
-  spelling of the smallest (position, pid); ``nep_inclusion`` keeps the
-  smallest (page, position, pid); the other tables take incoming rows.
-
-Every table version a batch writes is named by the batch id. A replayed
-batch finds its versions committed and skips them, and a batch never
-overwrites a version it reads. The streaming checkpoint records which
-files were consumed, so a restart resumes where the last run stopped.
+any size and order. A batch parses its own pages and adds their rows to the
+store, in a folder named by the batch id, together with a list of the fetches
+it held. It neither reads nor rewrites what earlier batches stored, so its cost
+depends on its own size alone.
+
+The six paper tables are merged when they are read: per URL, only the rows of
+its latest fetch count, and then the rules of the batch job apply. So the tables
+equal those of the batch job over all pages seen so far, whatever order these
+came in, and nothing is left of a page's earlier versions.
+
+The list of fetches is written last and makes a batch visible as a whole. A
+replayed batch finds its list and changes nothing. The streaming checkpoint
+records which files were consumed, so a restart resumes where the last run
+stopped.
 """
 
 from __future__ import annotations
@@ -26,62 +25,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scholarspark import settings, tables
 from scholarspark.plans import papers as P
-from scholarspark.sources.store import TableStore
+from scholarspark.sources.store import path_exists
 
 PAGE_SCHEMA = "kind STRING, url STRING, html STRING, fetched_at TIMESTAMP_NTZ"
 
-# Merge rule per table: (keys, ordering column or None, keep lowest).
-MERGE_RULES = {
-    "nep": (["nid"], None, False),
-    "nep_issue": (["neid"], None, False),
-    "nep_inclusion": (["ind", "neid"], "_rank", True),
-    "paper": (["pid"], "fetched_at", False),
-    "author": (["aid"], "_rank", True),
-    "authorship": (["pid", "aid"], None, False),
-}
-PUBLIC_COLUMNS = {
-    "nep": ["nid", "title", "info"],
-    "nep_issue": ["neid", "nid", "published"],
-    "nep_inclusion": ["neid", "ind", "pid"],
-    "paper": P.PAPER_COLUMNS,
-    "author": ["aid", "name"],
-    "authorship": ["pid", "aid"],
-}
-
-
-def batch_tables(spark: SparkSession, pages: DataFrame) -> dict[str, DataFrame]:
-    """The six tables of ``pages``, with the ordering columns their merge rules need."""
-    x = P.Pages(spark, pages, settings.fresh_root(spark, "page_parse"))
-    rows = x.issue_rows().where(F.col("pid").isNotNull())
-    inclusion = rows.groupBy("neid", "ind").agg(F.min(F.struct("page", "position", "pid")).alias("_rank"))
-    names = x.names().withColumn("aid", P.author_key(F.col("name")))
-    author = names.groupBy("aid").agg(F.min(F.struct("pos", "pid", "name")).alias("_rank"))
-    return {
-        "nep": x.series(),
-        "nep_issue": P.issues(x.issue_rows()),
-        "nep_inclusion": inclusion.select("neid", "ind", F.col("_rank.pid").alias("pid"), "_rank"),
-        "paper": x.papers().select(*P.PAPER_COLUMNS, "fetched_at"),
-        "author": author.select("aid", F.col("_rank.name").alias("name"), "_rank"),
-        "authorship": P.authorships(x.names()),
-    }
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: TableStore) -> None:
-    """Merge one micro-batch of pages into the store (idempotent per batch id)."""
-    with_html = batch.where(F.col("html").isNotNull()).select("kind", "url", "html", "fetched_at")
-    if with_html.isEmpty():
+# Stored rows, the kind of page that they come from, and their column with its URL.
+STORED_ROWS = {"series": ("index", "url"), "listed": ("listing", "page_url"), "papers": ("paper", "link")}
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
+    """Add one micro-batch of pages to the store (idempotent per batch id)."""
+    if path_exists(spark, f"{store}/fetches/batch={batch_id}/_SUCCESS") or batch.isEmpty():
         return
-    stored = store.upsert("pages", with_html, ["kind", "url"], prefer="fetched_at", version=batch_id)
-    winners = with_html.join(stored, ["kind", "url", "fetched_at", "html"], "left_semi")
-    for name, df in batch_tables(spark, winners).items():
-        keys, order, lowest = MERGE_RULES[name]
-        store.upsert(name, df, keys, prefer=order, lowest=lowest, version=batch_id)
+    pages = P.Pages(spark, batch)
+    parsed = {"series": P.series_rows(pages.kind("index")), "listed": pages.issue_rows(), "papers": P.paper_rows(pages.meta())}
+    # Of fetches of one URL at one time, the same one wins as in the batch job.
+    last = F.max(F.struct("fetched_at", F.xxhash64("html", "fetched_at").alias("content"))).alias("fetch")
+    parsed["fetches"] = batch.where(F.col("html").isNotNull()).groupBy("kind", "url").agg(last)
+    for name, df in parsed.items():
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{store}/{name}/batch={batch_id}")
+
+
+def read_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The six paper tables by name; none if no batch was stored yet."""
+    if not path_exists(spark, f"{store}/fetches"):
+        return {}
+    latest = spark.read.parquet(f"{store}/fetches").groupBy("kind", "url").agg(F.max(F.struct("fetch", "batch")).alias("last"))
 
+    def rows(name: str) -> DataFrame:
+        kind, url = STORED_ROWS[name]
+        current = latest.where(F.col("kind") == kind).select(F.col("url").alias(url), F.col("last.batch").alias("batch"))
+        return spark.read.parquet(f"{store}/{name}").join(current, [url, "batch"], "left_semi").drop("batch")
 
-def read_table(store: TableStore, name: str) -> DataFrame | None:
-    """A stored table without its merge-ordering columns."""
-    df = store.read(name)
-    return None if df is None else df.select(*PUBLIC_COLUMNS[name])
+    return P.paper_tables(P.series_entries(rows("series")), rows("listed"), P.latest_papers(rows("papers")))
 
 
 def start_page_stream(
@@ -93,13 +69,12 @@ def start_page_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from Parquet page files under ``source`` into the store at ``store_root``."""
-    store = TableStore(spark, store_root)
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
         reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, store))
+        .writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, store_root))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -112,7 +87,7 @@ def load_incrementally(spark: SparkSession, source: str, store_root: str, checkp
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    paper = read_table(TableStore(spark, store_root), "paper")
+    paper = read_tables(spark, store_root).get("paper")
     if paper is None:
         return spark.createDataFrame([], "pid STRING, link STRING, year DOUBLE, abstract STRING, title STRING, institution STRING, keywords STRING")
     return paper

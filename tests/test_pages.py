@@ -152,7 +152,7 @@ def test_long_unquoted_value_and_similar_tag_names(spark):
 def test_entries_inside_a_wrapper(spark):
     page = '<div id="main">' + INDEX + "</div>"
     pages = spark.createDataFrame([("u", 1, page)], "url string, fetched_at int, page string").select("url", "fetched_at", H.clean(F.col("page")).alias("page"))
-    assert {r.nid for r in P.series_entries(pages).collect()} == {"nep-abc", "nep-xyz"}
+    assert {r.nid for r in P.series_entries(P.series_rows(pages)).collect()} == {"nep-abc", "nep-xyz"}
 
 
 @pytest.mark.parametrize("body, href", [

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from scholarspark.plans import papers as P
-from scholarspark.sources.store import TableStore
 from scholarspark.streaming import pages as S
 
 
 def table(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_stream_with_restart_equals_batch(spark, data_dir, scratch):
@@ -30,14 +31,29 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch):
 
 def test_replayed_and_empty_batches_change_nothing(spark, data_dir, scratch):
     pages = spark.read.parquet(str(data_dir / "sf0.001" / "fetched_pages.parquet"))
-    store = TableStore(spark, scratch)
-    S.apply_batch(spark, pages, 0, store)
-    before = {n: table(S.read_table(store, n)) for n in S.PUBLIC_COLUMNS}
-    S.apply_batch(spark, pages, 0, store)
-    S.apply_batch(spark, pages.limit(0), 1, store)
-    S.apply_batch(spark, pages, 2, store)
-    after = {n: table(S.read_table(store, n)) for n in S.PUBLIC_COLUMNS}
-    assert before == after
-    batch = P.Pages(spark, pages).tables()
-    assert after["paper"] == table(batch["paper"])
-    assert after["author"] == table(batch["author"].select("aid", "name"))
+    stored = lambda: {name: table(df) for name, df in S.read_tables(spark, scratch).items()}
+    S.apply_batch(spark, pages, 0, scratch)
+    before = stored()
+    S.apply_batch(spark, pages, 0, scratch)
+    S.apply_batch(spark, pages.limit(0), 1, scratch)
+    S.apply_batch(spark, pages, 2, scratch)
+    assert stored() == before == {name: table(df) for name, df in P.Pages(spark, pages).tables().items()}
+
+
+def test_nothing_is_left_of_a_page_that_was_fetched_again(spark, scratch):
+    # Made-up listing and paper pages: the later fetches name other papers and authors; two fetches share a time.
+    at = lambda day: dt.datetime(2024, 1, day)
+    listing = lambda *pids: "".join(f'<a href="/paper/{p}.htm">x</a>' for p in pids)
+    paper = lambda author: f'<meta name="citation_title" content="T"><meta name="citation_authors" content="{author}">'
+    url = "https://papers.example.org/scripts/search.pf?neplist=nepx2024-01-05"
+    fetches = [
+        ("listing", url, listing("s/a", "s/b"), at(1)), ("listing", url, listing("s/c"), at(2)),
+        ("paper", "https://papers.example.org/paper/s/c.htm", paper("Doe, Jo"), at(1)), ("paper", "https://papers.example.org/paper/s/c.htm", paper("Roe, Al"), at(3)),
+        ("paper", "https://papers.example.org/paper/s/c.htm", paper("Poe, Ed"), at(3)),
+    ]
+    whole = {name: table(df) for name, df in P.Pages(spark, spark.createDataFrame(fetches, S.PAGE_SCHEMA)).tables().items()}
+    assert whole["nep_inclusion"] == [("nepx-2024-01-05", 0, "s/c")] and len(whole["author"]) == 1
+    for name, order in {"forward": fetches, "backward": fetches[::-1]}.items():
+        for number, fetch in enumerate(order):
+            S.apply_batch(spark, spark.createDataFrame([fetch], S.PAGE_SCHEMA), number, f"{scratch}/{name}")
+        assert {n: table(df) for n, df in S.read_tables(spark, f"{scratch}/{name}").items()} == whole
