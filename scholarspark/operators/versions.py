@@ -20,12 +20,14 @@ def latest_per_key(
     keys: Sequence[str],
     order: str,
     columns: Sequence[str] | None = None,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Rows that tie on ``order`` should be repeats of each other; if they
-    are not, the tie is broken by a hash of the row, so the choice is the
-    same on every run. Runs as an aggregation with map-side partial
+    Rows that tie on ``order`` are told apart by the columns ``ties``, the
+    greatest value first and NULL last. Rows that still tie should be repeats
+    of each other; if they are not, a hash of the row decides, so the choice
+    is the same on every run. Runs as an aggregation with map-side partial
     aggregation, so a key with many versions never gathers its rows in one
     task before reduction.
     """
@@ -34,7 +36,7 @@ def latest_per_key(
     if order not in rest:
         rest.append(order)
     row = F.struct(*[F.col(c) for c in rest])
-    picked = F.max_by(row, F.struct(F.col(order), F.xxhash64(*[F.col(c) for c in rest]))).alias("_r")
+    picked = F.max_by(row, F.struct(order, *ties, F.xxhash64(*[F.col(c) for c in rest]))).alias("_r")
     return df.select(*keys, *rest).groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 

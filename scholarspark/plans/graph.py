@@ -235,7 +235,8 @@ class Graph:
         def build():
             w = with_id(self.records("works")).where((F.col("is_retracted") == F.lit(False)) & F.col("publication_year").isNotNull())
             cols = ["id", "doi", "title", "publication_year", "cited_by_count", "type", "snapshot_path"]
-            latest = latest_per_key(w.select(*cols), ["id"], "snapshot_path").drop("snapshot_path")
+            ties = ["cited_by_count", "publication_year", "title", "doi", "type"]
+            latest = latest_per_key(w.select(*cols), ["id"], "snapshot_path", ties=ties).drop("snapshot_path")
             return self._stored("valid_works", self.own_ids(latest, "id", "works"))
 
         return self._once("valid_works", build)

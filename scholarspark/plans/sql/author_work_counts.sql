@@ -25,7 +25,7 @@ auth as (
   )
 ), counted as (
   select *, count(distinct author_id) over (partition by work_id) as author_count,
-    count(distinct coalesce(institution_id, ' null')) over (partition by work_id, author_id) as inst_count
+    count(distinct coalesce(institution_id, '(none)')) over (partition by work_id, author_id) as inst_count
   from auth
 ), abw as (
   select w.id as work_id, i.id as institution_id, a.id as author_id, cast(d.inst_count as integer) as inst_count,

@@ -64,7 +64,8 @@ work_sources as (
 valid as (
   select m.id, v.doi, v.title, v.publication_year, v.cited_by_count, v.type from (
     select * from work_records where id is not null and id <> '' and is_retracted = false and publication_year is not null
-    qualify row_number() over (partition by id order by snapshot_path desc) = 1
+    qualify row_number() over (partition by id order by snapshot_path desc, cited_by_count desc nulls last,
+      publication_year desc nulls last, title desc nulls last, doi desc nulls last, type desc nulls last) = 1
   ) v join works_map m on m.key = case when starts_with(v.id, 'https://scholar.test/') then try_cast(substr(v.id, 23) as bigint) end
 ),
 best as (

@@ -239,3 +239,18 @@ def test_numbering_only_shown_kinds_changes_nothing(spark, data_dir, monkeypatch
 
     monkeypatch.setattr(graph, "Graph", AllNumbered)
     assert sorted(map(tuple, getattr(graph, job)(spark, root).collect())) == partial_rows
+
+
+def test_versions_of_one_file_are_told_apart_by_their_content(spark, data_dir, scratch):
+    def version(n, **kw):
+        return {"id": ent("W", n), "snapshot_path": "data/works/updated_date=2023-01-01/part_000.gz", "is_retracted": False, "publication_year": 2000, **kw}
+
+    works = [
+        version(1, cited_by_count=3, title="a"), version(1, cited_by_count=9, title="b"), version(1, title="c"),
+        version(2, title="Zebra"), version(2, title="\u00e9clair"), version(2, title="apple"),
+        version(3, publication_year=1999, title="z"), version(3, title="a"),
+        version(4, title="same", doi="10/a"), version(4, title="same"), version(4, doi="10/b"),
+    ]
+    root = write_snapshot(spark, str(data_dir / "sf0.001"), scratch, {"work_records": works})
+    rows = {r["id"]: (r["cited_by_count"], r["publication_year"], r["title"], r["doi"]) for r in graph.work_basics(spark, root).collect()}
+    assert rows == {1: (9, 2000, "b", None), 2: (None, 2000, "\u00e9clair", None), 3: (None, 2000, "a", None), 4: (None, 2000, "same", "10/a")}
