@@ -30,6 +30,9 @@ ROUNDS = 4
 PAIRS_PER_ROUND = 4096
 LEAST_COUNT = 16
 _CACHED_WORDS = 700_000
+# Byte-level vocabularies write each byte as one visible character: itself, or else the next one from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 _BLOCK = "part int, block int, n_tokens long, base int, keys array<long>, sizes array<int>, rules binary, lengths binary, symbols binary"
 
 
@@ -41,6 +44,9 @@ class _WordIds(dict):
         self.size = self.tokenizer.get_vocab_size()
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.model = self.tokenizer.model
+        samples = ["a", "the", "stra\u00dfe", "\u00e0\u00ed\u00f1", "unbelievably"]
+        self.direct = all([t.id for t in self.model.tokenize(_letters(x.encode()))] == self.tokenizer.encode(x, add_special_tokens=False).ids for x in samples)
 
     def split(self, text: str | None) -> list[bytes]:
         """Words of a text, in lower case if the vocabulary doesn't tell case apart."""
@@ -60,13 +66,32 @@ class _WordIds(dict):
             self[word] = self[stem] + self[word[len(stem) :]]
 
     def _encode(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
+        rest = []
+        for word in words:
+            # Normalizing and splitting leave a word of plain letters as it is, so the merges alone decide.
+            letters = _letters(word) if self.direct else None
+            if letters is None:
+                rest.append(word)
+            else:
+                ids = [t.id for t in self.model.tokenize(letters)]
+                self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for at in range(0, len(rest), 10_000):
+            part = rest[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
                 ids = found.ids
                 self[word] = struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _letters(word: bytes) -> str | None:
+    """A word as byte-level vocabularies write it, if it holds only lower-case letters without separate accents."""
+    if word.isalpha() and word.islower():
+        return word.decode()
+    text = word.decode()
+    if text.isalpha() and max(text) < "\u0300" and text == text.lower():
+        return word.decode("latin-1").translate(_BYTE_CHARS)
+    return None
+
+
 @functools.lru_cache(1)
 def _word_ids(vocabulary: str) -> _WordIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
