@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import struct
 
 import numpy as np
@@ -33,6 +34,8 @@ _CACHED_WORDS = 700_000
 # Byte-level vocabularies write each byte as one visible character: itself, or else the next one from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
+# Punctuation that no token joins to a letter before it; an apostrophe can be ('s, 'll), and special tokens end in ">".
+_MARKS = string.punctuation.translate({ord("'"): None, ord(">"): None}).encode()
 _BLOCK = "part int, block int, n_tokens long, base int, keys array<long>, sizes array<int>, rules binary, lengths binary, symbols binary"
 
 
@@ -45,8 +48,8 @@ class _WordIds(dict):
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.model = self.tokenizer.model
-        samples = ["a", "the", "stra\u00dfe", "\u00e0\u00ed\u00f1", "unbelievably"]
-        self.direct = all([t.id for t in self.model.tokenize(_letters(x.encode()))] == self.tokenizer.encode(x, add_special_tokens=False).ids for x in samples)
+        samples = ["a", "the", "\u00c9t\u00e9", "stra\u00dfe", "\u00e0\u00ed\u00f1", "unbelievably"]
+        self.direct = all([t.id for t in self.model.tokenize(self._letters(x.encode()))] == self.tokenizer.encode(x, add_special_tokens=False).ids for x in samples)
 
     def split(self, text: str | None) -> list[bytes]:
         """Words of a text, in lower case if the vocabulary doesn't tell case apart."""
@@ -55,21 +58,38 @@ class _WordIds(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Make sure that all ``words`` are known."""
-        if len(self) + len(words - self.keys()) > _CACHED_WORDS:
+        new = [word for word in words if word not in self]
+        if len(self) + len(new) > _CACHED_WORDS:
             self.clear()
-        new = words - self.keys()
-        # A full stop or comma behind a letter is a token of its own, so most words with one need no call.
-        marked = {word: word.rstrip(b".,") for word in new if word[-1] in b".,"}
-        marked = {word: stem for word, stem in marked.items() if stem[-1:].isalpha()}
-        self._encode([*((new - marked.keys() | {*marked.values()} | {word[len(stem) :] for word, stem in marked.items()}) - self.keys())])
-        for word, stem in marked.items():
-            self[word] = self[stem] + self[word[len(stem) :]]
+            new = [*words]
+        # Marks behind a letter are tokens of their own, so a word is its letters' ids and those of its few possible tails.
+        marked, whole = [], set()
+        for word in new:
+            stem = word.rstrip(_MARKS)
+            if len(stem) < len(word) and stem and (stem[-1:].isalpha() or stem[-1] > 127 and stem.decode()[-1].isalpha()):
+                tail = word[len(stem) :]
+                marked.append((word, stem, tail))
+                whole.update((stem, tail))
+            else:
+                whole.add(word)
+        self._encode([word for word in whole if word not in self])
+        for word, stem, tail in marked:
+            self[word] = self[stem] + self[tail]
+
+    def _letters(self, word: bytes) -> str | None:
+        """A word as byte-level vocabularies write it, if it holds only letters without separate accents."""
+        if word.isalpha():
+            return word.decode()
+        text = word.decode()
+        if text.isalpha() and max(text) < "\u0300" and "\u0130" not in text:
+            return (text.lower() if self.ignores_case else text).encode().decode("latin-1").translate(_BYTE_CHARS)
+        return None
 
     def _encode(self, words: list[bytes]) -> None:
         rest = []
         for word in words:
-            # Normalizing and splitting leave a word of plain letters as it is, so the merges alone decide.
-            letters = _letters(word) if self.direct else None
+            # Normalizing and splitting leave a word of plain letters in one piece, so the merges alone decide.
+            letters = self._letters(word) if self.direct else None
             if letters is None:
                 rest.append(word)
             else:
@@ -82,16 +102,6 @@ class _WordIds(dict):
                 self[word] = struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _letters(word: bytes) -> str | None:
-    """A word as byte-level vocabularies write it, if it holds only lower-case letters without separate accents."""
-    if word.isalpha() and word.islower():
-        return word.decode()
-    text = word.decode()
-    if text.isalpha() and max(text) < "\u0300" and text == text.lower():
-        return word.decode("latin-1").translate(_BYTE_CHARS)
-    return None
-
-
 @functools.lru_cache(1)
 def _word_ids(vocabulary: str) -> _WordIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
