@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 4096
+# Candidate blocks that one task compares with a query block.
+BLOCKS_PER_GROUP = 4
 SEGMENTS = (4, 16)
 _PAIRS = 1 << 17
 
@@ -120,24 +122,35 @@ def top_k(vectors: DataFrame, queries: DataFrame, *, k: int = 5, key: str = "vec
     """
     finite = lambda df: df.select(key, vector).where(F.col(key).isNotNull() & is_finite(vector))
     asked, n = _blocks(finite(queries), key, vector, QUERY_BLOCK, "q")
-    searched, _ = _blocks(finite(vectors), key, vector, CANDIDATE_BLOCK, "c")
-    pairs = searched.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(asked, "q")
+    searched, m = _blocks(finite(vectors), key, vector, CANDIDATE_BLOCK, "c")
+    # Each query block meets the candidates in groups of a fixed size, so no task gets all of them, however few queries there are.
+    groups = math.ceil(m / BLOCKS_PER_GROUP)
+    tasks = min(n * groups, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    searched = searched.withColumn("group", F.col("c") % groups).withColumn("q", every(n)).repartition(tasks, "q", "group")
+    pairs = searched.join(asked.withColumn("group", every(groups)).repartition(tasks, "q", "group"), ["q", "group"])
 
     def search(batches):
-        best: dict[int, TopK] = {}
+        def result(found):
+            return pa.RecordBatch.from_arrays([pa.array(found.queries.keys[found.query]), pa.array(found.key), pa.array(found.score.astype(np.int64))], names=["query_id", key, "score"])
+
+        best, last = None, None  # of one query block at a time, so memory doesn't grow with their number
         for batch in batches:
             for r in range(batch.num_rows):
                 number = batch.column("q")[r].as_py()
                 get = lambda name: batch.column(name)[r].values
                 vec = [get("q_vectors"), get("c_vectors")]
                 width = max(1, *(int(v.value_lengths().to_numpy(zero_copy_only=False).max(initial=0)) for v in vec))
-                if number not in best or best[number].queries.vectors.shape[1] < width:
+                if number != last and best:
+                    yield result(best)
+                if number != last or best.queries.vectors.shape[1] < width:
                     block = Block(get("q_keys").to_numpy(), _matrix(vec[0], width, scale))
-                    best.setdefault(number, TopK(block, k)).queries = block
-                width = best[number].queries.vectors.shape[1]
-                best[number].add(Block(get("c_keys").to_numpy(), _matrix(vec[1], width, scale)))
-        for found in best.values():
-            yield pa.RecordBatch.from_arrays([pa.array(found.queries.keys[found.query]), pa.array(found.key), pa.array(found.score.astype(np.int64))], names=["query_id", key, "score"])
+                    if number != last:
+                        best, last = TopK(block, k), number
+                    best.queries = block
+                best.add(Block(get("c_keys").to_numpy(), _matrix(vec[1], best.queries.vectors.shape[1], scale)))
+        if best:
+            yield result(best)
 
     found = pairs.select("q", "q_keys", "q_vectors", "c_keys", "c_vectors").mapInArrow(search, f"query_id long, `{key}` long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))

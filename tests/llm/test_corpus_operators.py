@@ -198,7 +198,10 @@ def test_shards_are_even_whole_and_split_hot_groups(spark, empty):
     assert shards.assign_shards(empty, shards=8).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [2048, 5])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", block)
+    monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", 8 * block)
     draw = np.random.default_rng(7)
     vectors = [v.tolist() for v in draw.normal(0, 0.2, (400, 10)).round(1)]
     rows = [*enumerate(vectors), (900, None), (901, [None] * 10), (902, [float("nan")] * 10), (903, []), (904, vectors[3]), (905, vectors[3][:4])]
