@@ -89,18 +89,20 @@ class TopK:
             self._keep(row, other.keys[col], np.einsum("ij,ij->i", q.vectors[row], other.vectors[col]))
             bound[row, col] = -np.inf
         floor = self._floor() - 0.5  # scores are whole numbers; half a unit covers rounding in the bounds
-        rows, cols = np.nonzero((bound >= floor[:, None]) & (bound > -np.inf))
-        found = []
-        for at in range(0, len(rows), _PAIRS):
-            row, col = rows[at : at + _PAIRS], cols[at : at + _PAIRS]
-            for level in range(1, len(SEGMENTS)):
-                may = np.einsum("ij,ij->i", q.levels[level][row], other.levels[level][col]) >= floor[row]
-                row, col = row[may], col[may]
-            score = np.einsum("ij,ij->i", q.vectors[row], other.vectors[col])
-            good = score >= floor[row]
-            found.append((row[good], other.keys[col[good]], score[good]))
-        if found:
-            self._keep(*(np.concatenate(x) for x in zip(*found)))
+        row, col = np.nonzero((bound >= floor[:, None]) & (bound > -np.inf))
+        for level in range(1, len(SEGMENTS)):
+            may = _products(q.levels[level], other.levels[level], row, col) >= floor[row]
+            row, col = row[may], col[may]
+        score = _products(q.vectors, other.vectors, row, col)
+        good = score >= floor[row]
+        self._keep(row[good], other.keys[col[good]], score[good])
+
+
+def _products(a: np.ndarray, b: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs a[row], b[col]; where many pairs of the two blocks are left, all at once is cheaper."""
+    if len(row) * 50 > len(a) * len(b):
+        return (a @ b.T)[row, col]
+    return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", a[row[at : at + _PAIRS]], b[col[at : at + _PAIRS]]) for at in range(0, len(row), _PAIRS))])
 
 
 def _blocks(vectors: DataFrame, key: str, vector: str, size: int, name: str) -> tuple[DataFrame, int]:
