@@ -47,14 +47,23 @@ class _WordIds(dict):
         self.size = self.tokenizer.get_vocab_size()
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         samples = ["a", "the", "\u00c9t\u00e9", "stra\u00dfe", "\u00e0\u00ed\u00f1", "unbelievably"]
         self.direct = all([t.id for t in self.model.tokenize(self._letters(x.encode()))] == self.tokenizer.encode(x, add_special_tokens=False).ids for x in samples)
 
     def split(self, text: str | None) -> list[bytes]:
-        """Words of a text, in lower case if the vocabulary doesn't tell case apart."""
+        """Words of a text, in lower case if the vocabulary doesn't tell case apart.
+
+        Names of added tokens, such as special ones, count only as they are written, so words with one keep their case.
+        """
         data = (text or "").encode()
-        return (data.lower() if self.ignores_case else data).split()
+        if not self.ignores_case:
+            return data.split()
+        low = data.lower()
+        if any(name in low for name in self.added):
+            return [word if any(name in word.lower() for name in self.added) else word.lower() for word in data.split()]
+        return low.split()
 
     def learn(self, words: set[bytes]) -> None:
         """Make sure that all ``words`` are known."""

@@ -124,6 +124,17 @@ def test_token_files_give_every_document_back(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_names_of_special_tokens_count_only_as_written():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    library, words = Tokenizer.from_str(vocabulary), token_files._WordIds(vocabulary)
+    # Made-up texts with the name of a special token in several cases.
+    for text in ("see <|EndOfText|> here", "See <|endoftext|> HERE", "A<|ENDOFTEXT|>B, <|endoftext|><|StartOfText|>.", "\u00c9<|EndOfText|>\u00c9 Plain"):
+        split = words.split(text)
+        words.learn(set(split))
+        assert np.frombuffer(b"".join(words[w] for w in split), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_pair_grammar_round_trip():
     for ids in ([], [5], [5, 5, 5, 5, 5] * 40, [1, 2, 3, 9] * 50 + [2, 3] * 9):
         ids = np.array(ids, np.uint32)
