@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from scholarspark.llm.arrow_text import Words, sequence_hashes, slices
+from scholarspark.llm.components import saved
 
 _PACKED = "bucket int, docs binary, sizes binary, places binary, hashes binary"
-_MARKS = "bucket int, keys binary, words binary"
+_MARKS = "bucket int, docs binary, words binary"
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
@@ -49,6 +50,16 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values.astype(np.uint64), prepend=np.uint64(0))
 
 
+def _pack_docs(docs: np.ndarray) -> bytes:
+    """Keys and text hashes of documents; the hashes are nearly always zero and compress to nothing."""
+    return _pack(_steps(docs[0]), 8) + _pack(docs[1], 8)
+
+
+def _unpack_docs(data: bytes) -> np.ndarray:
+    half = len(data) // 2
+    return np.stack([np.cumsum(_unpack(data[:half], 8)), _unpack(data[half:], 8)]).view(np.int64)
+
+
 def _firsts(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For every entry the first one, in ``order``, with the same hash; ``order`` must sort the hashes."""
     new = np.ones(len(order), bool)
@@ -59,10 +70,10 @@ def _firsts(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """Rolling runs of ``length`` words of a batch of documents, sorted by key, that stay inside one document."""
+    """Rolling runs of ``length`` words of a batch of documents, in their order, that stay inside one document."""
 
-    def __init__(self, keys: np.ndarray, column: pa.Array, length: int):
-        self.keys = keys
+    def __init__(self, docs: np.ndarray, column: pa.Array, length: int):
+        self.docs = docs
         self.words = Words(column)
         self.first = self.words.first
         self.hashes = sequence_hashes(self.words.hashes(), length)
@@ -71,16 +82,16 @@ class _Runs:
         self.at = np.flatnonzero(np.arange(len(self.hashes)) <= room)
 
     def places(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Document key and word number of the words ``at``."""
+        """Document and word number of the words ``at``."""
         doc = np.searchsorted(self.first, at, side="right") - 1
-        return self.keys[doc], at - self.first[doc]
+        return self.docs[:, doc], at - self.first[doc]
 
     def packed(self, at: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
         """One row for each bucket of hashes, with the places of its entries."""
         h = self.hashes[at]
         bucket, rest = (h % np.uint64(buckets)).astype(np.int64), h // np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
-        docs, sizes = _pack(_steps(self.keys.view(np.uint64)), 8), _pack(np.diff(self.first), 4)
+        docs, sizes = _pack_docs(self.docs), _pack(np.diff(self.first), 4)
         groups = list(_groups(bucket[order]))
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([int(bucket[order[a]]) for a, _ in groups], pa.int32()),
@@ -98,50 +109,51 @@ def _groups(values: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip([0, *edges.tolist()], [*edges.tolist(), len(values)])
 
 
-def _settled(key: np.ndarray, word: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _settled(doc: np.ndarray, word: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Marks that a task has settled alone travel in one row without hashes."""
-    n = int(len(key) > 0)
+    n = int(len(word) > 0)
     return pa.RecordBatch.from_pydict({
-        "bucket": pa.array([int(key[0]) % buckets] if n else [], pa.int32()),
-        "docs": pa.array([_pack(_steps(key.view(np.uint64)), 8)] * n, pa.binary()),
+        "bucket": pa.array([int(doc[0, 0]) % buckets] if n else [], pa.int32()),
+        "docs": pa.array([_pack_docs(doc)] * n, pa.binary()),
         "sizes": pa.array([None] * n, pa.binary()),
         "places": pa.array([_pack(word, 4)] * n, pa.binary()),
         "hashes": pa.array([None] * n, pa.binary()),
     })
 
 
-def _keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed, 8)).view(np.int64)
+def _changes(docs: np.ndarray) -> np.ndarray:
+    """Whether each document but the first differs from the one before it."""
+    return (docs[:, 1:] != docs[:, :-1]).any(axis=0)
 
 
 def _compare(packed: DataFrame, buckets: int, width: int, choose) -> DataFrame:
-    """Bring equal hashes together; ``choose(hash, key, word)`` says which entries to mark in their documents."""
+    """Bring equal hashes together; ``choose(hash, doc, word)`` says which entries to mark in their documents."""
 
     def run(batches):
-        keys, words, hashes, marks = [], [], [], [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
+        found, words, hashes, marks = [], [], [], [(np.zeros((2, 0), np.int64), np.zeros(0, np.uint32))]
         for batch in batches:
             for row in batch.to_pylist():
-                docs = _keys(row["docs"])
+                docs = _unpack_docs(row["docs"])
                 if row["hashes"] is None:
                     marks.append((docs, _unpack(row["places"], 4).astype(np.uint32)))
                     continue
                 first = np.concatenate([[0], np.cumsum(_unpack(row["sizes"], 4).astype(np.int64))])
                 at = np.cumsum(_unpack(row["places"], 4).astype(np.int64))
                 doc = np.searchsorted(first, at, side="right") - 1
-                keys.append(docs[doc])
+                found.append(docs[:, doc])
                 words.append((at - first[doc]).astype(np.uint32))
                 hashes.append(_unpack(row["hashes"], width))
-        if keys:
-            key, word = np.concatenate(keys), np.concatenate(words)
-            marked = choose(np.concatenate(hashes), key, word)
-            marks.append((key[marked], word[marked]))
-        key, word = (np.concatenate(x) for x in zip(*marks))
-        bucket = key % buckets
-        order = np.lexsort((word, key, bucket))
-        key, word, groups = key[order], word[order], list(_groups(bucket[order]))
+        if found:
+            doc, word = np.concatenate(found, axis=1), np.concatenate(words)
+            marked = choose(np.concatenate(hashes), doc, word)
+            marks.append((doc[:, marked], word[marked]))
+        doc, word = (np.concatenate(x, axis=-1) for x in zip(*marks))
+        bucket = doc[0] % buckets
+        order = np.lexsort((word, doc[1], doc[0], bucket))
+        doc, word, groups = doc[:, order], word[order], list(_groups(bucket[order]))
         yield pa.RecordBatch.from_pydict({
-            "bucket": pa.array([int(key[a]) % buckets for a, _ in groups], pa.int32()),
-            "keys": pa.array([_pack(_steps(key[a:b].view(np.uint64)), 8) for a, b in groups], pa.binary()),
+            "bucket": pa.array([int(doc[0, a]) % buckets for a, _ in groups], pa.int32()),
+            "docs": pa.array([_pack_docs(doc[:, a:b]) for a, b in groups], pa.binary()),
             "words": pa.array([_pack(word[a:b], 4) for a, b in groups], pa.binary()),
         })
 
@@ -158,18 +170,32 @@ def _with_marks(docs: DataFrame, key: str, marks: DataFrame, buckets: int) -> Da
         rows = [row for batch in batches for row in batch.to_pylist()]
         if not rows:
             return
-        key, word = np.concatenate([_keys(r["keys"]) for r in rows]), np.concatenate([_unpack(r["words"], 4) for r in rows]).astype(np.int64)
-        order = np.lexsort((word, key))
-        key, word = key[order], word[order]
-        begins = np.ones(len(key), bool)
-        begins[1:] = (key[1:] != key[:-1]) | (word[1:] > word[:-1] + 1)
+        doc, word = np.concatenate([_unpack_docs(r["docs"]) for r in rows], axis=1), np.concatenate([_unpack(r["words"], 4) for r in rows]).astype(np.int64)
+        order = np.lexsort((word, doc[1], doc[0]))
+        doc, word = doc[:, order], word[order]
+        begins = np.ones(len(word), bool)
+        begins[1:] = _changes(doc) | (word[1:] > word[:-1] + 1)
         first = np.flatnonzero(begins)
-        bounds = np.stack([word[first], word[np.append(first[1:], len(key)) - 1]], axis=1).astype("<u4")
-        groups = list(_groups(key[first]))
-        yield pa.RecordBatch.from_pydict({"__key": pa.array([int(key[first[a]]) for a, _ in groups], pa.int64()), "__runs": pa.array([bounds[a:b].tobytes() for a, b in groups], pa.binary())})
+        bounds = np.stack([word[first], word[np.append(first[1:], len(word)) - 1]], axis=1).astype("<u4")
+        doc = doc[:, first]
+        groups = list(_groups(np.cumsum(np.append(False, _changes(doc)))))
+        yield pa.RecordBatch.from_pydict({
+            "__key": pa.array([int(doc[0, a]) for a, _ in groups], pa.int64()), "__hash": pa.array([int(doc[1, a]) for a, _ in groups], pa.int64()),
+            "__runs": pa.array([bounds[a:b].tobytes() for a, b in groups], pa.binary())})
+
+    gathered = marks.repartitionById(buckets, "bucket").mapInArrow(run, "__key long, __hash long, __runs binary")
+    return docs.join(gathered, (F.col(key).cast("long") == F.col("__key")) & (F.col("__twin") == F.col("__hash")), "left").drop("__key", "__hash")
+
 
-    gathered = marks.repartitionById(buckets, "bucket").mapInArrow(run, "__key long, __runs binary")
-    return docs.join(gathered, F.col(key).cast("long") == F.col("__key"), "left").drop("__key")
+def _with_twins(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` with a last column ``__twin``: the text's hash where a key stands for different texts, else 0."""
+    hashed = F.xxhash64(text)
+    shared = docs.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias("__key")).agg(F.min(hashed).alias("a"), F.max(hashed).alias("b"))
+    shared = saved(shared.where("a < b").select("__key"))
+    if shared.isEmpty():  # the usual case, which needs no join
+        return docs.withColumn("__twin", F.lit(0).cast("long"))
+    joined = docs.join(shared, F.col(key).cast("long") == F.col("__key"), "left")
+    return joined.withColumn("__twin", F.when(F.col("__key").isNotNull(), hashed).otherwise(0)).drop("__key")
 
 
 def _runs(packed: bytes) -> np.ndarray:
@@ -177,11 +203,11 @@ def _runs(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, "<u4").reshape(-1, 2).T.astype(np.int64)
 
 
-def _by_key(part: pa.RecordBatch, key: str) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The rows in the order of their keys, and the keys."""
-    keys = part.column(key).cast(pa.int64()).to_numpy()
-    order = np.argsort(keys, kind="stable")
-    return (part if (order[1:] > order[:-1]).all() else part.take(pa.array(order))), keys[order]
+def _in_order(part: pa.RecordBatch, key: str) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows in the order of their keys and text hashes, and these two."""
+    docs = np.stack([part.column(name).cast(pa.int64()).to_numpy() for name in (key, "__twin")])
+    order = np.lexsort((docs[1], docs[0]))
+    return (part if (order[1:] > order[:-1]).all() else part.take(pa.array(order))), docs[:, order]
 
 
 def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
@@ -190,8 +216,8 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
 
     def probe(batches):
         for part in slices(batches):
-            part, keys = _by_key(part, "key")
-            runs = _Runs(keys, part.column("text"), block)
+            part, ordered = _in_order(part, "key")
+            runs = _Runs(ordered, part.column("text"), block)
             at = runs.at
             if not len(at):
                 continue
@@ -203,7 +229,7 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
             yield _settled(*runs.places(at[again]), buckets)
             yield runs.packed(at[chosen], buckets, width)
 
-    def choose(h, key, word):
+    def choose(h, doc, word):
         order = np.argsort(h, kind="stable")
         ordered, fixed = h[order], word[order] % block == 0
         edges = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
@@ -211,7 +237,7 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         hit = np.repeat((sizes > 1) & (np.add.reduceat(fixed.astype(np.int64), edges) > 0), sizes)
         return order[hit]
 
-    return _compare(docs.select("key", "text").mapInArrow(probe, _PACKED), buckets, width, choose)
+    return _compare(docs.mapInArrow(probe, _PACKED), buckets, width, choose)
 
 
 def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int, buckets: int) -> DataFrame:
@@ -220,8 +246,8 @@ def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int
 
     def probe(batches):
         for part in slices((b.filter(pc.is_valid(b.column("__runs"))) for b in batches), text):
-            part, keys = _by_key(part, key)
-            runs = _Runs(keys, part.column(text), window)
+            part, ordered = _in_order(part, key)
+            runs = _Runs(ordered, part.column(text), window)
             near = np.zeros(len(runs.words.starts) + 1, np.int64)
             for first, packed in zip(runs.first, part.column("__runs").to_pylist()):
                 a, b = _runs(packed) + first
@@ -231,14 +257,14 @@ def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int
             if not len(at):
                 continue
             first = _firsts(runs.hashes[at], np.argsort(runs.hashes[at], kind="stable"))
-            key_at, word_at = runs.places(at)
-            later = (key_at != key_at[first]) | (word_at != word_at[first])
-            yield _settled(key_at[later], word_at[later], buckets)
+            doc, word = runs.places(at)
+            later = (doc != doc[:, first]).any(axis=0) | (word != word[first])
+            yield _settled(doc[:, later], word[later], buckets)
             yield runs.packed(at[first == np.arange(len(at))], buckets, width)
 
-    def choose(h, key, word):
-        first = _firsts(h, np.lexsort((word, key, h)))
-        return np.flatnonzero((key != key[first]) | (word != word[first]))
+    def choose(h, doc, word):
+        first = _firsts(h, np.lexsort((word, doc[1], doc[0], h)))
+        return np.flatnonzero((doc != doc[:, first]).any(axis=0) | (word != word[first]))
 
     return _compare(docs.mapInArrow(probe, _PACKED), buckets, width, choose)
 
@@ -250,17 +276,21 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     passage always stays. All rows and columns are returned, with ``n_words``
     and ``n_removed`` (long) added or replaced. The white space behind a cut
     word goes with it; a text without repeats, a null text among them, is
-    returned as it is. ``key`` is an integer column; rows that share a key count
-    as one document, so repeated rows lose nothing to each other, and rows
-    without a key are returned unchanged. ``window`` must be even.
+    returned as it is. ``key`` is an integer column; rows that share a key and
+    the text count as one document, so repeated rows lose nothing to each other.
+    Different texts under one key are documents of their own, in a fixed order.
+    Rows without a key are returned unchanged. ``window`` must be even.
     """
     block = window // 2
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = docs.drop("n_words", "n_removed")
-    narrow = kept.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
+    schema = StructType([*kept.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    assert isinstance(schema[text].dataType, StringType)
+    at_text = kept.columns.index(text)
+    kept = _with_twins(kept, key, text)
+    narrow = kept.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), "__twin").where("key is not null")
     hits = _with_marks(kept, key, _block_hits(narrow, block, buckets), buckets)
     joined = _with_marks(kept, key, _later_windows(hits, key, text, window, block, buckets), buckets)
-    at_text = kept.columns.index(text)
 
     def cut(batches):
         for part in slices(batches, text):
@@ -284,11 +314,9 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                         if not gone[a]:
                             keep.append(body[starts[a] - words.rows[r] : starts[b] - words.rows[r]])
                     texts[r] = b"".join(keep).decode()
-            columns = part.columns[:-1]
+            columns = part.columns[:-2]
             if texts is not None:
                 columns[at_text] = pa.array(texts, columns[at_text].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64)), pa.array(removed)], names=[*part.schema.names[:-1], "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64)), pa.array(removed)], names=[*part.schema.names[:-2], "n_words", "n_removed"])
 
-    schema = StructType([*kept.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    assert isinstance(schema[text].dataType, StringType)
     return joined.mapInArrow(cut, schema)

@@ -67,6 +67,13 @@ def test_rows_with_one_key_lose_nothing_to_each_other(spark, texts):
     assert {r.text for r in substring.remove_repeats(twice).collect()} == {texts[0]}
 
 
+def test_different_texts_under_one_key_are_documents_of_their_own(spark):
+    passage, long = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("shared", 30), ("own", 200)))
+    rows = [(1, f"first {passage}"), (2, f"{long} {passage}"), (2, "only five words of text"), (2, f"{passage} end"), (2, f"{passage} end")]
+    got = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(r.text.strip() for r in substring.remove_repeats(got).collect()) == sorted([rows[0][1], long, rows[2][1], "end", "end"])
+
+
 def test_simhash_groups(docs, texts, empty):
     def fingerprint(text):
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
