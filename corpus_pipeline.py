@@ -22,14 +22,24 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies: that with the smallest id, or any if none has an id.
+
+    Different texts under one id are documents of their own; of rows with one id and text, a single one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
+    marked = docs.withColumn("row", row)
+    groups = simhash.near_duplicates(marked, key="row", shingle=3)
+    return marked.join(groups.where("row = component_id").select("row"), "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur earlier; a document of nothing else goes."""
-    cut = substring.remove_repeats(docs, window=20).where("n_removed = 0 or n_removed < n_words")
+    """Documents without the passages that occur earlier; a document of nothing else goes.
+
+    Documents without an id come after all others, in the order of their texts' hashes.
+    """
+    half = F.lit(1 << 62)
+    place = F.coalesce(F.col("doc_id").cast("long"), half + F.pmod(F.xxhash64("text"), half))
+    cut = substring.remove_repeats(docs.withColumn("place", place), key="place", window=20).where("n_removed = 0 or n_removed < n_words")
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

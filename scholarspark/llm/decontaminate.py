@@ -138,6 +138,11 @@ def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[object,
         yield block
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; options as for ``find_leaks``."""
-    return docs.join(find_leaks(docs, benchmark, key=key, **options).select(key).distinct(), key, "left_anti")
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; options as for ``find_leaks``.
+
+    Rows are told apart by key and text, so keys may be null or repeated.
+    """
+    marked = docs.withColumn("__row", F.xxhash64(key, text))
+    leaks = find_leaks(marked, benchmark, key="__row", text=text, **options).select("__row").distinct()
+    return marked.join(leaks, "__row", "left_anti").drop("__row")
