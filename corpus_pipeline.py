@@ -16,8 +16,14 @@ from scholarspark.tables import load
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; null texts and texts without a letter go."""
-    found = language.identify(docs, language.train(docs))
+    """Documents in a known language; null texts and texts without a letter go.
+
+    Without any label to learn a language from, all texts with a letter stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -34,3 +34,8 @@ def test_documents_without_an_id_lose_repeats_and_leaks(spark, table, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     kept = corpus_pipeline.without_benchmark(spark, corpus_pipeline.without_repeats(spark, docs, scratch), scratch)
     assert sorted(r.text.strip() for r in kept.collect()) == sorted([passage, own, prose(9)])
+
+
+def test_texts_with_letters_stay_without_language_labels(spark, table):
+    rows = [(1, "plain words", None), (2, "12 .. !", None), (3, None, None), (4, "", None), (5, "\u6f22\u5b57", None)]
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, table(rows), "").collect()} == {1, 5}
