@@ -4,11 +4,13 @@ An item may differ from the passage in a document by a budget of k edits. Cut
 into k + 1 pieces, at least one piece must then occur unchanged, wherever the
 edits fall. One pass over a text finds all pieces of all items; around each
 hit, Myers' bit-parallel algorithm computes the exact edit distance between the
-item and the best matching passage.
+item and the best matching passage. Short items must occur unchanged, as whole
+words, so that they aren't found inside other words by chance.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from scholarspark.llm.arrow_text import slices
 
 BLOCK_CHARS = 4_000_000
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese characters: no space parts their words.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalized(text: str | None) -> str:
@@ -54,11 +58,18 @@ def best_distance(item: str, passage: str) -> int:
     return best
 
 
+def word_border(text: str, at: int) -> bool:
+    """Whether a word can begin or end before the character ``at``."""
+    around = text[max(0, at - 1) : at + 1]
+    return not 0 < at < len(text) or not around.isalnum() or _UNSPACED.search(around) is not None
+
+
 class ItemFinder:
     """Finds the items of one bounded block in a text."""
 
-    def __init__(self, items: list[tuple[object, str]], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+    def __init__(self, items: list[tuple[object, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(key, text, int(len(text) * error_rate) if len(text) >= min_chars else 0) for key, text in items]
         self.search = ahocorasick.Automaton()
         of_piece = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
@@ -76,6 +87,10 @@ class ItemFinder:
                 begins[number].add(end + 1 - length - at)
         for number, found in begins.items():
             key, item, budget = self.items[number]
+            if len(item) < self.min_chars:
+                if any(word_border(text, at) and word_border(text, at + len(item)) for at in found):
+                    yield key, 0
+                continue
             if item in text:
                 yield key, 0
                 continue
@@ -96,9 +111,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", te
     """(``key``, ``item_key``, ``distance``) for each benchmark item in each document.
 
     Case and white space don't count. ``error_rate`` times the item's length is
-    its edit budget. Items of fewer than ``min_chars`` characters, null and
-    empty ones among them, name nothing specific and take no part; null texts
-    match nothing. The benchmark is taken in blocks of bounded size, so it may
+    its edit budget. Items of fewer than ``min_chars`` characters must occur
+    without an edit, with a word border on both sides. Null and empty items
+    take no part; null texts match nothing. The benchmark is taken in blocks of bounded size, so it may
     be large; every block is searched in all documents.
     """
     spark = docs.sparkSession
@@ -109,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", te
 
     def search(items):
         def run(batches):
-            finder = ItemFinder(items, error_rate)
+            finder = ItemFinder(items, error_rate, min_chars)
             for part in slices(batches, text):
                 rows = [(row, *hit) for row, x in enumerate(part.column(text).to_pylist()) if x for hit in finder.find(normalized(x))]
                 yield pa.RecordBatch.from_arrays(
@@ -118,16 +133,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", te
         return narrow.mapInArrow(run, schema)
 
     items_arrow = benchmark.select(item_key).limit(0).toArrow().schema.field(0).type
-    for block in _blocks(benchmark.select(item_key, item_text), min_chars):
+    for block in _blocks(benchmark.select(item_key, item_text)):
         found = found.unionByName(search(block))
     return found
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[object, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for key, text in benchmark.distinct().toLocalIterator():
         item = normalized(text)
-        if len(item) < min_chars:
+        if not item:
             continue
         if block and size + len(item) > BLOCK_CHARS:
             yield block

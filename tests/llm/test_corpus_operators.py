@@ -161,6 +161,14 @@ def test_benchmark_leaks_within_the_edit_budget(spark, empty):
     assert decontaminate.find_leaks(empty, benchmark).count() == decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Made-up questions.
+    benchmark = spark.createDataFrame([(1, "Who is Ada?"), (2, "art of war"), (3, "\u6771\u4eac\u306f")], "item_id long, text string")
+    texts = ["so: who  is ADA? She", "who is Adam?", "part of war", "art of wars, art of war.", "art of warts", "\u4eca\u6771\u4eac\u306f\u6674", "who was Ada?"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 1, 0), (3, 2, 0), (5, 3, 0)}
+
+
 def test_edit_distance_equals_dynamic_programming():
     draw = random.Random(2)
     for _ in range(500):
