@@ -2,8 +2,8 @@
 
 Documents are tokenized in the order of their keys and written in blocks. In
 each block, the most frequent pairs of neighbouring ids are replaced by new
-ids, and the most frequent pairs of the result again, a few times over (Re-Pair
-grammar compression). A block stores its rules and how many ids each new id
+ids, and the most frequent pairs of the result again, until none is frequent
+(Re-Pair grammar compression). A block stores its rules and how many ids each new id
 stands for, so the place of any document, or of any id, follows from a running
 sum, and only the symbols wanted are expanded.
 
@@ -27,7 +27,6 @@ from tokenizers import Tokenizer
 
 from scholarspark.llm.arrow_text import slices
 
-ROUNDS = 4
 PAIRS_PER_ROUND = 4096
 LEAST_COUNT = 16
 _CACHED_WORDS = 700_000
@@ -120,7 +119,7 @@ def _word_ids(vocabulary: str) -> _WordIds:
 def compress(ids: np.ndarray, base: int, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules (pairs) and lengths of the new ids, which count from ``base``; no rule holds an ``end_id``."""
     symbols, rules, lengths = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         ordered = np.sort(pairs[(symbols[:-1] != end_id) & (symbols[1:] != end_id)])
         edges = np.concatenate([np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
@@ -198,6 +197,10 @@ class Block:
         self.ends = np.cumsum(span(self.symbols, self.base, np.frombuffer(row["lengths"], "<u4")))
         self.first = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
 
+    def documents(self) -> list[np.ndarray]:
+        """Ids of all documents, each with its end id."""
+        return np.split(expand(self.symbols, self.base, self.rules), self.first[1:-1])
+
     def document(self, number: int) -> np.ndarray:
         """Ids of the document at place ``number``, its end id included."""
         a, b = np.searchsorted(self.ends, self.first[number : number + 2], side="right")
@@ -217,9 +220,9 @@ def read(spark: SparkSession, folder: str, *, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                block, n = Block(row), len(row["keys"])
+                block = Block(row)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["keys"], pa.int64()), pa.array(block.first[:-1] + row["begin"]), pa.array(np.diff(block.first)),
-                    pa.array([block.document(d).astype("<u4").tobytes() for d in range(n)], pa.binary())], names=[key, "start", "n_tokens", "ids"])
+                    pa.array([ids.astype("<u4").tobytes() for ids in block.documents()], pa.binary())], names=[key, "start", "n_tokens", "ids"])
 
     return blocks.join(starts, ["part", "block"]).mapInArrow(run, f"`{key}` long, start long, n_tokens long, ids binary")

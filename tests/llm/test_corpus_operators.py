@@ -150,6 +150,17 @@ def test_pair_grammar_round_trip():
         assert token_files.span(symbols, 10, lengths).sum() == len(ids)
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    passage = np.random.default_rng(3).permutation(1000).astype(np.uint32)
+    ids = np.tile(np.append(passage, 1000).astype(np.uint32), 20)
+    symbols, rules, lengths = token_files.compress(ids, 1001, 1000)
+    assert len(symbols) == 40 and lengths.max() == 1000
+    assert token_files.expand(symbols, 1001, rules).tolist() == ids.tolist()
+    row = {"base": 1001, "rules": rules.astype("<u4").tobytes(), "lengths": lengths.astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes(), "sizes": [1001] * 20}
+    block = token_files.Block(row)
+    assert all(block.document(d).tolist() == ids[:1001].tolist() == whole.tolist() for d, whole in enumerate(block.documents()))
+
+
 def test_benchmark_leaks_within_the_edit_budget(spark, empty):
     item = "what is the capital of the invented country in this test question"
     # Made-up leak: two letters changed, upper case, other white space.
