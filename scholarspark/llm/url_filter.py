@@ -21,12 +21,15 @@ GRAM = 4
 
 # Made-up examples of unwanted sites and pages (label 1) ...
 BLOCKED = """
-casino-royal.test/slots casino-online.test/play win-casino.test/bonus best-casino-win.test/en/1 mega-jackpot-win.test/spin
-free-spins.test/casino bets-live.test/odds free-bets-now.test/en/7 sport-bets.test/bonus bets365-free.test/
-cheap-meds.test/pills buy-pills.test/order cheap-pills-shop.test/en/4 diet-pills.test/buy pills-online.test/cheap
-adult-videos.test/watch adult-cams.test/live xxx-adult.test/en/9 adult-dating.test/x hot-adult-x.test/video
-spam-links.test/farm link-farm.test/spam seo-spam-farm.test/en/3 spam-mail.test/send content-farm.test/spam
-ads-server.test/click ads-tracker.test/pixel track-ads.test/en/2 click-track.test/ads popup-ads.test/track
+casino-royal.test/slots casino-online.test/play vegas-casino.test/bonus grand-casino.test/en/1 mega-jackpot-win.test/spin
+free-spins.test/casino bets-live.test/odds poker-bets.test/en/7 sport-bets.test/bonus bets365.test/
+cheap-meds.test/pills buy-pills.test/order pills-shop.test/en/4 diet-pills.test/buy pills-online.test/discount
+adult-videos.test/watch adult-cams.test/live xxx-videos.test/en/9 adult-dating.test/x hot-adult.test/video
+spam-links.test/seo link-farm.test/links seo-spam.test/en/3 spam-mail.test/send content-farm.test/articles
+ads-server.test/click ads-network.test/pixel banner-ads.test/en/2 click-track.test/pixel popup-ads.test/show
+casino.test poker-room.test roulette-casino.test bets.test top-bets.test bingo-bonus.test
+pills.test generic-pills.test pharmacy-sale.test adult.test adult-chat.test adult-shop.test
+spam.test bulk-spam.test link-spam.test article-farm.test ads.test mobile-ads.test ads-exchange.test user-track.test
 malware-crack.test/download free-crack.test/keygen phishing-login.test/verify payday-loans.test/fast free-loans.test/apply
 """.split()
 # ... and of ordinary ones (label 0).
@@ -38,13 +41,22 @@ m.music.test/en/505 art.test/es/12 www.theatre.test/en/31 another.test/en/128 th
 blog.letters.test/fr/8 stories.test/de/442 www.there.test/en/95 others.test/en/1024 m.station.test/en/256
 nation.test/en/73 blog.inner.test/de/19 engineering.test/en/340 www.reading.test/en/11 teaching.test/fr/620
 a.test b.test/ c.test/en/ bad-weather.test/de/ examples.test/de/1 www.a-to-z.test/fr/ x.test/index.html
+blog.weather.test/en/5 m.theatre.test/de/8 www.another.test/es/6 m.brother.test/en/21 www.father.test/fr/3 gathering.test/en/9
+motion.test/de/2 www.question.test/en/14 possible.test/en/7 m.month.test/es/4 north.test/en/18 blog.earth.test/fr/16
 m.shore.test/en/42 the-daily.test/en/33 forest.test/en/500 www.table.test/es/86 open-data.test/datasets
 """.split()
 
 
+# Paths that say nothing of a site: every host has them, so that its name must decide.
+PLAIN_PATHS = ["", "/", "/en/1", "/de/1.html", "/fr/1/", "/es/1"]
+
+
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in examples as (``url``, ``label``)."""
-    rows = [(f"https://{u}", 1.0) for u in BLOCKED] + [(f"https://{u}", 0.0) for u in ALLOWED] + [("", 0.0)]
+    """The built-in examples as (``url``, ``label``), and their hosts with plain paths."""
+    rows = [("", 0.0)] * len(ALLOWED)  # no URL at all says nothing against a page
+    for examples, label in ((BLOCKED, 1.0), (ALLOWED, 0.0)):
+        rows += [(f"https://{u}", label) for u in examples]
+        rows += [(f"https://{u.partition('/')[0]}{path}", label) for u in examples for path in PLAIN_PATHS]
     return spark.createDataFrame(rows, "url string, label double")
 
 

@@ -263,3 +263,11 @@ def test_url_rules_and_scores(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge(pages, weights, rules).collect()} == urls
     new = spark.createDataFrame([("https://the-casino-bets.test/slots",), ("https://blog.lectures.test/en/12",)], "url string")
     assert [r.verdict for r in url_filter.judge(new, weights, []).orderBy(F.desc("url")).collect()] == ["block", "allow"]
+
+
+def test_unwanted_hosts_that_are_no_examples_are_caught(spark):
+    names = ["casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x"]
+    assert not [u for u in url_filter.BLOCKED if any(name in u for name in names)]
+    pages = spark.createDataFrame([(f"https://{name}.test/en/33.html",) for name in names], "url string")
+    judged = url_filter.judge(pages, url_filter.train(url_filter.labelled_urls(spark)), [])
+    assert {r.verdict for r in judged.collect()} == {"block"}
