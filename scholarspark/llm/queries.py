@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm import byte_bpe, decontaminate, language, nearest, quality, shards, simhash, substring, token_files, url_filter
+from scholarspark.llm import byte_bpe, decontaminate, exact_dedup, language, nearest, quality, resample, shards, simhash, substring, token_files, url_filter, whitening
 from scholarspark.settings import fresh_root
 from scholarspark.tables import load
 
@@ -86,3 +86,21 @@ def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
         vocabulary = f.read()
     token_files.write(load(spark, root, "documents"), folder, vocabulary, end_id=1)
     return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors on their eight strongest principal axes, each scaled to variance 1."""
+    found = whitening.whiten(load(spark, root, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of those with its text, and their number."""
+    docs = load(spark, root, "documents").select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    found = exact_dedup.duplicate_groups(docs, columns=["doc_id", "text_sha256"])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight towards the benchmark's word distribution, and the twentieth drawn by it."""
+    return resample.resample(load(spark, root, "documents"), load(spark, root, "benchmark"), percent=5, min_words=20).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
