@@ -52,7 +52,8 @@ def duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         # A new group's number and a row's place are given in the write, so every later read sees the same ones.
         groups = cut.groupBy("group", "left", "digit").count().where("count > 1").select("group", "left", "digit", F.monotonically_increasing_id().alias("next"))
         groups.write.parquet(f"{root}/groups/{number}")
-        split = cut.join(spark.read.parquet(f"{root}/groups/{number}"), ["group", "left", "digit"], "left")
+        # A merge join at every size: a broadcast would fit small tables alone, and Spark splits large groups in this one.
+        split = cut.join(spark.read.parquet(f"{root}/groups/{number}").hint("merge"), ["group", "left", "digit"], "left")
         goes_on = F.col("next").isNotNull() & (F.col("left") > width)
         split.select(
             "key", "row", F.col("next").alias("group"), (F.col("left") - width).alias("left"), F.when(goes_on, F.col("rest")).alias("rest"),
