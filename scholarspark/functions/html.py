@@ -12,8 +12,8 @@ jobs stay inside whole-stage code generation and tolerate malformed markup:
 * XML entities and decimal or hexadecimal character references are decoded
   in one pass (``&amp;#233;`` becomes ``&#233;``, not ``é``).
 
-Nested elements of the same name inside an extracted element are not
-supported.
+Elements may be nested to any depth: where one ends is found by a fold over the
+tags that keeps a stack of those still open.
 
 Common subexpressions are not shared inside lambda functions, so a value
 used more than once there is bound once with :func:`let`.
@@ -86,10 +86,59 @@ def hrefs(html: Column) -> Column:
     return F.transform(tags(html, "a"), lambda t: decode_entities(attr_of(attributes(t), "href")))
 
 
-def element_texts(html: Column, name: str) -> Column:
-    """Inner markup of every ``<name>`` element in order; self-closing ones give ''."""
-    pattern = rf"(?is)<{name}{NAME_END}{TAG_BODY}(?:(?<=/)>|>(.*?)</{name}\s*>)"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
+def elements(html: Column, name: str) -> Column:
+    """``array<struct<tag, inner>>`` of every ``<name>`` element in document order, nested ones included.
+
+    ``inner`` is all markup up to the element's own end tag, or to the end of the
+    page if it has none; self-closing elements give ''.
+    """
+    pattern = F.lit(rf"(?is)</?{name}{NAME_END}{TAG_BODY}>")
+    parts = F.struct(F.regexp_extract_all(html, pattern, 0).alias("tags"), F.split(html, pattern, -1).alias("between"))
+    pair = lambda start, stop: F.array(F.struct(start.alias("start"), stop.alias("stop")))
+
+    def step(state: Column, tag: Column) -> Column:
+        open_, done = state["open"], state["done"]
+        pushed = F.struct(F.concat(open_, F.array(tag["at"])).alias("open"), done.alias("done"))
+        empty = F.struct(open_.alias("open"), F.concat(done, pair(tag["at"], tag["at"])).alias("done"))
+        popped = F.struct(F.slice(open_, F.lit(1), F.size(open_) - 1).alias("open"), F.concat(done, pair(F.element_at(open_, -1), tag["at"])).alias("done"))
+        return F.when(tag["closes"], F.when(F.size(open_) > 0, popped).otherwise(state)).when(tag["empty"], empty).otherwise(pushed)
+
+    def found(p: Column) -> Column:
+        marks = F.transform(p["tags"], lambda t, i: F.struct(i.alias("at"), t.startswith("</").alias("closes"), t.endswith("/>").alias("empty")))
+        nothing = F.struct(F.array().cast("array<int>").alias("open"), F.array().cast("array<struct<start: int, stop: int>>").alias("done"))
+        unclosed = lambda state: F.concat(state["done"], F.transform(state["open"], lambda i: F.struct(i.alias("start"), F.size(p["tags"]).alias("stop"))))
+        return F.transform(F.array_sort(F.aggregate(marks, nothing, step, unclosed)), lambda e: F.struct(F.get(p["tags"], e["start"]).alias("tag"), inner(p, e).alias("inner")))
+
+    def inner(p: Column, e: Column) -> Column:
+        length = e["stop"] - e["start"]
+        texts, tags_ = F.slice(p["between"], e["start"] + 2, length), F.slice(p["tags"], e["start"] + 2, F.greatest(length - 1, F.lit(0)))
+        return F.array_join(F.zip_with(texts, tags_, lambda text_, tag: F.concat(text_, F.coalesce(tag, F.lit("")))), "")
+
+    return let(parts, found)
+
+
+_ANY_TAG = rf"(?s)</?[a-zA-Z][^\s/>]*+{TAG_BODY}>"
+# Elements that have no content and no end tag.
+VOID_ELEMENTS = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
+
+
+def open_elements(markup: Column) -> Column:
+    """``array<struct<name, tag>>`` of the elements still open where ``markup`` ends, outermost first.
+
+    An end tag closes the innermost open element of its name and all inside it; one without such an element is ignored.
+    """
+    named = F.transform(
+        F.regexp_extract_all(markup, F.lit(_ANY_TAG), 0),
+        lambda t: F.struct(F.lower(F.regexp_extract(t, r"^</?([^\s/>]+)", 1)).alias("name"), t.alias("tag")),
+    )
+    lasting = F.filter(named, lambda t: ~t["name"].isin(VOID_ELEMENTS) & (t["tag"].startswith("</") | ~t["tag"].endswith("/>")))
+
+    def step(open_: Column, t: Column) -> Column:
+        from_end = F.array_position(F.reverse(F.transform(open_, lambda o: o["name"])), t["name"]).cast("int")
+        closed = let(from_end, lambda n: F.when(n > 0, F.slice(open_, F.lit(1), F.size(open_) - n)).otherwise(open_))
+        return F.when(t["tag"].startswith("</"), closed).otherwise(F.concat(open_, F.array(t)))
+
+    return F.aggregate(lasting, F.array().cast("array<struct<name: string, tag: string>>"), step)
 
 
 def text(markup: Column) -> Column:

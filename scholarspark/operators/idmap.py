@@ -5,6 +5,9 @@ A map is a table ``(key BIGINT, id BIGINT)``. Distinct keys are numbered
 never stored. Extending a map keeps every existing id and numbers only the
 unseen keys, ascending, after the map's largest id.
 
+A stored map is split by key range, so an extension reads only the files of
+ranges that hold a key of its own.
+
 Numbering avoids a global single-task ``row_number``: keys are grouped into
 fixed-width key ranges, each range is counted, a running sum over that small
 count table gives each range its offset, and a ``row_number`` inside each
@@ -15,11 +18,11 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions.ids import entity_key, has_prefix
+from scholarspark.sources.files import NameTaken, names, publish
 
 # Keys are numbered inside fixed-width key ranges; a range never holds more
 # distinct keys than its width, so every per-range task is bounded. Range
@@ -27,6 +30,8 @@ from scholarspark.functions.ids import entity_key, has_prefix
 # space with very many ranges needs no single task over all of them.
 RANGE_WIDTH = 1 << 20
 RANGES_PER_GROUP = 1 << 12
+# Keys of one folder of a stored map: up to some hundred MB.
+STORED_RANGE = 1 << 24
 
 
 def entity_keys(df: DataFrame, prefix: str, id_col: str = "id") -> DataFrame:
@@ -87,7 +92,8 @@ class IdMapMissError(RuntimeError):
 
 
 def check_audit(audit_row, column: str, strict: bool, warn: bool = False) -> None:
-    misses = audit_row["rows"] - audit_row["mapped"]
+    """Fail (``strict``) or warn if a value of ``column`` didn't map. A NULL refers to nothing and so is no miss."""
+    misses = audit_row["rows"] - audit_row["mapped"] - audit_row["null_keys"]
     if misses and strict:
         raise IdMapMissError(f"{misses} of {audit_row['rows']} values of {column} did not map")
     if misses and warn:
@@ -98,32 +104,41 @@ def check_audit(audit_row, column: str, strict: bool, warn: bool = False) -> Non
 
 def _steps(spark: SparkSession, map_path: str) -> int:
     """How many extensions the map at ``map_path`` has had."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(map_path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sum(s.getPath().getName().startswith("step=") for s in fs.listStatus(folder)) if fs.exists(folder) else 0
+    return sum(n.startswith("step=") for n in names(spark, map_path))
 
 
 def _publish(spark: SparkSession, written: str, final: str) -> None:
-    """Give a written folder its final name in one move, unless that name is taken."""
-    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    plain = spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
-    target = fs.Path(final)
-    context = fs.FileContext.getFileContext(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:
-        context.rename(fs.Path(written), target, plain)
-    except Py4JJavaError as error:
-        if "FileAlreadyExists" in str(error.java_exception):
-            raise MapWriterBusy(f"{final} was written by another run in the meantime") from error
-        raise
+        publish(spark, written, final)
+    except NameTaken as error:
+        raise MapWriterBusy(str(error)) from error
 
 
 class MapWriterBusy(RuntimeError):
     """Another run extended the map at the same time."""
 
 
-def read_map(spark: SparkSession, map_path: str) -> DataFrame:
-    """A persisted map as (``key``, ``id``)."""
-    return spark.read.parquet(map_path).select("key", "id")
+def read_map(spark: SparkSession, map_path: str, keys: DataFrame | None = None) -> DataFrame:
+    """A persisted map as (``key``, ``id``); with ``keys``, only the files whose key range holds one of them."""
+    stored = spark.read.schema("key BIGINT, id BIGINT, step INT, key_range BIGINT").parquet(map_path)
+    if keys is not None:
+        # One value for 16 million possible keys: a short list, however many keys there are.
+        wanted = [r[0] for r in keys.select(_stored_range()).distinct().collect()]
+        stored = stored.where(F.col("key_range").isin(wanted))
+    return stored.select("key", "id")
+
+
+def _stored_range():
+    return F.floor(F.col("key") / F.lit(STORED_RANGE)).cast("bigint").alias("key_range")
+
+
+def _largest_id(spark: SparkSession, map_path: str, steps: int) -> int:
+    """Ids rise from step to step, so the last step that has any holds the largest."""
+    for step in reversed(range(steps)):
+        top = spark.read.schema("id BIGINT").parquet(f"{map_path}/step={step:06d}").agg(F.max("id")).first()[0]
+        if top is not None:
+            return int(top)
+    return 0
 
 
 def extend_id_map(spark: SparkSession, map_path: str, keys: DataFrame) -> DataFrame:
@@ -132,15 +147,17 @@ def extend_id_map(spark: SparkSession, map_path: str, keys: DataFrame) -> DataFr
     Existing ids never change. New keys are numbered ascending after the
     map's largest id. Each extension is written aside and then moved into the
     map as its next step, so a run that breaks off leaves the map as it was,
-    and of two runs that extend it at once, one fails and can be repeated.
+    and of two runs that extend it at once, one fails and can be repeated. If
+    all keys are known, the map gets no new step.
     """
     steps, top = _steps(spark, map_path), 0
     unseen = keys.select("key").distinct()
     if steps:
-        current = read_map(spark, map_path)
-        top = current.agg(F.max("id")).first()[0] or 0
-        unseen = unseen.join(current.select("key"), "key", "left_anti")
+        top = _largest_id(spark, map_path, steps)
+        unseen = unseen.join(read_map(spark, map_path, unseen).select("key"), "key", "left_anti")
     aside = f"{map_path}/_new-{uuid.uuid4().hex}"
-    number_keys(unseen, base=int(top)).write.option("compression", "zstd").parquet(aside)
-    _publish(spark, aside, f"{map_path}/step={steps:06d}")
+    new = number_keys(unseen, base=top).withColumn("key_range", _stored_range())
+    new.repartition("key_range").sortWithinPartitions("key_range", "key").write.partitionBy("key_range").option("compression", "zstd").parquet(aside)
+    if not steps or any("=" in n for n in names(spark, aside)):
+        _publish(spark, aside, f"{map_path}/step={steps:06d}")
     return read_map(spark, map_path)

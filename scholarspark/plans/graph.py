@@ -38,6 +38,8 @@ from scholarspark.plans import rankings, staging
 from scholarspark.sources import sinks
 
 MAP_KINDS = ["works", "authors", "sources", "institutions", "concepts"]
+# Kinds whose maps are too large to broadcast. A run clusters them by key once, so that its many joins don't shuffle them.
+LARGE_KINDS = ["works", "authors"]
 W = settings.WORK_BUCKET
 I = settings.INSTITUTION_BUCKET
 
@@ -78,18 +80,23 @@ class Graph:
     def records(self, kind: str) -> DataFrame:
         return tables.records(self.spark, self.root, kind, self.before)
 
-    def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` written once under this run's folder and read back (lineage cut)."""
+    def _path(self, name: str) -> str:
         if self._map_root is None:
             self._map_root = settings.fresh_root(self.spark, "graph_run")
-        path = f"{self._map_root}/{name}"
+        return f"{self._map_root}/{name}"
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once under this run's folder and read back (lineage cut)."""
+        path = self._path(name)
         sinks.write_table(df, path)
         return self.spark.read.parquet(path)
 
     def map(self, kind: str) -> DataFrame:
         if kind not in self._maps:
             keys = idmap.entity_keys(self.records(kind), self.prefix)
-            if kind in self._numbered:
+            if kind in self._numbered and kind in LARGE_KINDS:
+                self._maps[kind] = sinks.write_clustered(idmap.number_keys(keys), self._path(f"id_maps/{kind}"), "key")
+            elif kind in self._numbered:
                 self._maps[kind] = self._stored(f"id_maps/{kind}", idmap.number_keys(keys))
             else:
                 self._maps[kind] = keys.select("key", F.col("key").alias("id"))
@@ -420,7 +427,7 @@ def check_required_ids(g: Graph, strict: bool = True) -> None:
     """
     for kind in MAP_KINDS:
         ids = with_id(g.records(kind))
-        row = ids.agg(F.count("id").alias("rows"), F.count(entity_key(F.col("id"), g.prefix)).alias("mapped")).first()
+        row = ids.agg(F.count("id").alias("rows"), F.count(entity_key(F.col("id"), g.prefix)).alias("mapped"), F.lit(0).alias("null_keys")).first()
         idmap.check_audit(row, f"{kind}.id", strict)
 
 
@@ -499,6 +506,8 @@ def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None
     concurrently, as independent Spark jobs.
     """
     maps = persist_id_maps(spark, root, f"{out}/id_maps", writers)
+    run = settings.fresh_root(spark, "graph_run")
+    maps |= {kind: sinks.write_clustered(maps[kind], f"{run}/id_maps/{kind}", "key") for kind in LARGE_KINDS}
     g = Graph(spark, root, maps, end_year)
     check_required_ids(g, strict)
     counts = []
@@ -555,15 +564,16 @@ def entity_id_maps(spark: SparkSession, root: str, map_root: str | None = None)
     return out
 
 
-def id_map_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def id_map_audit(spark: SparkSession, root: str, strict: bool = False, required: Collection[str] = ("authorship_institution", "location_source", "reference")) -> DataFrame:
     """References of work records that map to an id, by column.
 
-    Author references that don't map raise a warning. With ``strict``, any other that doesn't map fails the job.
+    With ``strict``, a value of a ``required`` column that doesn't map fails the job.
+    Values of other columns that don't map, such as authors, raise a warning. NULLs are no misses.
     """
     audit = saved_table(spark, "id_map_audit", Graph(spark, root, numbered=False).id_map_audit())
     for row in audit.collect():
-        author = row["column_name"] == "authorship_author"
-        idmap.check_audit(row, row["column_name"], strict and not author, warn=author)
+        needed = row["column_name"] in required
+        idmap.check_audit(row, row["column_name"], strict and needed, warn=not needed)
     return audit
 
 
@@ -761,10 +771,19 @@ def concept_flags(rollup: DataFrame, concept_ids: list[int]) -> DataFrame:
     return rollup.groupBy("id").agg(*cells)
 
 
+# Columns that a matrix of flags may have.
+MOST_FLAGS = 1000
+
+
 def work_concept_flags(spark: SparkSession, root: str, concept_ids: list[int] | None = None) -> DataFrame:
-    """Concept flags of each work; by default over the root (level 0) concepts."""
+    """Concept flags of each work; by default over the root (level 0) concepts.
+
+    Every concept is a column, so more than ``MOST_FLAGS`` of them fail the job.
+    """
     g = Graph(spark, root)
     if concept_ids is None:
         roots = g.to_dense(g.latest_concepts().where(F.col("level") == 0).select("id"), "id", "concepts")
-        concept_ids = sorted(r["id"] for r in roots.collect())
+        concept_ids = sorted(r["id"] for r in roots.limit(MOST_FLAGS + 1).collect())
+    if len(concept_ids) > MOST_FLAGS:
+        raise ValueError(f"more than {MOST_FLAGS} concepts: name those that are needed")
     return concept_flags(g.work_concept_rollup(), concept_ids)

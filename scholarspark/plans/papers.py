@@ -54,25 +54,17 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- index, archive and listing pages
 
-_DIV_START = r"(?i)(?=<div[\s/>])"
-_OPEN_TAG = rf"(?is)^<\w+{H.TAG_BODY}>"
-
-
 def _has_class(attrs: Column, cls: str) -> Column:
     value = F.coalesce(H.attr_of(attrs, "class"), F.lit(""))
     return F.array_contains(F.split(strip(value), r"\s+"), F.lit(cls))
 
 
 def series_rows(index_pages: DataFrame) -> DataFrame:
-    """Every ``div.nitpo_antem`` entry of each index page, in page order.
-
-    An entry runs from its opening tag to the next ``div`` tag, so it may stand inside other ``div`` elements.
-    """
-    pieces = F.transform(F.split(F.col("page"), _DIV_START), lambda p: F.regexp_extract(p, r"(?is)^(.*?)(?:</div\s*>|$)", 1))
-    divs = index_pages.select("url", "fetched_at", F.posexplode(pieces).alias("pos", "div"))
-    open_tag = F.regexp_extract(F.col("div"), _OPEN_TAG, 0)
-    entries = divs.where(_has_class(H.attributes(open_tag), "nitpo_antem"))
-    spans = H.element_texts(F.col("div"), "span")
+    """Every ``div.nitpo_antem`` entry of each index page, in page order; entries may hold or stand inside other elements."""
+    entries = F.filter(H.elements(F.col("page"), "div"), lambda d: _has_class(H.attributes(d["tag"]), "nitpo_antem"))
+    divs = index_pages.select("url", "fetched_at", F.posexplode(entries).alias("pos", "div"))
+    entries = divs.select("url", "fetched_at", "pos", F.transform(H.elements(F.col("div.inner"), "span"), lambda s: s["inner"]).alias("spans"))
+    spans = F.col("spans")
     third = H.text(F.get(spans, 2))
     cut = F.instr(third, ", ")
     rows = entries.select(
@@ -110,16 +102,12 @@ def paper_links(listing_pages: DataFrame) -> DataFrame:
 
 
 _IMAGE = rf"(?is)<img{H.NAME_END}{H.TAG_BODY}>"
-_LAST_ANCHOR = rf"(?is)^.*(<a{H.NAME_END}{H.TAG_BODY}>)(.*)$"
-_CLOSED = rf"(?is)<(\w++){H.NAME_END}{H.TAG_BODY}>[^<]*+</\1\s*>"
-_VOID = rf"(?is)<(?:br|hr|img|input|wbr){H.NAME_END}{H.TAG_BODY}>"
-_NESTING = 8
 
 
 def next_pages(listing_pages: DataFrame) -> DataFrame:
     """Href of the anchor directly holding the first right-arrow image of each listing page.
 
-    "Directly": between the anchor's tag and the image, every element that opens also closes (up to ``_NESTING`` deep).
+    "Directly": the anchor is the innermost element that is open where the image stands.
     """
 
     def arrow(img: Column) -> Column:
@@ -129,13 +117,8 @@ def next_pages(listing_pages: DataFrame) -> DataFrame:
     first = F.array_position(F.transform(images, lambda i: H.let(H.attributes(i), arrow)), True)
     found = listing_pages.select(F.col("url").alias("page_url"), "page", first.cast("int").alias("first")).where("first > 0")
     before = F.array_join(F.slice(F.split(F.col("page"), _IMAGE, -1), F.lit(1), F.col("first")), "")
-    inside = F.regexp_replace(F.regexp_extract("before", _LAST_ANCHOR, 2), _VOID, "")
-    for _ in range(_NESTING):
-        inside = F.regexp_replace(inside, _CLOSED, "")
-    anchor = F.regexp_extract("before", _LAST_ANCHOR, 1)
-    rows = found.select("page_url", before.alias("before")).select("page_url", anchor.alias("anchor"), inside.alias("inside"))
-    held = rows.where((F.col("anchor") != "") & ~F.col("inside").contains("<"))
-    return held.select("page_url", H.decode_entities(H.attr_of(H.attributes(F.col("anchor")), "href")).alias("next_href"))
+    holder = found.select("page_url", F.try_element_at(H.open_elements(before), F.lit(-1)).alias("holder")).where("holder.name = 'a'")
+    return holder.select("page_url", H.decode_entities(H.attr_of(H.attributes(F.col("holder.tag")), "href")).alias("next_href"))
 
 
 _NEPLIST = r"neplist=(.*)([0-9]{4}-[0-9]{2}-[0-9]{2})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,21 @@ def write_bucketed(df: DataFrame, path: str, bucket_col: str = "id_group", sort_
     write_table(spread, path if load is None else f"{path}/load={load}", [bucket_col], [sort_col])
 
 
+def write_clustered(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a table clustered and sorted by ``column`` and return it as Spark reads it back.
+
+    Spark then knows where equal values lie: joins on ``column`` shuffle the
+    other side alone. The table is known to this session only; the files are
+    plain Parquet.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"clustered_{uuid.uuid4().hex}"
+    clustered = df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+    clustered.option("path", path).option("compression", "zstd").saveAsTable(name)
+    return spark.table(name)
+
+
 def json_lists(df: DataFrame) -> DataFrame:
     """Serialise list, map and object columns as JSON text; a NULL becomes ``null``."""
     cols = []

@@ -3,16 +3,21 @@
 Snapshot files live at ``<root>/data/<kind>/<folder>/<file>.gz``, one JSON
 record per line. Each kind is read with a declared nested schema; a line that
 is not one JSON object, or holds a value of another type, fails the job instead
-of silently becoming NULLs. Blank lines are skipped. The file path is kept as
+of silently becoming NULLs or text. Blank lines are skipped. The file path is kept as
 ``snapshot_path``; a later folder holds a newer version of a record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from scholarspark.operators.versions import with_id
+from scholarspark.sources.files import publish
 
 _LOCATION = "STRUCT<source: STRUCT<id: STRING>, landing_page_url: STRING, pdf_url: STRING, is_oa: BOOLEAN, version: STRING, license: STRING>"
 _COUNTS = "counts_by_year ARRAY<STRUCT<year: INT, works_count: BIGINT, cited_by_count: BIGINT>>"
@@ -71,20 +76,72 @@ SCHEMAS = {
     ),
 }
 
+# Key that no record has.
+_END = "end of line"
+
 COUNTRY_DOCUMENT = "data STRUCT<countries: ARRAY<STRUCT<name: STRING, code: STRING, continent: STRUCT<name: STRING>>>>"
 
 
+def _checked(kind: DataType) -> DataType:
+    """``kind`` with VARIANT in place of text: Spark's JSON reader takes any value for text, a VARIANT keeps its type."""
+    if isinstance(kind, StringType):
+        return VariantType()
+    if isinstance(kind, ArrayType):
+        return ArrayType(_checked(kind.elementType))
+    return StructType([StructField(f.name, _checked(f.dataType)) for f in kind.fields]) if isinstance(kind, StructType) else kind
+
+
+def _typed(value: Column, kind: DataType, name: str) -> Column:
+    """A value read as ``_checked(kind)`` in its own type; a number, truth value, list or object where text belongs fails the job."""
+    if isinstance(kind, StringType):
+        found = F.schema_of_variant(value)
+        text = F.when(found.isin("STRING", "VOID"), value.cast("string"))
+        return F.when(value.isNotNull(), text.when(found.isNotNull(), F.raise_error(F.concat(F.lit(f"text expected in {name}, not "), found))))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: _typed(x, kind.elementType, name))
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_typed(value[f.name], f.dataType, f"{name}.{f.name}").alias(f.name) for f in kind.fields]))
+    return value
+
+
+def parse_records(lines: DataFrame, kind: str, line: str = "line") -> DataFrame:
+    """The JSON objects in the column ``line``, one a row, beside the other columns; blank lines give no row.
+
+    A line that isn't one JSON object, or has a value that doesn't fit its
+    column, fails the job.
+    """
+    schema = StructType.fromDDL(SCHEMAS[kind])
+    # Spark's reader stops behind the first value. So the line is read as the first element of a list whose second one
+    # holds the line's hash: whatever else the line has, the list then isn't that one object and this end.
+    end = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), F.col(line), F.lit(',{"'), F.lit(_END), F.lit('":"'), end, F.lit('"}]'))
+    expected = ArrayType(StructType([*_checked(schema).fields, StructField(_END, StringType())]))
+    others = [c for c in lines.columns if c != line]
+    parsed = lines.where(F.col(line).rlike(r"\S")).select(*others, F.from_json(wrapped, expected, {"mode": "FAILFAST", "allowNonNumericNumbers": "false"}).alias("_list"), end.alias("_end"))
+    whole = (F.size("_list") == 2) & F.get("_list", 0).isNotNull() & F.get("_list", 0)[_END].isNull() & (F.get("_list", 1)[_END] == F.col("_end"))
+    # A generator keeps what is below it apart, so the line is parsed once and not for every column.
+    records = F.when(F.coalesce(whole, F.lit(False)), F.slice("_list", 1, 1)).otherwise(F.raise_error(F.lit("a line is not one JSON object")))
+    return parsed.select(*others, F.inline(records)).select(*[_typed(F.col(f.name), f.dataType, f.name).alias(f.name) for f in schema.fields], *others)
+
+
 def read_snapshot_json(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Records of one kind from ``<root>/data/<kind>/*/*.gz`` with ``snapshot_path``."""
     lines = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/data/{kind}/*/*.gz")
     path = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"(data/[^/]+/[^/]+/[^/]+)$", 1))
-    # As the only element of an array, a line can hold neither two objects nor anything behind its object.
-    parsed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"ARRAY<STRUCT<{SCHEMAS[kind]}>>", {"mode": "FAILFAST"})
-    objects = lines.select(parsed.alias("objects"), path.alias("snapshot_path"))
-    wrong = F.raise_error(F.concat(F.lit("not one JSON object in a line of "), F.col("snapshot_path")))
-    # A blank line gives an empty array and so no row.
-    checked = F.when((F.size("objects") == 0) | (F.size("objects") == 1) & F.get("objects", 0).isNotNull(), F.col("objects")).otherwise(wrong)
-    return objects.select(F.inline(checked), "snapshot_path")
+    return parse_records(lines.select(F.col("value").alias("line"), path.alias("snapshot_path")), kind)
+
+
+def land_lines(lines: DataFrame, out: str) -> None:
+    """Write the column ``line`` as one gzip file ``<out>/<snapshot_path>`` for each path.
+
+    Lines of one path are written by one task, as a gzip file has to be. The job
+    fails if a file can't be given its name, as where one of that name is there.
+    """
+    spark = lines.sparkSession
+    aside = f"{out.rstrip('/')}/_landing-{uuid.uuid4().hex}"
+    lines.select("snapshot_path", "line").repartition("snapshot_path").write.partitionBy("snapshot_path").option("compression", "gzip").text(aside)
+    for name, file in spark.read.text(aside).select("snapshot_path", "_metadata.file_path").distinct().collect():
+        publish(spark, unquote(file), f"{out.rstrip('/')}/{name}")
 
 
 def identified_works(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ def test_extend_keeps_old_ids_and_numbers_new_keys_ascending(spark, scratch):
     assert again == second
 
 
+def test_an_extension_reads_only_files_of_its_own_key_range(spark, scratch):
+    path, far = f"{scratch}/map", 5 * idmap.STORED_RANGE
+    idmap.extend_id_map(spark, path, keys_df(spark, [1, 2, far]))
+    kept = idmap.read_map(spark, path, keys_df(spark, [3, 4]))
+    assert as_dict(kept) == {1: 1, 2: 2}
+    # A file of the other range that can't be read does no harm.
+    for file in Path(path).glob("step=000000/key_range=5/*.parquet"):
+        file.write_bytes(b"unreadable")
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    assert as_dict(idmap.read_map(spark, path, keys_df(spark, [2]))) == {1: 1, 2: 2}
+
+
 def test_of_two_runs_that_extend_a_map_at_once_one_fails(spark, scratch, monkeypatch):
     path = f"{scratch}/map"
     idmap.extend_id_map(spark, path, keys_df(spark, [1]))
@@ -67,6 +80,7 @@ def test_map_ids_drops_null_foreign_and_unknown_and_audit_counts_them(spark):
     assert (row["rows"], row["mapped"], row["null_keys"], row["foreign_keys"], row["unknown_keys"]) == (4, 1, 1, 1, 1)
     with pytest.raises(idmap.IdMapMissError):
         idmap.check_audit(row, "w", strict=True)
+    idmap.check_audit({"rows": 3, "mapped": 1, "null_keys": 2}, "w", strict=True)  # a NULL refers to nothing
     with pytest.warns(UserWarning):
         idmap.check_audit(row, "w", strict=False, warn=True)
 

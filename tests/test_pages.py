@@ -149,6 +149,18 @@ def test_long_unquoted_value_and_similar_tag_names(spark):
     assert tuple(row) == (1_000_000, ["/yes"])
 
 
+def test_entries_with_other_elements_inside(spark):
+    # Made up: each entry holds further div and span elements, the second one an entry of its own; the last is cut off.
+    page = (
+        '<div class="nitpo_antem"><div><span>1</span></div><b><span> nep-<i>in</i>ner </span></b><div/><span>Trade<span>, by A</span></span></div>'
+        '<div class="nitpo_antem"><span/><span>nep-out</span><span>Outer, B</span><div class="nitpo_antem"><span/><span>nep-own</span><span>Own</span></div></div>'
+        '</div><div class="nitpo_antem"><span/><span>nep-cut</span><span>Cut, C'
+    )
+    pages = spark.createDataFrame([("u", 1, page)], "url string, fetched_at int, page string")
+    got = {r.nid: (r.title, r.info) for r in P.series_entries(P.series_rows(pages)).collect()}
+    assert got == {"nep-inner": ("Trade", "by A"), "nep-out": ("Outer", "B"), "nep-own": ("Own", ""), "nep-cut": ("Cut", "C")}
+
+
 def test_entries_inside_a_wrapper(spark):
     page = '<div id="main">' + INDEX + "</div>"
     pages = spark.createDataFrame([("u", 1, page)], "url string, fetched_at int, page string").select("url", "fetched_at", H.clean(F.col("page")).alias("page"))
@@ -158,6 +170,8 @@ def test_entries_inside_a_wrapper(spark):
 @pytest.mark.parametrize("body, href", [
     ("<a href='/1'><b>next</b><img class='rightarrow' src='/right.png'></a>", "/1"),
     ("<a href='/1'><b><img class='rightarrow' src='/right.png'></b></a>", None),
+    ("<div>" * 50 + "<a href='/deep'>" + "<b>x<i>y</i></b>" * 50 + "<img class='rightarrow' src='/right.png'></a>", "/deep"),
+    ("<a href='/1'>" + "<i>" * 20 + "</i>" * 20 + "<br><img src='/other.png'><img class='rightarrow' src='/right.png'></a>", "/1"),
     ("<a href='/0'>x</a><img class='rightarrow' src='/right.png'><a href='/2'><img class='rightarrow' src='/right.png'></a>", None),
 ])
 def test_next_page_is_the_anchor_that_holds_the_first_arrow(spark, body, href):

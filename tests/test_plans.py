@@ -27,3 +27,17 @@ def test_quartile_counts_need_no_numbering_or_window(spark, data_dir, capsys):
     text = plan_text(graph.quartile_year_counts(spark, str(data_dir / "sf0.001")), capsys)
     assert "Window" not in text
     assert "row_number" not in text
+
+
+def test_work_joins_shuffle_no_side_of_the_id_map(spark, data_dir, capsys):
+    g = graph.Graph(spark, str(data_dir / "sf0.001"))
+    ids = g.map("works")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a map of real size
+    try:
+        text = plan_text(g.to_dense(g.references().select("work_id"), "work_id", "works"), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text and text.split("\n\n")[0].count("Exchange") == 1
+    assert "Bucketed: true" in text
+    assert {r["key"] for r in ids.collect()} == {r["key"] for r in graph.entity_id_maps(spark, str(data_dir / "sf0.001")).where("kind = 'works'").collect()}

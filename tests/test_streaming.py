@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from scholarspark.plans import papers as P
@@ -57,3 +58,20 @@ def test_nothing_is_left_of_a_page_that_was_fetched_again(spark, scratch):
         for number, fetch in enumerate(order):
             S.apply_batch(spark, spark.createDataFrame([fetch], S.PAGE_SCHEMA), number, f"{scratch}/{name}")
         assert {n: table(df) for n, df in S.read_tables(spark, f"{scratch}/{name}").items()} == whole
+
+
+def test_many_small_batches_end_in_few_files(spark, scratch, monkeypatch):
+    # Made-up paper pages: 13 batches of one page, most pages fetched three times; a merge breaks off midway.
+    monkeypatch.setattr(S, "FAN_OUT", 3)
+    fetches = [("paper", f"https://papers.example.org/paper/s/{i % 5}.htm", f'<meta name="citation_title" content="T{i}"><meta name="citation_authors" content="A{i % 3}">', dt.datetime(2024, 1, 1 + i % 28)) for i in range(13)]
+    for number, fetch in enumerate(fetches):
+        if number == 8:
+            with monkeypatch.context() as broken:
+                broken.setattr(S, "_current", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    S.apply_batch(spark, spark.createDataFrame([fetch], S.PAGE_SCHEMA), number, scratch)
+        S.apply_batch(spark, spark.createDataFrame([fetch], S.PAGE_SCHEMA), number, scratch)
+    runs = S._log(spark, scratch).last()[1]["runs"]
+    assert len(runs) <= 2 * 3  # two of each of the levels that 13 batches reach
+    whole = {name: table(df) for name, df in P.Pages(spark, spark.createDataFrame(fetches, S.PAGE_SCHEMA)).tables().items()}
+    assert {name: table(df) for name, df in S.read_tables(spark, scratch).items()} == whole
