@@ -12,8 +12,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+# Words of more bytes are hashed one by one.
+_LONG_WORD = 256
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -64,6 +68,15 @@ class Words:
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         lengths = self.ends - self.starts
+        long = np.flatnonzero(lengths > _LONG_WORD)
+        if len(long):
+            # Sums of powers repeat for some pairs of long words, so these few are hashed one by one.
+            found = np.array([xxhash.xxh3_64_intdigest(self.data[self.starts[i] : self.ends[i]]) for i in long], np.uint64)
+            short = Words.__new__(Words)
+            short.data, short.starts, short.ends = self.data, self.starts, np.where(lengths > _LONG_WORD, self.starts + 1, self.ends)
+            out = short.hashes()
+            out[long] = found
+            return out
         powers = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
         edges = np.zeros(len(lengths) + 1, np.int64)
         np.cumsum(lengths, out=edges[1:])
@@ -78,8 +91,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``n`` consecutive entries of ``words`` (rows are not told apart)."""
+def sequence_hashes(words: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each run of ``n`` consecutive entries of ``words`` (rows are not told apart); other seeds give other hashes."""
+    words = mixed(words + np.uint64(seed)) if seed else words
     if len(words) < n:
         return np.zeros(0, np.uint64)
     out = np.zeros(len(words) - n + 1, np.uint64)

@@ -107,20 +107,30 @@ def _codec(content: bytes) -> tuple[_Pieces, dict[int, bytes]]:
     return _Pieces(ranks), {rank: token for token, rank in ranks.items()}
 
 
-def encode(docs: DataFrame, ranks: bytes, *, text: str = "text", pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, *, text: str = "text", pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
     """Add ``ids``: the token ids of the whole text, packed as little-endian unsigned 32-bit integers.
 
-    Null and empty texts get an empty value. An existing column ``ids`` is replaced.
+    With ``decoded``, also add the bytes that these ids stand for: the same as
+    ``decode`` gives, without a second Python process for each task. Null and empty
+    texts get empty values. Existing columns of these names are replaced.
     """
-    kept = docs.drop("ids")
+    added = ["ids", "decoded"] if decoded else ["ids"]
+    kept = docs.drop(*added)
 
     def run(batches):
-        pieces, split = _codec(ranks)[0], regex.compile(pattern).findall
+        (pieces, tokens), split = _codec(ranks), regex.compile(pattern).findall
         for part in slices(batches, text):
             ids = [b"".join(map(pieces.__getitem__, split(x))) if x else b"" for x in part.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], names=[*part.schema.names, "ids"])
+            columns = [pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array([_decoded(x, tokens) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added])
 
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField("ids", BinaryType())]))
+    return kept.mapInArrow(run, StructType([*kept.schema, *[StructField(name, BinaryType()) for name in added]]))
+
+
+def _decoded(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I"))) if ids else b""
 
 
 def decode(tokens: DataFrame, ranks: bytes, *, ids: str = "ids") -> DataFrame:
@@ -128,9 +138,9 @@ def decode(tokens: DataFrame, ranks: bytes, *, ids: str = "ids") -> DataFrame:
     kept = tokens.drop("decoded")
 
     def run(batches):
-        token = _codec(ranks)[1].__getitem__
+        tokens = _codec(ranks)[1]
         for part in slices(batches, ids):
-            texts = [b"".join(map(token, memoryview(x).cast("I"))) if x else b"" for x in part.column(ids).to_pylist()]
+            texts = [_decoded(x, tokens) for x in part.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
     return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", BinaryType())]))

@@ -149,8 +149,9 @@ def label_batch(column: pa.Array, model: LanguageModel, penalty: float) -> tuple
     """The words of a text column, each word's language code and letter bytes, and which rows hold a letter."""
     words = Words(column)
     letters = _script_rows(words)
-    has_letter = letters.sum(axis=1) > 0
-    for r in np.flatnonzero(~has_letter & (np.diff(words.rows) > 0)):  # letters of scripts without a range of their own
+    plain = np.append(0, np.cumsum(((words.data | 32) >= 97) & ((words.data | 32) <= 122), dtype=np.int64))[words.rows]
+    has_letter = plain[1:] > plain[:-1]
+    for r in np.flatnonzero(~has_letter & (np.diff(words.rows) > 0)):  # script ranges hold digits and signs, too
         has_letter[r] = any(map(str.isalpha, column[int(r)].as_py()))
     allowed = (letters @ model.scripts.T.astype(np.int64)) > 0
     allowed[~allowed.any(axis=1)] = True

@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from scholarspark.llm.arrow_text import Words, sequence_hashes, slices
 from scholarspark.llm.components import saved
 
-_PACKED = "bucket int, docs binary, sizes binary, places binary, hashes binary"
+_PACKED = "bucket int, docs binary, sizes binary, words binary, hashes binary"
 _MARKS = "bucket int, docs binary, words binary"
 
 
@@ -61,9 +61,12 @@ def _unpack_docs(data: bytes) -> np.ndarray:
 
 
 def _firsts(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For every entry the first one, in ``order``, with the same hash; ``order`` must sort the hashes."""
-    new = np.ones(len(order), bool)
-    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    """For every entry the first one, in ``order``, with the same hash; ``order`` must sort the hashes.
+
+    Hashes have one number each, or one in each row of ``hashes``.
+    """
+    new, hashes = np.ones(len(order), bool), np.atleast_2d(hashes)
+    new[1:] = (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(axis=0)
     first = np.empty(len(order), np.int64)
     first[order] = order[new][np.cumsum(new) - 1]
     return first
@@ -73,10 +76,11 @@ class _Runs:
     """Rolling runs of ``length`` words of a batch of documents, in their order, that stay inside one document."""
 
     def __init__(self, docs: np.ndarray, column: pa.Array, length: int):
-        self.docs = docs
+        self.docs, self.length = docs, length
         self.words = Words(column)
         self.first = self.words.first
-        self.hashes = sequence_hashes(self.words.hashes(), length)
+        self.word_hashes = self.words.hashes()
+        self.hashes = sequence_hashes(self.word_hashes, length)
         sizes = np.diff(self.first)
         room = np.repeat(self.first[1:] - length, sizes)[: len(self.hashes)]
         self.at = np.flatnonzero(np.arange(len(self.hashes)) <= room)
@@ -86,20 +90,28 @@ class _Runs:
         doc = np.searchsorted(self.first, at, side="right") - 1
         return self.docs[:, doc], at - self.first[doc]
 
-    def packed(self, at: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
-        """One row for each bucket of hashes, with the places of its entries."""
+    def packed(self, at: np.ndarray, buckets: int, wide: bool) -> pa.RecordBatch:
+        """One row for each bucket of hashes, with its entries and only those documents that these lie in.
+
+        An entry takes as many bytes however many buckets there are. Of each
+        hash, 32 bits are kept beside the bucket's number, or with ``wide`` 96.
+        """
         h = self.hashes[at]
         bucket, rest = (h % np.uint64(buckets)).astype(np.int64), h // np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
-        docs, sizes = _pack_docs(self.docs), _pack(np.diff(self.first), 4)
-        groups = list(_groups(bucket[order]))
-        return pa.RecordBatch.from_pydict({
-            "bucket": pa.array([int(bucket[order[a]]) for a, _ in groups], pa.int32()),
-            "docs": pa.array([docs] * len(groups), pa.binary()),
-            "sizes": pa.array([sizes] * len(groups), pa.binary()),
-            "places": pa.array([_pack(_steps(at[order[a:b]]), 4) for a, b in groups], pa.binary()),
-            "hashes": pa.array([_pack(rest[order[a:b]], width) for a, b in groups], pa.binary()),
-        })
+        bucket, rest, at = bucket[order], rest[order], at[order]
+        more = sequence_hashes(self.word_hashes, self.length, seed=1)[at] if wide else None
+        doc = np.searchsorted(self.first, at, side="right") - 1
+        word = _steps(at - self.first[doc])
+        rows = {name: [] for name in ("bucket", "docs", "sizes", "words", "hashes")}
+        for a, b in _groups(bucket):
+            begins = np.append(0, np.flatnonzero(np.diff(doc[a:b])) + 1)
+            rows["bucket"].append(int(bucket[a]))
+            rows["docs"].append(_pack_docs(self.docs[:, doc[a:b][begins]]))
+            rows["sizes"].append(_pack(np.diff(np.append(begins, b - a)), 4))
+            rows["words"].append(_pack(np.append(np.uint64(at[a] - self.first[doc[a]]), word[a + 1 : b]), 4))
+            rows["hashes"].append(_pack(rest[a:b], 8) + _pack(more[a:b], 4) if wide else _pack(rest[a:b], 4))
+        return pa.RecordBatch.from_arrays([pa.array(rows["bucket"], pa.int32()), *(pa.array(rows[name], pa.binary()) for name in ("docs", "sizes", "words", "hashes"))], names=[*rows])
 
 
 def _groups(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -116,7 +128,7 @@ def _settled(doc: np.ndarray, word: np.ndarray, buckets: int) -> pa.RecordBatch:
         "bucket": pa.array([int(doc[0, 0]) % buckets] if n else [], pa.int32()),
         "docs": pa.array([_pack_docs(doc)] * n, pa.binary()),
         "sizes": pa.array([None] * n, pa.binary()),
-        "places": pa.array([_pack(word, 4)] * n, pa.binary()),
+        "words": pa.array([_pack(word, 4)] * n, pa.binary()),
         "hashes": pa.array([None] * n, pa.binary()),
     })
 
@@ -126,7 +138,7 @@ def _changes(docs: np.ndarray) -> np.ndarray:
     return (docs[:, 1:] != docs[:, :-1]).any(axis=0)
 
 
-def _compare(packed: DataFrame, buckets: int, width: int, choose) -> DataFrame:
+def _compare(packed: DataFrame, buckets: int, wide: bool, choose) -> DataFrame:
     """Bring equal hashes together; ``choose(hash, doc, word)`` says which entries to mark in their documents."""
 
     def run(batches):
@@ -135,17 +147,15 @@ def _compare(packed: DataFrame, buckets: int, width: int, choose) -> DataFrame:
             for row in batch.to_pylist():
                 docs = _unpack_docs(row["docs"])
                 if row["hashes"] is None:
-                    marks.append((docs, _unpack(row["places"], 4).astype(np.uint32)))
+                    marks.append((docs, _unpack(row["words"], 4).astype(np.uint32)))
                     continue
-                first = np.concatenate([[0], np.cumsum(_unpack(row["sizes"], 4).astype(np.int64))])
-                at = np.cumsum(_unpack(row["places"], 4).astype(np.int64))
-                doc = np.searchsorted(first, at, side="right") - 1
-                found.append(docs[:, doc])
-                words.append((at - first[doc]).astype(np.uint32))
-                hashes.append(_unpack(row["hashes"], width))
+                found.append(np.repeat(docs, _unpack(row["sizes"], 4).astype(np.int64), axis=1))
+                words.append(np.cumsum(_unpack(row["words"], 4)).astype(np.uint32))  # steps back are whole numbers modulo 2^32
+                cut = len(row["hashes"]) * 2 // 3 if wide else None
+                hashes.append(np.stack([_unpack(row["hashes"][:cut], 8), _unpack(row["hashes"][cut:], 4)]) if wide else _unpack(row["hashes"], 4))
         if found:
             doc, word = np.concatenate(found, axis=1), np.concatenate(words)
-            marked = choose(np.concatenate(hashes), doc, word)
+            marked = choose(np.concatenate(hashes, axis=-1), doc, word)
             marks.append((doc[:, marked], word[marked]))
         doc, word = (np.concatenate(x, axis=-1) for x in zip(*marks))
         bucket = doc[0] % buckets
@@ -212,8 +222,6 @@ def _in_order(part: pa.RecordBatch, key: str) -> tuple[pa.RecordBatch, np.ndarra
 
 def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
     """Words at which a run of ``block`` words begins that is a fixed block of some document and occurs again."""
-    width = 4  # bytes of a hash beside its bucket: a false hit costs a comparison, not a wrong result
-
     def probe(batches):
         for part in slices(batches):
             part, ordered = _in_order(part, "key")
@@ -227,7 +235,7 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
             chosen, copies = np.unique(first, return_counts=True)
             again = np.isin(first, chosen[copies > 1])
             yield _settled(*runs.places(at[again]), buckets)
-            yield runs.packed(at[chosen], buckets, width)
+            yield runs.packed(at[chosen], buckets, wide=False)  # a false hit costs a comparison, not a wrong result
 
     def choose(h, doc, word):
         order = np.argsort(h, kind="stable")
@@ -237,13 +245,11 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         hit = np.repeat((sizes > 1) & (np.add.reduceat(fixed.astype(np.int64), edges) > 0), sizes)
         return order[hit]
 
-    return _compare(docs.mapInArrow(probe, _PACKED), buckets, width, choose)
+    return _compare(docs.mapInArrow(probe, _PACKED), buckets, False, choose)
 
 
 def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int, buckets: int) -> DataFrame:
     """First words of the windows whose words also start at an earlier place; ``docs`` carries the block hits."""
-    width = 8
-
     def probe(batches):
         for part in slices((b.filter(pc.is_valid(b.column("__runs"))) for b in batches), text):
             part, ordered = _in_order(part, key)
@@ -260,13 +266,13 @@ def _later_windows(docs: DataFrame, key: str, text: str, window: int, block: int
             doc, word = runs.places(at)
             later = (doc != doc[:, first]).any(axis=0) | (word != word[first])
             yield _settled(doc[:, later], word[later], buckets)
-            yield runs.packed(at[first == np.arange(len(at))], buckets, width)
+            yield runs.packed(at[first == np.arange(len(at))], buckets, wide=True)
 
     def choose(h, doc, word):
-        first = _firsts(h, np.lexsort((word, doc[1], doc[0], h)))
+        first = _firsts(h, np.lexsort((word, doc[1], doc[0], h[1], h[0])))
         return np.flatnonzero((doc != doc[:, first]).any(axis=0) | (word != word[first]))
 
-    return _compare(docs.mapInArrow(probe, _PACKED), buckets, width, choose)
+    return _compare(docs.mapInArrow(probe, _PACKED), buckets, True, choose)
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", window: int = 20) -> DataFrame:

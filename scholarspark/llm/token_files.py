@@ -35,6 +35,8 @@ _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 # Punctuation that no token joins to a letter before it; an apostrophe can be ('s, 'll), and special tokens end in ">".
 _MARKS = string.punctuation.translate({ord("'"): None, ord(">"): None}).encode()
+# First bytes of combining accents in UTF-8.
+_ACCENTS = [b"\xcc", b"\xcd"]
 _BLOCK = "part int, block int, n_tokens long, base int, keys array<long>, sizes array<int>, rules binary, lengths binary, symbols binary"
 
 
@@ -60,8 +62,10 @@ class _WordIds(dict):
         if not self.ignores_case:
             return data.split()
         low = data.lower()
-        if any(name in low for name in self.added):
-            return [word if any(name in word.lower() for name in self.added) else word.lower() for word in data.split()]
+        # A capital letter and the accent behind it may join only in lower case, so such words keep their case, too.
+        kept = [name for name in (*self.added, *_ACCENTS) if name in low]
+        if kept:
+            return [word if any(name in word.lower() for name in kept) else word.lower() for word in data.split()]
         return low.split()
 
     def learn(self, words: set[bytes]) -> None:
@@ -74,7 +78,8 @@ class _WordIds(dict):
         marked, whole = [], set()
         for word in new:
             stem = word.rstrip(_MARKS)
-            if len(stem) < len(word) and stem and (stem[-1:].isalpha() or stem[-1] > 127 and stem.decode()[-1].isalpha()):
+            # (A letter that gains an accent in lower case isn't told apart from the marks behind it.)
+            if len(stem) < len(word) and stem and (stem[-1:].isalpha() or stem[-1] > 127 and stem.decode()[-1].lower().isalpha()):
                 tail = word[len(stem) :]
                 marked.append((word, stem, tail))
                 whole.update((stem, tail))

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -62,6 +63,21 @@ def test_repeated_windows_are_cut(docs, texts, empty):
     assert substring.remove_repeats(empty).count() == 0
 
 
+def test_long_words_that_differ_are_no_repeats(spark):
+    # Two words of 1,024 letters whose a and b change places as in the Thue-Morse sequence: sums of powers can't tell them apart.
+    a, b = ("".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in (0, 1))
+    rest = " ".join(f"w{i}" for i in range(19))
+    docs = spark.createDataFrame([(1, f"{a} {rest}"), (2, f"{b} {rest}"), (3, f"{a} {rest}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substring.remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 20}
+
+
+def test_bytes_sent_do_not_grow_with_the_buckets():
+    texts = pa.array([" ".join(f"{i}-{k}" for k in range(30)) for i in range(2000)])
+    runs = substring._Runs(np.stack([np.arange(2000), np.zeros(2000, np.int64)]), texts, 10)
+    few, many = (runs.packed(runs.at, n, wide=True).nbytes for n in (200, 8000))
+    assert many < 1.3 * few
+
+
 def test_rows_with_one_key_lose_nothing_to_each_other(spark, texts):
     twice = spark.createDataFrame([(1, texts[0])] * 2 + [(None, texts[0])], "doc_id long, text string")
     assert {r.text for r in substring.remove_repeats(twice).collect()} == {texts[0]}
@@ -142,6 +158,18 @@ def test_names_of_special_tokens_count_only_as_written():
         assert np.frombuffer(b"".join(words[w] for w in split), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_accents_and_capitals_give_the_ids_of_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    library, words, draw = Tokenizer.from_str(vocabulary), token_files._WordIds(vocabulary), random.Random(9)
+    letters = "aJHTWYeIi\u0130\u0131\u00c9\u00e9\u1e9e\u00df\u03a3\u03c3\u0416\u6f22'>.,!-1" + "\u0301\u030c\u0307\u0308\u0345"
+    texts = ["EV\u0130. EV\u0130, J\u030c T\u0308 W\u030a Y\u030a H\u0331"] + [" ".join("".join(draw.choices(letters, k=draw.randint(1, 7))) for _ in range(30)) for _ in range(300)]
+    for text in texts:
+        split = words.split(text)
+        words.learn(set(split))
+        assert np.frombuffer(b"".join(words[w] for w in split), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_pair_grammar_round_trip():
     for ids in ([], [5], [5, 5, 5, 5, 5] * 40, [1, 2, 3, 9] * 50 + [2, 3] * 9):
         ids = np.array(ids, np.uint32)
@@ -200,9 +228,10 @@ def test_language_spans_and_odd_texts(spark, empty):
     prose = lambda lang, n=30: " ".join(word(lang) for _ in range(n))
     known = spark.createDataFrame([(i, prose(lang), lang) for i, lang in enumerate(["aa", "bb"] * 40)] + [(99, None, "aa"), (98, "x", None)], "doc_id long, text string, lang string")
     model = language.train(known)
-    rows = [(0, prose("aa")), (1, prose("bb", 40) + " " + prose("aa", 10)), (2, None), (3, "12 .. !"), (4, ""), (5, "при вет"), (6, word("bb"))]
+    rows = [(0, prose("aa")), (1, prose("bb", 40) + " " + prose("aa", 10)), (2, None), (3, "12 .. !"), (4, ""), (5, "при вет"), (6, word("bb")), (7, "3 \u00d7 4 = 12"), (8, "\u0661\u0662\u0663"), (9, "\u0967\u0968"), (10, "\u0928 1")]
     got = {r.doc_id: r for r in language.identify(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert [got[i].lang_pred for i in (0, 1, 2, 3, 4, 6)] == ["aa", "bb", "und", "und", "und", "bb"]
+    assert [got[i].lang_pred == "und" for i in (7, 8, 9, 10)] == [True, True, True, False]
     assert [(s.first_word, s.last_word, s.lang) for s in got[1].lang_spans] == [(0, 39, "bb"), (40, 49, "aa")]
     assert got[5].lang_pred in ("aa", "bb") and all(0 <= r.score <= 1 for r in got.values())
     unknown = language.identify(spark.createDataFrame(rows, "doc_id long, text string"), language.train(known.limit(0)))
