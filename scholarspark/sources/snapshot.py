@@ -10,6 +10,7 @@ of silently becoming NULLs or text. Blank lines are skipped. The file path is ke
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,8 +141,9 @@ def land_lines(lines: DataFrame, out: str) -> None:
     spark = lines.sparkSession
     aside = f"{out.rstrip('/')}/_landing-{uuid.uuid4().hex}"
     lines.select("snapshot_path", "line").repartition("snapshot_path").write.partitionBy("snapshot_path").option("compression", "gzip").text(aside)
-    for name, file in spark.read.text(aside).select("snapshot_path", "_metadata.file_path").distinct().collect():
-        publish(spark, unquote(file), f"{out.rstrip('/')}/{name}")
+    files = spark.read.text(aside).select("snapshot_path", "_metadata.file_path").distinct().collect()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda f: publish(spark, unquote(f[1]), f"{out.rstrip('/')}/{f[0]}"), files))
 
 
 def identified_works(spark: SparkSession, root: str) -> DataFrame:

@@ -254,3 +254,13 @@ def test_versions_of_one_file_are_told_apart_by_their_content(spark, data_dir, s
     root = write_snapshot(spark, str(data_dir / "sf0.001"), scratch, {"work_records": works})
     rows = {r["id"]: (r["cited_by_count"], r["publication_year"], r["title"], r["doi"]) for r in graph.work_basics(spark, root).collect()}
     assert rows == {1: (9, 2000, "b", None), 2: (None, 2000, "\u00e9clair", None), 3: (None, 2000, "a", None), 4: (None, 2000, "same", "10/a")}
+
+
+def test_concept_flags_are_one_column_a_concept(spark, data_dir, monkeypatch):
+    rollup = spark.createDataFrame([(1, 5), (1, 7), (2, 7), (3, 9)], "id bigint, concept_id bigint")
+    flags = graph.concept_flags(rollup, [5, 7])
+    assert flags.columns == ["id", "5", "7"]
+    assert sorted(map(tuple, flags.collect())) == [(1, True, True), (2, False, True), (3, False, False)]
+    monkeypatch.setattr(graph, "MOST_FLAGS", 1)
+    with pytest.raises(ValueError):
+        graph.work_concept_flags(spark, str(data_dir / "sf0.001"))

@@ -57,6 +57,27 @@ def test_series_entries_later_entry_wins(crawl):
     assert got == {"nep-abc": ("Trade again", "edited by C"), "nep-xyz": ("Law & Order", "")}
 
 
+def test_archive_urls_name_the_series(crawl):
+    got = {r.nid: r.url for r in P.archive_urls(crawl.series(), BASE).collect()}
+    assert got == {n: f"{BASE}/scripts/nep.pf?list={n}" for n in ("nep-abc", "nep-xyz")}
+
+
+def test_reduced_tables_hold_prolific_authors_and_what_refers_to_them(spark):
+    # Made-up tables: author a has three papers, b two, c one; paper 4 is of c alone.
+    make = lambda rows, schema: spark.createDataFrame(rows, schema)
+    stored = {
+        "nep": make([("n",)], "nid string"), "nep_issue": make([("n-1",)], "neid string"),
+        "nep_inclusion": make([("n-1", 0, "1"), ("n-1", 1, "4")], "neid string, ind int, pid string"),
+        "paper": make([(str(i), "l", 2020.0, "x" * 200 if i == 1 else None, "t", None, None) for i in (1, 2, 3, 4)], "pid string, link string, year double, abstract string, title string, institution string, keywords string"),
+        "author": make([("a",), ("b",), ("c",)], "aid string"),
+        "authorship": make([("1", "a"), ("2", "a"), ("3", "a"), ("1", "b"), ("2", "b"), ("4", "c")], "pid string, aid string"),
+    }
+    got = {name: df.collect() for name, df in P.reduce_tables(stored, abstract_chars=150, min_papers=3).items()}
+    assert {r.pid: r.abstract for r in got["paper"]} == {"1": "x" * 150, "2": None, "3": None}
+    assert [r.aid for r in got["author"]] == ["a"] and {(r.pid, r.aid) for r in got["authorship"]} == {("1", "a"), ("2", "a"), ("3", "a")}
+    assert [(r.ind, r.pid) for r in got["nep_inclusion"]] == [(0, "1")] and len(got["nep"]) == len(got["nep_issue"]) == 1
+
+
 def test_paper_links_and_inclusion_index(crawl):
     rows = crawl.issue_rows().collect()
     first = [r for r in rows if r["page"] == 0][0]
