@@ -223,6 +223,13 @@ def author_names(papers: DataFrame) -> DataFrame:
     return names.groupBy("pid", "name").agg(F.min("pos").cast("int").alias("pos"))
 
 
+def keywords_of(papers: DataFrame) -> DataFrame:
+    """Distinct (pid, keyword): the pieces between semicolons, trimmed and in lower case."""
+    pieces = papers.select("pid", F.explode(F.split("keywords", ";")).alias("piece"))
+    words = pieces.select("pid", F.lower(F.regexp_replace("piece", r"(?U)^\s+|\s+$", "")).alias("keyword"))
+    return words.where("keyword != ''").distinct()
+
+
 def author_key(name: Column) -> Column:
     """Case-folded author key: ``Doe, Jo`` gives ``doe:jo``."""
     return F.replace(F.lower(name), F.lit(", "), F.lit(":"))
@@ -426,6 +433,11 @@ def paper_records(spark: SparkSession, root: str) -> DataFrame:
     return _pages(spark, root).papers().select(*PAPER_COLUMNS)
 
 
+def paper_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords of every working paper."""
+    return keywords_of(_pages(spark, root).papers())
+
+
 def paper_author_names(spark: SparkSession, root: str) -> DataFrame:
     return _pages(spark, root).names()
 
