@@ -38,7 +38,7 @@ from scholarspark.plans import rankings, staging
 from scholarspark.sources import sinks
 
 MAP_KINDS = ["works", "authors", "sources", "institutions", "concepts"]
-# Kinds whose maps are too large to broadcast. A run clusters them by key once, so that its many joins don't shuffle them.
+# Kinds whose maps are too large to broadcast.
 LARGE_KINDS = ["works", "authors"]
 W = settings.WORK_BUCKET
 I = settings.INSTITUTION_BUCKET
@@ -80,23 +80,18 @@ class Graph:
     def records(self, kind: str) -> DataFrame:
         return tables.records(self.spark, self.root, kind, self.before)
 
-    def _path(self, name: str) -> str:
-        if self._map_root is None:
-            self._map_root = settings.fresh_root(self.spark, "graph_run")
-        return f"{self._map_root}/{name}"
-
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` written once under this run's folder and read back (lineage cut)."""
-        path = self._path(name)
+        if self._map_root is None:
+            self._map_root = settings.fresh_root(self.spark, "graph_run")
+        path = f"{self._map_root}/{name}"
         sinks.write_table(df, path)
         return self.spark.read.parquet(path)
 
     def map(self, kind: str) -> DataFrame:
         if kind not in self._maps:
             keys = idmap.entity_keys(self.records(kind), self.prefix)
-            if kind in self._numbered and kind in LARGE_KINDS:
-                self._maps[kind] = sinks.write_clustered(idmap.number_keys(keys), self._path(f"id_maps/{kind}"), "key")
-            elif kind in self._numbered:
+            if kind in self._numbered:
                 self._maps[kind] = self._stored(f"id_maps/{kind}", idmap.number_keys(keys))
             else:
                 self._maps[kind] = keys.select("key", F.col("key").alias("id"))
@@ -490,6 +485,15 @@ def persist_id_maps(spark: SparkSession, root: str, map_root: str, writers: int
         return {kind: job.result() for kind, job in jobs.items()}
 
 
+def clustered_maps(spark: SparkSession, maps: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``maps`` with the large ones clustered by key, once for a run whose many joins then don't shuffle them.
+
+    A job that joins each map only once is faster without.
+    """
+    run = settings.fresh_root(spark, "clustered_maps")
+    return maps | {kind: sinks.write_clustered(maps[kind], f"{run}/{kind}", "key") for kind in LARGE_KINDS if kind in maps}
+
+
 def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None, strict: bool = True,
            writers: int = WRITERS) -> DataFrame:
     """Build the 18 curated tables under ``out`` and return their row counts.
@@ -506,9 +510,7 @@ def curate(spark: SparkSession, root: str, out: str, end_year: int | None = None
     concurrently, as independent Spark jobs.
     """
     maps = persist_id_maps(spark, root, f"{out}/id_maps", writers)
-    run = settings.fresh_root(spark, "graph_run")
-    maps |= {kind: sinks.write_clustered(maps[kind], f"{run}/id_maps/{kind}", "key") for kind in LARGE_KINDS}
-    g = Graph(spark, root, maps, end_year)
+    g = Graph(spark, root, clustered_maps(spark, maps), end_year)
     check_required_ids(g, strict)
     counts = []
     with ThreadPoolExecutor(max_workers=writers) as pool:

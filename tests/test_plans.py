@@ -29,9 +29,10 @@ def test_quartile_counts_need_no_numbering_or_window(spark, data_dir, capsys):
     assert "row_number" not in text
 
 
-def test_work_joins_shuffle_no_side_of_the_id_map(spark, data_dir, capsys):
-    g = graph.Graph(spark, str(data_dir / "sf0.001"))
-    ids = g.map("works")
+def test_joins_with_a_clustered_map_shuffle_the_other_side_alone(spark, data_dir, capsys):
+    root = str(data_dir / "sf0.001")
+    ids = graph.Graph(spark, root).map("works")
+    g = graph.Graph(spark, root, graph.clustered_maps(spark, {"works": ids}))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a map of real size
     try:
@@ -40,4 +41,4 @@ def test_work_joins_shuffle_no_side_of_the_id_map(spark, data_dir, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in text and text.split("\n\n")[0].count("Exchange") == 1
     assert "Bucketed: true" in text
-    assert {r["key"] for r in ids.collect()} == {r["key"] for r in graph.entity_id_maps(spark, str(data_dir / "sf0.001")).where("kind = 'works'").collect()}
+    assert sorted(g.map("works").collect()) == sorted(ids.collect())
