@@ -367,6 +367,22 @@ class Graph:
 
         return self._once("citations_outgoing", build)
 
+    def valid_citations(self) -> DataFrame:
+        """Citations between two different valid works, written once."""
+
+        def build():
+            edges = self.citations_outgoing().select("work_id", "referenced_work_id").where("work_id != referenced_work_id")
+            for end in ("work_id", "referenced_work_id"):
+                edges = edges.join(self.valid_works().select(F.col("id").alias(end)), end, "left_semi")
+            return self._stored("valid_citations", edges.select("work_id", "referenced_work_id"))
+
+        return self._once("valid_citations", build)
+
+    def institution_countries(self) -> DataFrame:
+        """Country code of every institution that has a listed one."""
+        codes = self.country_dim().select(F.col("id").alias("country_id"), "code")
+        return self.institution_dim().select(F.col("id").alias("institution_id"), "country_id").join(codes, "country_id").select("institution_id", "code")
+
     def citations_incoming(self) -> DataFrame:
         out = self.citations_outgoing()
         return out.select(
