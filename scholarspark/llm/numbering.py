@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.components import saved
+from scholarspark.operators.components import saved
 
 _WIDTH = 33  # bits that monotonically_increasing_id leaves to the row's place in its partition
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.llm.arrow_text import slices, text_bytes
-from scholarspark.llm.components import saved
+from scholarspark.operators.components import saved
 from scholarspark.llm.numbering import numbered
 
 BUCKETS = 10_000

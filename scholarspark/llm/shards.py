@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarspark.llm.components import saved
+from scholarspark.operators.components import saved
 
 UNITS_PER_SHARD = 256
 # A group of more than this share of a shard, in any of the sizes, is split.

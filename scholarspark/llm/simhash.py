@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.components import connected_components, saved
+from scholarspark.operators.components import connected_components, saved
 
 SEGMENT_BITS = 2
 MAX_DISTANCE = 2

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from scholarspark.llm.arrow_text import Words, sequence_hashes, slices
-from scholarspark.llm.components import saved
+from scholarspark.operators.components import saved
 
 _PACKED = "bucket int, docs binary, sizes binary, words binary, hashes binary"
 _MARKS = "bucket int, docs binary, words binary"

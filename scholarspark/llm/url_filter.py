@@ -14,9 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm.components import saved
+from scholarspark.operators.components import saved
 
-BUCKETS = 2048
+BUCKETS = 4096
 GRAM = 4
 
 # Made-up examples of unwanted sites and pages (label 1) ...
@@ -46,17 +46,49 @@ motion.test/de/2 www.question.test/en/14 possible.test/en/7 m.month.test/es/4 no
 m.shore.test/en/42 the-daily.test/en/33 forest.test/en/500 www.table.test/es/86 open-data.test/datasets
 """.split()
 
+# Words in the names of unwanted sites, by kind ...
+UNWANTED_WORDS = """
+casino poker roulette slots jackpot bingo lottery bets betting gambling blackjack wager
+pills meds viagra pharmacy steroids painkillers slimming
+adult porn xxx cams escorts nude erotic hookup
+ads adserver banner popup tracker track clicks pixel doubleclick affiliate
+spam backlinks linkfarm seo bulkmail clickbait
+loans payday forex malware phishing warez keygen cracks torrents replica counterfeit
+""".split()
+# ... and of ordinary ones, which stand beside them in names, too.
+ORDINARY_WORDS = """
+garden library museum school college science history travel kitchen cooking recipes market weather forest mountain river
+island harbour bridge village city county council health doctor hospital family children parents music concert theatre
+cinema film photo painting design fashion style house home living energy solar climate nature animal birds horse
+football tennis running cycling sport fitness chess games puzzle toys book reading writer poetry letters journal daily
+weekly news press radio media research physics chemistry biology medicine law justice finance bank insurance economy
+business office startup software code linux data cloud network mobile phone camera car motor train airport hotel
+camping beach wine coffee bakery farm flowers wood metal tools repair build architecture art craft vintage shop store
+online portal forum wiki blog guide review club group team world global local first best new free top green blue
+""".split()
+
+
+def _site_names() -> list[tuple[str, float]]:
+    """(name, label) of sites named by one of the words, or by one and an ordinary word in either order."""
+    rows = []
+    for label, words in ((1.0, UNWANTED_WORDS), (0.0, ORDINARY_WORDS)):
+        for i, word in enumerate(words):
+            other, another = (ORDINARY_WORDS[(i * step + 5) % len(ORDINARY_WORDS)] for step in (7, 11))
+            rows += [(name, label) for name in (word, f"{word}-{other}", f"{another}-{word}", f"{word}{another}", f"www.{other}{word}")]
+    return rows
+
 
 # Paths that say nothing of a site: every host has them, so that its name must decide.
 PLAIN_PATHS = ["", "/", "/en/1", "/de/1.html", "/fr/1/", "/es/1"]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in examples as (``url``, ``label``), and their hosts with plain paths."""
+    """The built-in examples as (``url``, ``label``), their hosts with plain paths, and sites named by typical words."""
     rows = [("", 0.0)] * len(ALLOWED)  # no URL at all says nothing against a page
     for examples, label in ((BLOCKED, 1.0), (ALLOWED, 0.0)):
         rows += [(f"https://{u}", label) for u in examples]
         rows += [(f"https://{u.partition('/')[0]}{path}", label) for u in examples for path in PLAIN_PATHS]
+    rows += [(f"https://{name}.test{PLAIN_PATHS[i % len(PLAIN_PATHS)]}", label) for i, (name, label) in enumerate(_site_names())]
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -72,8 +104,12 @@ def path(url: str) -> Column:
 
 
 def _grams(url: str) -> Column:
-    """Buckets of the distinct character n-grams of host and path; digits all count as 0."""
-    text = F.concat(F.lit("^"), F.regexp_replace(F.concat(host(url), F.lower(path(url))), "[0-9]+", "0"), F.lit("$$$"))
+    """Buckets of the distinct character n-grams of host and path; digits all count as 0.
+
+    The top-level domain is left out: the same name under another one is judged alike.
+    """
+    name = F.regexp_replace(host(url), r"\.[^.]*$", "")
+    text = F.concat(F.lit("^"), F.regexp_replace(F.concat(name, F.lower(path(url))), "[0-9]+", "0"), F.lit("$$$"))
     at = F.sequence(F.lit(1), F.greatest(F.length(text) - (GRAM - 1), F.lit(1)))
     return F.array_distinct(F.transform(at, lambda i: F.pmod(F.xxhash64(F.substring(text, i, F.lit(GRAM))), F.lit(BUCKETS)).cast("int")))
 
@@ -94,15 +130,14 @@ def train(labelled: DataFrame) -> list[float]:
     return [float(model.intercept), *map(float, model.coefficients)]
 
 
-def judge(pages: DataFrame, weights: list[float], rules: list[tuple[str, str]], *, url: str = "url", block_above: float = 0.1) -> DataFrame:
+def judge(pages: DataFrame, weights: list[float], rules: list[tuple[str, str]], *, url: str = "url", block_above: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` (``allow`` or ``block``) to every row.
 
     A rule is a verdict and a host with a path, such as ``("block", "net/")``.
     It fits the host and its subdomains if the path begins with the rule's; the
     longest fitting rule decides. Without one, ``rule`` is null and the
-    classifier decides, at a ``block_score`` above ``block_above``: low, as a host
-    shares only a few characters with any example. A null URL or one without ``://`` has an empty host and
-    path and is judged by these. Existing columns of these names are replaced.
+    classifier decides, at a ``block_score`` above ``block_above``. A null URL or one without ``://`` has
+    an empty host and path and is judged by these. Existing columns of these names are replaced.
     """
     parsed = pages.withColumns({"host": host(url), "path": path(url)})
 

@@ -17,7 +17,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.components import saved
+from scholarspark.operators.components import saved
 from scholarspark.llm.nearest import is_finite
 from scholarspark.llm.numbering import numbered
 

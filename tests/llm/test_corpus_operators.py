@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scholarspark.llm import byte_bpe, components, decontaminate, language, nearest, quality, shards, simhash, substring, token_files, url_filter
+from scholarspark.llm import byte_bpe, decontaminate, language, nearest, quality, shards, simhash, substring, token_files, url_filter
+from scholarspark.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n_words int, __text string"
@@ -117,7 +118,7 @@ def test_links_connect_chains_of_close_fingerprints(spark):
         chains.append(chain)
     signed = lambda v: v - (1 << 64) if v >> 63 else v
     fps = spark.createDataFrame([(signed(v),) for v in values], "fp long")
-    root = {r.node: r.root for r in components.connected_components(simhash.links(fps)).collect()}
+    root = {r.node: r.root for r in connected_components(simhash.links(fps)).collect()}
     assert [{root[signed(v)] for v in c} for c in chains] == [{min(map(signed, c))} for c in chains]
 
 
@@ -296,7 +297,8 @@ def test_url_rules_and_scores(spark):
 
 def test_unwanted_hosts_that_are_no_examples_are_caught(spark):
     names = ["casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x"]
-    assert not [u for u in url_filter.BLOCKED if any(name in u for name in names)]
-    pages = spark.createDataFrame([(f"https://{name}.test/en/33.html",) for name in names], "url string")
+    labelled = [r.url for r in url_filter.labelled_urls(spark).collect()]
+    assert not [u for u in labelled if any(name in u for name in names)]
+    pages = spark.createDataFrame([(f"https://{name}.{end}/en/33.html",) for name in names for end in ("test", "example")], "url string")
     judged = url_filter.judge(pages, url_filter.train(url_filter.labelled_urls(spark)), [])
     assert {r.verdict for r in judged.collect()} == {"block"}
