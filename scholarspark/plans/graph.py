@@ -233,15 +233,25 @@ class Graph:
         join both read it, and each would otherwise shuffle every work
         record to pick the versions.
         """
+        return self._once("valid_works", lambda: self._stored("valid_works", self._valid_versions("title", "doi", "type")))
+
+    def work_years(self) -> DataFrame:
+        """Year and citation count (both int) of the valid works; titles are neither read nor shuffled for them."""
 
         def build():
-            w = with_id(self.records("works")).where((F.col("is_retracted") == F.lit(False)) & F.col("publication_year").isNotNull())
-            cols = ["id", "doi", "title", "publication_year", "cited_by_count", "type", "snapshot_path"]
-            ties = ["cited_by_count", "publication_year", "title", "doi", "type"]
-            latest = latest_per_key(w.select(*cols), ["id"], "snapshot_path", ties=ties).drop("snapshot_path")
-            return self._stored("valid_works", self.own_ids(latest, "id", "works"))
+            if "valid_works" in self._memo:
+                return self.valid_works()
+            return self._stored("work_years", self._valid_versions())
+
+        counts = [F.col(c).cast("int").alias(c) for c in ("publication_year", "cited_by_count")]
+        return self._once("work_years", lambda: build().select("id", *counts))
 
-        return self._once("valid_works", build)
+    def _valid_versions(self, *texts: str) -> DataFrame:
+        # Texts come last among the ties, so year and count are the same without them.
+        w = with_id(self.records("works")).where((F.col("is_retracted") == F.lit(False)) & F.col("publication_year").isNotNull())
+        columns = ["cited_by_count", "publication_year", *texts]
+        latest = latest_per_key(w.select("id", *columns, "snapshot_path"), ["id"], "snapshot_path", ties=columns).drop("snapshot_path")
+        return self.own_ids(latest, "id", "works")
 
     def work_sources(self) -> DataFrame:
         def build():
@@ -254,7 +264,7 @@ class Graph:
         def build():
             best_per_source_year = self.source_quartiles().groupBy("id", "year").agg(F.min("best_q").alias("best_q"))
             q = best_per_source_year.select(F.col("id").alias("source_id"), "year", "best_q")
-            works = self.valid_works().select(F.col("id").alias("work_id"), F.col("publication_year").alias("year"))
+            works = self.work_years().select(F.col("id").alias("work_id"), F.col("publication_year").alias("year"))
             ws = self.work_sources().select("work_id", "source_id")
             j = works.join(ws, "work_id").join(q, ["source_id", "year"])
             return j.groupBy("work_id").agg(F.min("best_q").alias("best_q"))
@@ -263,8 +273,8 @@ class Graph:
 
     def work_basics(self) -> DataFrame:
         def build():
-            best = self.work_best_quartile().withColumnRenamed("work_id", "id")
-            j = self.valid_works().join(best, "id", "left")
+            works = self.valid_works()  # before the quartiles, which then read years from it
+            j = works.join(self.work_best_quartile().withColumnRenamed("work_id", "id"), "id", "left")
             flags = [F.coalesce(F.col("best_q") == F.lit(n), F.lit(False)).alias(f"Q{n}") for n in range(1, 5)]
             return j.select(
                 "id", "doi", "title", F.col("publication_year").cast("int").alias("publication_year"),
@@ -373,7 +383,7 @@ class Graph:
         def build():
             edges = self.citations_outgoing().select("work_id", "referenced_work_id").where("work_id != referenced_work_id")
             for end in ("work_id", "referenced_work_id"):
-                edges = edges.join(self.valid_works().select(F.col("id").alias(end)), end, "left_semi")
+                edges = edges.join(self.work_years().select(F.col("id").alias(end)), end, "left_semi")
             return self._stored("valid_citations", edges.select("work_id", "referenced_work_id"))
 
         return self._once("valid_citations", build)
@@ -609,7 +619,7 @@ def area_yearly_works(spark: SparkSession, root: str) -> DataFrame:
     by_issn = areas.join(rankings.journal_issns(rankings.journal_dim(rows)), "sourceid").select("issn", "area").distinct()
     by_source = by_issn.join(g.source_issns(), "issn").select(F.col("id").alias("source_id"), "area").distinct()
     by_work = g.work_sources().select("work_id", "source_id").join(by_source, "source_id").select(F.col("work_id").alias("id"), "area").distinct()
-    years = g.valid_works().select("id", F.col("publication_year").cast("int").alias("publication_year"))
+    years = g.work_years().select("id", "publication_year")
     return by_work.join(years, "id").groupBy("area", "publication_year").agg(F.count("*").alias("works"))
 
 
@@ -617,7 +627,7 @@ def author_h_index(spark: SparkSession, root: str) -> DataFrame:
     """Works, citations and h-index of every author over their valid works."""
     g = Graph(spark, root, numbered={"authors"})
     pairs = g.links(g.authorships(), author_id="authors")
-    cited = g.valid_works().select(F.col("id").alias("work_id"), F.coalesce(F.col("cited_by_count").cast("int"), F.lit(0)).cast("long").alias("cited"))
+    cited = g.work_years().select(F.col("id").alias("work_id"), F.coalesce("cited_by_count", F.lit(0)).cast("long").alias("cited"))
     # Works are counted by author and citation count first, so the window sees one row per count.
     counts = pairs.join(cited, "work_id").groupBy("author_id", "cited").agg(F.count("*").alias("works"))
     reached = F.sum("works").over(Window.partitionBy("author_id").orderBy(F.desc("cited")))
@@ -632,7 +642,7 @@ def retracted_work_citations(spark: SparkSession, root: str) -> DataFrame:
     gone = saved_table(spark, "retracted_works", g.to_dense(state.where("last.retracted").select("id"), "id", "works").select(F.col("id").alias("work_id")).distinct())
     edges = g.citations_outgoing().select("work_id", "referenced_work_id").join(gone, "work_id", "left_anti")
     citing = edges.groupBy(F.col("referenced_work_id").alias("work_id")).agg(F.count_distinct("work_id").alias("citing_works"))
-    valid = g.valid_works().select(F.col("id").alias("work_id"), F.lit(True).alias("valid"))
+    valid = g.work_years().select(F.col("id").alias("work_id"), F.lit(True).alias("valid"))
     return gone.join(citing, "work_id", "left").join(valid, "work_id", "left").select("work_id", F.coalesce("citing_works", F.lit(0)).alias("citing_works"), F.coalesce("valid", F.lit(False)).alias("still_valid"))
 
 
@@ -730,18 +740,18 @@ def citations_incoming(spark: SparkSession, root: str) -> DataFrame:
 
 def quartile_year_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid works per publication year in each quartile and unranked."""
-    b = Graph(spark, root, numbered=False).work_basics()
-    q = [F.col(f"Q{n}") for n in range(1, 5)]
-    unranked = ~(q[0] | q[1] | q[2] | q[3])
-    return b.groupBy("publication_year").agg(
-        *[F.count_if(q[n - 1]).alias(f"q{n}") for n in range(1, 5)],
-        F.count_if(unranked).alias("unranked"),
+    g = Graph(spark, root, numbered=False)
+    ranked = g.work_years().select("id", "publication_year").join(g.work_best_quartile().withColumnRenamed("work_id", "id"), "id", "left")
+    best = F.coalesce("best_q", F.lit(0))
+    return ranked.groupBy("publication_year").agg(
+        *[F.count_if(best == n).alias(f"q{n}") for n in range(1, 5)],
+        F.count_if(~best.between(1, 4)).alias("unranked"),
         F.count(F.lit(1)).alias("total"),
     )
 
 
 def citation_tiers(spark: SparkSession, root: str) -> DataFrame:
-    b = Graph(spark, root, numbered={"works"}).work_basics()
+    b = Graph(spark, root, numbered={"works"}).work_years()
     return b.select("id", "cited_by_count", citation_tier(F.col("cited_by_count")).alias("tier"))
 
 
@@ -749,21 +759,21 @@ def citation_count_check(spark: SparkSession, root: str) -> DataFrame:
     """Stated citation count of each valid work next to the citing edges found."""
     g = Graph(spark, root, numbered={"works"})
     found = g.citations_incoming().groupBy(F.col("work_id").alias("id")).agg(F.count(F.lit(1)).alias("found"))
-    b = g.work_basics().select("id", "cited_by_count")
+    b = g.work_years().select("id", "cited_by_count")
     return b.join(found, "id", "left").select("id", "cited_by_count", F.coalesce("found", F.lit(0)).cast("bigint").alias("found"))
 
 
 def institution_yearly_output(spark: SparkSession, root: str) -> DataFrame:
     g = Graph(spark, root, numbered={"institutions"})
     pairs = g.institution_works().select("institution_id", "work_id")
-    b = g.work_basics().select(F.col("id").alias("work_id"), "publication_year")
+    b = g.work_years().select(F.col("id").alias("work_id"), "publication_year")
     return pairs.join(b, "work_id").groupBy("institution_id", "publication_year").agg(F.count_distinct("work_id").alias("works"))
 
 
 def concept_yearly_works(spark: SparkSession, root: str) -> DataFrame:
     g = Graph(spark, root, numbered={"concepts"})
     r = g.work_concept_rollup().select("id", "concept_id")
-    b = g.work_basics().select("id", "publication_year")
+    b = g.work_years().select("id", "publication_year")
     return r.join(b, "id").groupBy("concept_id", "publication_year").agg(F.count_distinct("id").alias("works"))
 
 

@@ -264,3 +264,12 @@ def test_concept_flags_are_one_column_a_concept(spark, data_dir, monkeypatch):
     monkeypatch.setattr(graph, "MOST_FLAGS", 1)
     with pytest.raises(ValueError):
         graph.work_concept_flags(spark, str(data_dir / "sf0.001"))
+
+
+def test_years_without_texts_are_those_of_the_valid_works(spark, data_dir):
+    columns = ["id", "publication_year", "cited_by_count"]
+    alone, beside = (graph.Graph(spark, str(data_dir / "sf0.001"), numbered=False) for _ in range(2))
+    full = beside.valid_works().select(*columns)
+    years = alone.work_years()
+    assert years.columns == columns and years.count() == full.count() > 0
+    assert years.exceptAll(full).isEmpty() and beside.work_years().exceptAll(full).isEmpty()

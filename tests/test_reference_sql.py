@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from scholarspark.plans import graph, papers, rankings, staging
+from scholarspark.plans import graph, impact, papers, rankings, relations, staging
 from tests.compare import SQL_DIR, diff, duckdb_rows, reference_sql, spark_rows
 
 QUERIES = {
+    "author_country_moves": impact.author_country_moves,
+    "cocited_works": relations.cocited_works,
     **{n: getattr(staging, n) for n in [
         "flatten_works", "work_locations", "work_authorships", "work_biblio", "work_concept_links",
         "work_external_ids", "work_mesh_terms", "work_open_access", "work_reference_links", "work_related_links",
