@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from scholarspark.operators import spread
 from scholarspark.plans import graph, impact, staging
 from scholarspark.sources import sinks
 from tests.snapshot import ent, write_snapshot
@@ -227,6 +228,24 @@ def test_refresh_keeps_ids_and_holds_nothing_twice(spark, data_dir, scratch):
         spark.conf.unset("scholarspark.idMaps")
 
 
+@pytest.fixture()
+def citing_ring(spark, data_dir, scratch):
+    """Thirty works, each of which cites the next two; the first three are retracted."""
+    path = "data/works/updated_date=2023-05-01/part_000.gz"
+    works = [{"id": ent("W", n), "referenced_works": [ent("W", (n + k) % 30) for k in (1, 2, 2)], "snapshot_path": path, "publication_year": 2000, "is_retracted": n < 3} for n in range(30)]
+    return write_snapshot(spark, str(data_dir / "sf0.001"), f"{scratch}/ring", {"work_records": works})
+
+
+@pytest.mark.parametrize("job", ["citations_outgoing", "citations_incoming"])
+def test_more_links_go_to_more_tasks(spark, citing_ring, monkeypatch, capsys, job):
+    want = sorted(map(tuple, getattr(graph, job)(spark, citing_ring).collect()))
+    monkeypatch.setattr(spread, "TASK_ROWS", 20)
+    many = getattr(graph, job)(spark, citing_ring)
+    many.explain()
+    assert "hashpartitioning(work_id" in (plan := capsys.readouterr().out) and ", 15), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, many.collect())) == want and len(want) == (3 if job == "retracted_work_citations" else 60)
+
+
 @pytest.mark.parametrize("job", ["work_area_flags", "concept_yearly_works", "institution_paper_counts", "author_work_counts"])
 def test_numbering_only_shown_kinds_changes_nothing(spark, data_dir, monkeypatch, job):
     root = str(data_dir / "sf0.001")
