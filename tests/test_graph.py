@@ -236,7 +236,7 @@ def citing_ring(spark, data_dir, scratch):
     return write_snapshot(spark, str(data_dir / "sf0.001"), f"{scratch}/ring", {"work_records": works})
 
 
-@pytest.mark.parametrize("job", ["citations_outgoing", "citations_incoming"])
+@pytest.mark.parametrize("job", ["citations_outgoing", "citations_incoming", "retracted_work_citations"])
 def test_more_links_go_to_more_tasks(spark, citing_ring, monkeypatch, capsys, job):
     want = sorted(map(tuple, getattr(graph, job)(spark, citing_ring).collect()))
     monkeypatch.setattr(spread, "TASK_ROWS", 20)
