@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,6 +247,13 @@ def test_more_links_go_to_more_tasks(spark, citing_ring, monkeypatch, capsys, jo
     assert sorted(map(tuple, many.collect())) == want and len(want) == (3 if job == "retracted_work_citations" else 60)
 
 
+def test_a_refresh_writes_many_edges_by_many_tasks(spark, citing_ring, scratch, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 20)
+    rows = graph.graph_refresh(spark, citing_ring, f"{scratch}/many").collect()
+    assert len(rows) == len(set(rows)) == 60 and {r.edge for r in rows} == {"reference"}
+    assert len([*Path(scratch).glob("many/edges/load=1/*/*.parquet")]) > 8
+
+
 @pytest.mark.parametrize("job", ["work_area_flags", "concept_yearly_works", "institution_paper_counts", "author_work_counts"])
 def test_numbering_only_shown_kinds_changes_nothing(spark, data_dir, monkeypatch, job):
     root = str(data_dir / "sf0.001")

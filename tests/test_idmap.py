@@ -43,6 +43,18 @@ def test_an_extension_reads_only_files_of_its_own_key_range(spark, scratch):
     assert as_dict(idmap.read_map(spark, path, keys_df(spark, [2]))) == {1: 1, 2: 2}
 
 
+def test_keys_of_one_folder_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(idmap, "RANGE_WIDTH", 10)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        got = as_dict(idmap.extend_id_map(spark, f"{scratch}/map", keys_df(spark, range(200))))
+    finally:
+        spark.conf.unset(merging)
+    assert got == {k: k + 1 for k in range(200)}
+    assert len([*Path(scratch).glob("map/step=000000/key_range=0/*.parquet")]) > 1
+
+
 def test_of_two_runs_that_extend_a_map_at_once_one_fails(spark, scratch, monkeypatch):
     path = f"{scratch}/map"
     idmap.extend_id_map(spark, path, keys_df(spark, [1]))
