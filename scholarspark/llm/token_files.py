@@ -15,11 +15,14 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 import struct
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +32,9 @@ from scholarspark.llm.arrow_text import slices
 
 PAIRS_PER_ROUND = 4096
 LEAST_COUNT = 16
+# Pairs are counted by hash first; of the hash, this many bits count.
+_HASH_BITS = 18
+_HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_WORDS = 700_000
 # Byte-level vocabularies write each byte as one visible character: itself, or else the next one from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
@@ -37,6 +43,8 @@ _BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 _MARKS = string.punctuation.translate({ord("'"): None, ord(">"): None}).encode()
 # First bytes of combining accents in UTF-8.
 _ACCENTS = [b"\xcc", b"\xcd"]
+# A Latin letter and the mark behind it (without the one capital letter that gains an accent in lower case).
+_LETTER_AND_MARK = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f])([" + re.escape(_MARKS.decode()) + "])"
 _BLOCK = "part int, block int, n_tokens long, base int, keys array<long>, sizes array<int>, rules binary, lengths binary, symbols binary"
 
 
@@ -50,6 +58,8 @@ class _WordIds(dict):
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
+        # Texts with one of these are split word by word.
+        self.special = "|".join([*(re.escape(name.decode()) for name in self.added), "[\u0300-\u037f]"])
         samples = ["a", "the", "\u00c9t\u00e9", "stra\u00dfe", "\u00e0\u00ed\u00f1", "unbelievably"]
         self.direct = all([t.id for t in self.model.tokenize(self._letters(x.encode()))] == self.tokenizer.encode(x, add_special_tokens=False).ids for x in samples)
 
@@ -68,7 +78,33 @@ class _WordIds(dict):
             return [word if any(name in word.lower() for name in kept) else word.lower() for word in data.split()]
         return low.split()
 
-    def learn(self, words: set[bytes]) -> None:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each closed by ``end_id``, and how many each text has."""
+        texts = pc.fill_null(texts, "")
+        low = pc.ascii_lower(texts)
+        # Marks stand apart from the word before them, so that fewer different words are left.
+        spaced = pc.replace_substring_regex(low if self.ignores_case else texts, _LETTER_AND_MARK, r"\1 \2")
+        special = pc.match_substring_regex(low, self.special)
+        if pc.any(special).as_py():
+            split = [b" ".join(self.split(x)).decode() for x in texts.filter(special).to_pylist()]
+            spaced = pc.replace_with_mask(spaced, special, pa.array(split, spaced.type))
+        split = pc.ascii_split_whitespace(spaced)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        packed = [*map(self.get, words)]
+        unknown = [n for n, ids in enumerate(packed) if ids is None]
+        if unknown:
+            self.learn([words[n] for n in unknown])
+            for n in unknown:
+                packed[n] = self[words[n]]
+        packed.append(struct.pack("<I", end_id))
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
+        order = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(words))
+        sizes = np.diff(np.cumsum(lengths[order])[ends + np.arange(len(ends))], prepend=0)
+        return _joined(np.frombuffer(b"".join(packed), "<u4"), lengths, order), sizes
+
+    def learn(self, words: Iterable[bytes]) -> None:
         """Make sure that all ``words`` are known."""
         new = [word for word in words if word not in self]
         if len(self) + len(new) > _CACHED_WORDS:
@@ -121,34 +157,58 @@ def _word_ids(vocabulary: str) -> _WordIds:
     return _WordIds(vocabulary)
 
 
+def _joined(data: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Pieces of ``data``, which have the given ``lengths``, in another ``order``, in which they may repeat."""
+    sizes = lengths[order]
+    shift = (np.cumsum(lengths) - lengths)[order] - np.cumsum(sizes) + sizes
+    return data[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+
 def compress(ids: np.ndarray, base: int, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules (pairs) and lengths of the new ids, which count from ``base``; no rule holds an ``end_id``."""
     symbols, rules, lengths = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64)
+    changed = 0  # only pairs with a symbol from here on can have become frequent
     while True:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        ordered = np.sort(pairs[(symbols[:-1] != end_id) & (symbols[1:] != end_id)])
+        new, inner = symbols >= changed, symbols != end_id
+        at = np.flatnonzero((new[:-1] | new[1:]) & inner[:-1] & inner[1:])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        # Only pairs whose hash is frequent can be frequent, so the others needn't be sorted.
+        slots = _slots(pairs)
+        candidates = np.flatnonzero((np.bincount(slots, minlength=1 << _HASH_BITS) >= LEAST_COUNT)[slots])
+        at, pairs, slots = at[candidates], pairs[candidates], slots[candidates]
+        ordered = np.sort(pairs)
         edges = np.concatenate([np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
         counts = np.diff(edges, prepend=0)
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(ordered) or not len(often):
             break
-        often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]]
-        chosen = np.sort(ordered[edges[often] - 1])
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
+        chosen = ordered[edges[often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]]] - 1]
+        # Of pairs with the same hash, the most frequent one is replaced now and the others later.
+        chosen = np.sort(chosen[np.unique(_slots(chosen), return_index=True)[1]])
+        rule_of = np.zeros(1 << _HASH_BITS, np.int64)
+        rule_of[_slots(chosen)] = np.arange(len(chosen))
+        rule = rule_of[slots]
+        found = chosen[rule] == pairs
+        at, rule = at[found], rule[found]
         # Of pairs that overlap in a row, every other one is replaced, the first one first.
         begins = np.ones(len(at), bool)
         begins[1:] = at[1:] != at[:-1] + 1
         run = np.flatnonzero(begins)[np.cumsum(begins) - 1]
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        symbols[at] = base + len(lengths) + rule[at]
-        symbols = np.delete(symbols, at + 1)
+        first = (np.arange(len(at)) - run) % 2 == 0
+        symbols[at[first]] = base + len(lengths) + rule[first]
+        symbols = np.delete(symbols, at[first] + 1)
+        changed = base + len(lengths) if len(chosen) == len(often) else 0
         new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         lengths = np.append(lengths, span(new, base, lengths).sum(axis=1))
         rules.append(new)
     return symbols, np.concatenate(rules), lengths
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A short hash of each pair."""
+    return (pairs * _HASH_STEP >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+
+
 def span(symbols: np.ndarray, base: int, lengths: np.ndarray) -> np.ndarray:
     """How many ids each symbol stands for."""
     return np.concatenate([[1], lengths])[np.where(symbols >= base, symbols.astype(np.int64) - base + 1, 0)]
@@ -175,16 +235,12 @@ def write(docs: DataFrame, folder: str, vocabulary: str, *, end_id: int, key: st
 
     def run(batches):
         words, part_id = _word_ids(vocabulary), TaskContext.get().partitionId()
-        end = np.array([end_id], "<u4").tobytes()
         for number, part in enumerate(slices(batches, text)):
-            split = [words.split(x) for x in part.column(text).to_pylist()]
-            words.learn(set().union(*split))
-            packed = [b"".join(map(words.__getitem__, x)) + end for x in split]
-            ids = np.frombuffer(b"".join(packed), "<u4")
+            ids, sizes = words.encode(part.column(text), end_id)
             symbols, rules, lengths = compress(ids, words.size, end_id)
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part_id], pa.int32()), "block": pa.array([number], pa.int32()), "n_tokens": pa.array([len(ids)], pa.int64()), "base": pa.array([words.size], pa.int32()),
-                "keys": pa.array([part.column(key).cast(pa.int64()).to_pylist()], pa.list_(pa.int64())), "sizes": pa.array([[len(x) // 4 for x in packed]], pa.list_(pa.int32())),
+                "keys": pa.array([part.column(key).cast(pa.int64()).to_pylist()], pa.list_(pa.int64())), "sizes": pa.array([sizes.tolist()], pa.list_(pa.int32())),
                 "rules": pa.array([rules.astype("<u4").tobytes()], pa.binary()), "lengths": pa.array([lengths.astype("<u4").tobytes()], pa.binary()), "symbols": pa.array([symbols.astype("<u4").tobytes()], pa.binary()),
             })
 
@@ -199,12 +255,21 @@ class Block:
         self.base = row["base"]
         self.rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
         self.symbols = np.frombuffer(row["symbols"], "<u4")
-        self.ends = np.cumsum(span(self.symbols, self.base, np.frombuffer(row["lengths"], "<u4")))
+        self.lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
         self.first = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
 
+    @functools.cached_property
+    def ends(self) -> np.ndarray:
+        """How many ids lie before the end of each symbol."""
+        return np.cumsum(span(self.symbols, self.base, self.lengths))
+
     def documents(self) -> list[np.ndarray]:
         """Ids of all documents, each with its end id."""
-        return np.split(expand(self.symbols, self.base, self.rules), self.first[1:-1])
+        # Every new id is expanded once and copied from there.
+        plain = np.arange(self.base, dtype=np.uint32)
+        new = expand(np.arange(self.base, self.base + len(self.rules), dtype=np.uint32), self.base, self.rules)
+        ids = _joined(np.concatenate([plain, new]), np.concatenate([np.ones(self.base, np.int64), self.lengths]), self.symbols)
+        return np.split(ids, self.first[1:-1])
 
     def document(self, number: int) -> np.ndarray:
         """Ids of the document at place ``number``, its end id included."""

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,34 @@ def test_accents_and_capitals_give_the_ids_of_the_library():
         assert np.frombuffer(b"".join(words[w] for w in split), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_texts_of_one_batch_give_the_ids_of_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    library, words, draw = Tokenizer.from_str(vocabulary), token_files._WordIds(vocabulary), random.Random(4)
+    # Made-up texts of letters, marks, accents, white space of all kinds and names of special tokens.
+    pieces = [*"aZ\u00e9\u00c9\u0130\u01c0\u00d7\u00f7\u0416\u6f221 \t\n\x0b\x1c\x85\u00a0\u2003.,;'>-<=|\\^]\x00", "\u0301", "\u0338", "'s", "'LL", "<|endoftext|>", "<|EndOfText|>", " the ", "Word."]
+    texts = [None, "", " ", "\n a. b "] + ["".join(draw.choices(pieces, [8] * 30 + [1] * (len(pieces) - 30), k=draw.randint(1, 30))) for _ in range(3000)]
+    ids, sizes = words.encode(pa.array(["cut off", *texts])[1:], 1)
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert found.tolist() == library.encode(text or "", add_special_tokens=False).ids + [1], ascii(text)
+    assert [len(x) for x in words.encode(pa.array([], pa.string()), 1)] == [0, 0]
+
+
+def test_marks_behind_a_word_make_no_further_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_files._WordIds(f.read())
+    words.encode(pa.array(["Na\u00efvet\u00e9 na\u00efvet\u00e9. na\u00efvet\u00e9, na\u00efvet\u00e9; (na\u00efvet\u00e9)"]), 1)
+    assert {w.decode() for w in words} == {"na\u00efvet\u00e9", ".", ",", ";", "(na\u00efvet\u00e9", ")"}
+
+
+def test_pairs_with_equal_hashes_are_all_replaced(monkeypatch):
+    monkeypatch.setattr(token_files, "_HASH_BITS", 2)
+    ids = np.random.default_rng(6).integers(2, 12, 20_000).astype(np.uint32)
+    symbols, rules, lengths = token_files.compress(ids, 12, 1)
+    assert token_files.expand(symbols, 12, rules).tolist() == ids.tolist()
+    assert max(Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist())).values()) < token_files.LEAST_COUNT
+
+
 def test_pair_grammar_round_trip():
     for ids in ([], [5], [5, 5, 5, 5, 5] * 40, [1, 2, 3, 9] * 50 + [2, 3] * 9):
         ids = np.array(ids, np.uint32)
